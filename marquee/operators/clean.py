@@ -161,3 +161,15 @@ def eligible_titles(
     Columns: ``title_id, title_type, original_title, start_year (int), genres``.
     """
     return latest_titles(lines, title_type, lo, hi).select(*TITLE_KEY_FIELDS)
+
+
+def filter_field_count(lines: DataFrame, sep: str, columns: int, exact: bool = True) -> DataFrame:
+    """Keep lines with exactly (or, if not ``exact``, at least) ``columns`` fields.
+
+    Fields are counted as :func:`marquee.functions.split_fields` does, so
+    trailing empty fields do not count.
+    """
+    from marquee.functions.fields import field_count
+
+    n = field_count("line_text", sep)
+    return lines.where(n == columns if exact else n >= columns)

@@ -63,7 +63,7 @@ def credits_by_directors(credits: DataFrame, crew: DataFrame) -> DataFrame:
     repeated credit lines each stay.
     """
     ids = crew.select("title_id", F.explode(F.array_distinct(id_list("directors"))).alias("actor_id"))
-    return credits.join(ids, ["title_id", "actor_id"], "left_semi")
+    return credits.join(ids, ["title_id", "actor_id"], "left_semi").select(*credits.columns)
 
 
 def titles_with_credits_and_crew(credits: DataFrame, crew: DataFrame) -> DataFrame:
