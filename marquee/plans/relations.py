@@ -10,20 +10,39 @@ from marquee.plans.feed_sql import FEED_RELATIONS_SQL
 from marquee.sources.feeds import Feeds
 
 
-def _compact_titles(f: Feeds) -> DataFrame:
+def compact_titles(compact_lines: DataFrame) -> DataFrame:
     """Latest compact 1931-1940 movie row per title id, as ``title, genre, year`` text."""
-    rows = clean.filter_title_type(clean.compact_rows(f.compact))
+    rows = clean.filter_title_type(clean.compact_rows(compact_lines))
     rows = clean.filter_year_range(rows)
     return relate.eligible_compact_titles(rows)
 
 
-def _acting_director_pairs(f: Feeds) -> DataFrame:
+def acting_director_pairs(credit_lines: DataFrame, crew_lines: DataFrame) -> DataFrame:
     """Distinct title and person pairs that appear as an exact credit and as a director."""
-    actor_pairs = clean.credit_rows(f.credits, exact=True).select("title_id", "actor_id")
-    director_pairs = lists.director_pairs(clean.crew_rows(f.crew))
+    actor_pairs = clean.credit_rows(credit_lines, exact=True).select("title_id", "actor_id")
+    director_pairs = lists.director_pairs(clean.crew_rows(crew_lines))
     return relate.intersect_actor_director(actor_pairs, director_pairs)
 
 
+def actor_director_credits_from(
+    compact_lines: DataFrame, credit_lines: DataFrame, crew_lines: DataFrame, require_title: bool = False
+) -> DataFrame:
+    """Every title and person who acts in and directs it, with director list, first genre and year.
+
+    Title info comes from the latest compact 1931-1940 movie row; it is blank
+    when there is none, unless ``require_title`` drops such pairs.
+    """
+    pairs = acting_director_pairs(credit_lines, crew_lines)
+    directors = lists.director_list_per_title(lists.director_pairs(clean.crew_rows(crew_lines)))
+    titles = compact_titles(compact_lines)
+    if require_title:
+        pairs = pairs.join(titles.select("title_id"), "title_id", "left_semi")
+    with_titles = relate.attach_title_or_blank(pairs, titles)
+    return with_titles.join(directors, "title_id").select(
+        "title_id", "title", "directors", "actor_id", "genre", "year"
+    )
+
+
 def join_title_credits_crew(spark: SparkSession, folder: str) -> DataFrame:
     """Eligible movies joined to their clean crew row and every clean credit."""
     f = Feeds(spark, folder)
@@ -46,26 +65,20 @@ def titles_with_credits_and_crew(spark: SparkSession, folder: str) -> DataFrame:
 
 def intersect_actor_director(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct title and person pairs credited both as actor and as director."""
-    return _acting_director_pairs(Feeds(spark, folder))
+    f = Feeds(spark, folder)
+    return acting_director_pairs(f.credits, f.crew)
 
 
 def attach_title_or_blank(spark: SparkSession, folder: str) -> DataFrame:
     """Acting-director pairs with their compact title info, blank where none is known."""
     f = Feeds(spark, folder)
-    return relate.attach_title_or_blank(_acting_director_pairs(f), _compact_titles(f))
+    return relate.attach_title_or_blank(acting_director_pairs(f.credits, f.crew), compact_titles(f.compact))
 
 
 def actor_director_credits(spark: SparkSession, folder: str, require_title: bool = False) -> DataFrame:
     """Every title and person who acts in and directs it, with the director list, genre and year."""
     f = Feeds(spark, folder)
-    pairs = _acting_director_pairs(f)
-    directors = lists.director_list_per_title(lists.director_pairs(clean.crew_rows(f.crew)))
-    with_titles = relate.attach_title_or_blank(pairs, _compact_titles(f))
-    if require_title:
-        with_titles = with_titles.join(_compact_titles(f).select("title_id"), "title_id", "left_semi")
-    return with_titles.join(directors, "title_id").select(
-        "title_id", "title", "directors", "actor_id", "genre", "year"
-    )
+    return actor_director_credits_from(f.compact, f.credits, f.crew, require_title)
 
 
 def actor_director_credits_titled(spark: SparkSession, folder: str) -> DataFrame:
