@@ -24,8 +24,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters with a meaning in a Java regex.
+_REGEX_META = ".$|()[{^?*+\\"
+
+
 def _literal_pattern(sep: str) -> str:
-    """A Java regex that matches ``sep`` literally (``split`` takes a regex)."""
+    """A Java regex that matches ``sep`` literally (``split`` takes a regex).
+
+    A single character without regex meaning, such as TAB or comma, is passed
+    as it is: Java's ``String.split`` then takes its fast path and compiles no
+    pattern for each row.
+    """
+    if len(sep) == 1 and sep not in _REGEX_META:
+        return sep
     return "\\Q" + sep + "\\E"
 
 

@@ -169,7 +169,8 @@ def filter_field_count(lines: DataFrame, sep: str, columns: int, exact: bool = T
     Fields are counted as :func:`marquee.functions.split_fields` does, so
     trailing empty fields do not count.
     """
-    from marquee.functions.fields import field_count
+    from marquee.sources.feeds import with_fields
 
-    n = field_count("line_text", sep)
-    return lines.where(n == columns if exact else n >= columns)
+    n = F.size("_fields")
+    parsed = with_fields(lines, sep, *lines.columns)
+    return parsed.where(n == columns if exact else n >= columns).select(*lines.columns)

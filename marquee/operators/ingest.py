@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.fields import COMMA, MISSING, TAB, id_list, parse_year, split_fields
+from marquee.functions.fields import COMMA, MISSING, id_list, parse_year
 from marquee.operators.clean import crew_rows, last_row_per_key, title_rows
 from marquee.operators.validate import OK_STATUS, line_status
+from marquee.sources.feeds import with_fields
 
 TITLE_TABLE_SCHEMA = (
     "title_id string, title_type string, primary_title string, original_title string, is_adult string, "
@@ -50,10 +51,9 @@ def credit_status(lines: DataFrame) -> DataFrame:
     A line is usable with at least 3 comma fields, none of the first three the
     missing marker.  Reasons: ``too_few_fields``, ``missing_value``.
     """
-    fields = split_fields("line_text", COMMA)
-    parsed = lines.select("line_pos", "line_text", fields.alias("_f"))
-    first3 = [F.get(F.col("_f"), i) for i in range(3)]
-    reason = F.when(F.size("_f") < 3, F.lit("too_few_fields")).when(
+    parsed = with_fields(lines, COMMA, "line_pos", "line_text")
+    first3 = [F.get(F.col("_fields"), i) for i in range(3)]
+    reason = F.when(F.size("_fields") < 3, F.lit("too_few_fields")).when(
         first3[0].eqNullSafe(F.lit(MISSING)) | first3[1].eqNullSafe(F.lit(MISSING)) | first3[2].eqNullSafe(F.lit(MISSING)),
         F.lit("missing_value"),
     )
@@ -63,7 +63,7 @@ def credit_status(lines: DataFrame) -> DataFrame:
         first3[0].alias("title_id"),
         first3[1].alias("actor_id"),
         first3[2].alias("actor_name"),
-        (F.size("_f") > 3).alias("name_cut"),
+        (F.size("_fields") > 3).alias("name_cut"),
         reason.alias("reason"),
     )
 
@@ -90,9 +90,9 @@ def crew_table(lines: DataFrame) -> DataFrame:
 
 def crew_quarantine(lines: DataFrame) -> DataFrame:
     """Crew lines that are blank, headers, short, or miss the title id or the director list."""
-    fields = split_fields("line_text", TAB)
-    tagged = line_status(lines, "title_crew").withColumn("_f", fields)
+    tagged = line_status(lines, "title_crew")
+    directors = F.get(F.split(F.col("line_text"), "\t", 3), 1)
     reason = F.when(F.col("status") != OK_STATUS, F.col("status")).when(
-        F.get(F.col("_f"), 1) == F.lit(MISSING), F.lit("missing_directors")
+        directors == F.lit(MISSING), F.lit("missing_directors")
     )
     return tagged.select("line_pos", "line_text", reason.alias("reason")).where(F.col("reason").isNotNull())

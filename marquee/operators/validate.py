@@ -11,8 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.fields import HEADER_TOKEN, MISSING, split_fields
-from marquee.sources.feeds import FEEDS
+from marquee.functions.fields import HEADER_TOKEN, MISSING
+from marquee.sources.feeds import FEEDS, with_fields
 
 # Reasons a line is rejected, in the order they are tested; the first that applies wins.
 REASONS = ("blank", "header", "too_few_fields", "too_many_fields", "missing_key")
@@ -25,9 +25,8 @@ def line_status(lines: DataFrame, feed: str) -> DataFrame:
     Columns: ``feed, line_pos, line_text, status``.
     """
     layout = FEEDS[feed]
-    fields = split_fields("line_text", layout.sep)
-    n = F.size(fields)
-    first = F.get(fields, 0)
+    n = F.size("_fields")
+    first = F.get(F.col("_fields"), 0)
     status = F.when(F.col("line_text") == F.lit(""), F.lit("blank"))
     if layout.has_header:
         status = status.when(first.eqNullSafe(F.lit(HEADER_TOKEN)), F.lit("header"))
@@ -35,7 +34,8 @@ def line_status(lines: DataFrame, feed: str) -> DataFrame:
     if layout.max_fields is not None:
         status = status.when(n > layout.max_fields, F.lit("too_many_fields"))
     status = status.when(first == F.lit(MISSING), F.lit("missing_key")).otherwise(F.lit(OK_STATUS))
-    return lines.select(F.lit(feed).alias("feed"), "line_pos", "line_text", status.alias("status"))
+    parsed = with_fields(lines, layout.sep, "line_pos", "line_text")
+    return parsed.select(F.lit(feed).alias("feed"), "line_pos", "line_text", status.alias("status"))
 
 
 def quarantine(lines: DataFrame, feed: str) -> DataFrame:
@@ -51,8 +51,8 @@ def validation_summary(tagged: DataFrame) -> DataFrame:
 
 def field_count_profile(lines: DataFrame, feed: str) -> DataFrame:
     """Per number of fields, how many lines of the feed have it."""
-    n = F.size(split_fields("line_text", FEEDS[feed].sep)).cast("int")
-    return lines.groupBy(n.alias("n_fields")).agg(F.count(F.lit(1)).alias("lines")).select(
+    n = F.size("_fields").cast("int")
+    return with_fields(lines, FEEDS[feed].sep).groupBy(n.alias("n_fields")).agg(F.count(F.lit(1)).alias("lines")).select(
         F.lit(feed).alias("feed"), "n_fields", "lines"
     )
 

@@ -94,12 +94,24 @@ class Feeds:
         return self.lines("title_crew")
 
 
+def with_fields(lines: DataFrame, sep: str, *keep: str) -> DataFrame:
+    """The ``keep`` columns of ``lines`` plus ``_fields``, the line split at ``sep``.
+
+    The split is produced by a generator of exactly one row per line.
+    Catalyst pushes filters below plain projections by copying the
+    projected expression into every condition, which would split each line
+    once per condition; filters on a generator's output stay above it, so
+    each line is split once.
+    """
+    one = F.array(F.struct(split_fields(F.col("line_text"), sep).alias("_fields")))
+    return lines.select(*keep, F.inline(one))
+
+
 def _scan(lines: DataFrame, sep: str, columns: tuple[str, ...], exact: bool) -> DataFrame:
-    fields = split_fields(F.col("line_text"), sep)
     n = F.size(F.col("_fields"))
     keep: Column = n == len(columns) if exact else n >= len(columns)
     return (
-        lines.select("line_pos", fields.alias("_fields"))
+        with_fields(lines, sep, "line_pos")
         .where(keep)
         .select("line_pos", *[F.get(F.col("_fields"), i).alias(c) for i, c in enumerate(columns)])
     )
