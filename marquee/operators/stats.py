@@ -139,21 +139,22 @@ def acting_director_summary(matches: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_actors_by_decade(movies: DataFrame, credits: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_actors_by_decade(movies: DataFrame, credits: DataFrame, lg_k: int = 14) -> DataFrame:
     """Per release decade: exact movie count and an estimate of distinct actors.
 
-    The estimate is HyperLogLog++ with relative standard deviation ``rsd``; its
-    sketches merge inside each task, so no task sees all actors of a decade.
+    Each title's actor ids are folded into a HyperLogLog sketch (``2**lg_k``
+    buckets, about 0.8% standard error at the default), built partially
+    inside each task so a title with a huge cast costs one sketch per task.
+    The per-title sketches join one-to-one to the movies, and the sketches
+    of a decade are unioned, so one pass over each feed answers both counts.
     """
     decade = (F.floor(F.col("start_year") / 10) * 10).cast("int")
-    by_decade = movies.select("title_id", decade.alias("decade"))
-    n_movies = by_decade.groupBy("decade").agg(F.count(F.lit(1)).alias("n_movies"))
-    pairs = credits.select("title_id", "actor_id").distinct()
-    actors = pairs.join(by_decade, "title_id").groupBy("decade").agg(
-        F.approx_count_distinct("actor_id", rsd).cast("double").alias("n_actors_est")
-    )
-    return n_movies.join(actors, "decade", "left").select(
-        "decade", "n_movies", F.coalesce("n_actors_est", F.lit(0.0)).alias("n_actors_est")
+    sketches = credits.groupBy("title_id").agg(F.hll_sketch_agg("actor_id", lg_k).alias("_sketch"))
+    by_title = movies.select("title_id", decade.alias("decade")).join(sketches, "title_id", "left")
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("_sketch"))
+    return by_title.groupBy("decade").agg(
+        F.count(F.lit(1)).alias("n_movies"),
+        F.coalesce(estimate.cast("double"), F.lit(0.0)).alias("n_actors_est"),
     )
 
 
