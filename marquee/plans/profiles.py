@@ -87,6 +87,28 @@ def conflicting_title_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def conflicting_crew_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Title ids with several crew lines, and how many distinct director lists they state.
+
+    Crew rows are non-header crew lines with at least 2 fields and a title id;
+    a version is the director list as written (a missing list counts as one
+    version).  Late corrections of who directed a title show up here, and they
+    decide which credits match.
+    """
+    rows = clean.drop_header_rows(src.scan_crew(Feeds(spark, folder).crew))
+    rows = rows.where(F.col("title_id") != F.lit(MISSING))
+    return (
+        rows.groupBy("title_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_lines"),
+            F.count_distinct("directors").alias("n_versions"),
+            F.min("line_pos").alias("first_pos"),
+            F.max("line_pos").alias("last_pos"),
+        )
+        .where(F.col("n_lines") >= 2)
+    )
+
+
 def duplicate_credit_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Credit lines that occur more than once, with their count and first and last positions."""
     lines = Feeds(spark, folder).credits
@@ -183,6 +205,12 @@ SELECT title_id, count(*) AS n_lines,
 FROM scan_titles WHERE title_id <> 'tconst' AND title_id <> chr(92) || 'N'
 GROUP BY title_id HAVING count(*) >= 2
 """
+CONFLICTING_CREW_ROWS_SQL = FEED_RELATIONS_SQL + """
+SELECT title_id, count(*) AS n_lines, count(DISTINCT directors) AS n_versions,
+       min(line_pos) AS first_pos, max(line_pos) AS last_pos
+FROM scan_crew WHERE title_id <> 'tconst' AND title_id <> chr(92) || 'N'
+GROUP BY title_id HAVING count(*) >= 2
+"""
 DUPLICATE_CREDIT_LINES_SQL = """
 SELECT line_text, count(*) AS copies, min(line_pos) AS first_pos, max(line_pos) AS last_pos
 FROM title_actors GROUP BY line_text HAVING count(*) >= 2

@@ -33,12 +33,15 @@ def build_session(master: str | None = None, app_name: str = "marquee", **conf:
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or stage output write below it.  It must be set on
-    a cluster; only when it is unset (a local session, as in tests) is a fresh
-    local folder chosen and set.
+    Jobs that cut lineage or stage output write below it.  On a cluster it
+    must be set, since a folder local to one machine is not seen by the
+    others.  Only a local session (as in tests) with no setting gets a fresh
+    folder of its own.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         folder = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"marquee-{uuid.uuid4().hex}")
         spark.conf.set("spark.checkpoint.dir", folder)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -16,6 +16,7 @@ from marquee.operators.clean import (
 )
 from marquee.operators.ingest import credit_status
 from marquee.operators.relate import RESULT_COLUMNS, directing_pairs
+from marquee.session import shared_folder
 
 RESULT_KEY = ["title_id", "actor_id", "actor_name"]
 
@@ -54,6 +55,7 @@ def self_directed_movies_stream(
     nothing.  The Parquet sink commits each batch once.
     """
     pairs = directing_pairs(eligible_titles(titles_lines, title_type, lo, hi), clean_crew(crew_lines))
+    shared_folder(pairs.sparkSession)
     pairs = pairs.checkpoint(eager=True)
     credits = clean_credits(credit_stream).select("title_id", "actor_id", "actor_name")
     matched = credits.join(pairs, ["title_id", "actor_id"]).select(*RESULT_COLUMNS)

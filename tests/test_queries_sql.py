@@ -25,7 +25,7 @@ JOBS = {
     "profiles": [
         "orphan_credits", "crew_without_title", "year_parse_failures", "missing_marker_profile",
         "field_count_profile", "feed_line_quarantine", "feed_validation_summary",
-        "conflicting_title_rows", "duplicate_credit_lines",
+        "conflicting_title_rows", "duplicate_credit_lines", "conflicting_crew_rows",
     ],
     "stats": [
         "cast_size_per_title", "actor_credit_counts", "actor_name_variants", "director_title_counts",
