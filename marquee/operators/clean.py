@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.fields import HEADER_TOKEN, missing_to_null, parse_year
+from marquee.functions.fields import HEADER_TOKEN, TAB, missing_to_null, parse_year
 from marquee.sources.feeds import scan_credits, scan_crew, scan_titles, scan_titles_compact
 
 # The title fields that must all be present for a movie to count.
@@ -116,6 +116,18 @@ def clean_crew(lines: DataFrame) -> DataFrame:
     return last_row_per_key(rows, "title_id")
 
 
+def lines_with_type(lines: DataFrame, title_type: str) -> DataFrame:
+    """Lines that can hold a title of ``title_type`` in their second field.
+
+    The type stands between the first and third fields, so such a line
+    contains the type with a TAB on either side.  This substring test needs
+    no split, so it drops most lines of other types before they are
+    parsed.  It only removes lines that could not qualify, so results are
+    unchanged.
+    """
+    return lines.where(F.col("line_text").contains(TAB + title_type + TAB))
+
+
 def typed_titles(rows: DataFrame, title_type: str | None = DEFAULT_TITLE_TYPE) -> DataFrame:
     """Title rows with the five key fields present and an integer start year.
 
@@ -141,6 +153,8 @@ def latest_titles(
     and year window) and then the latest one is kept.  Columns: ``line_pos``
     and the five key fields, ``start_year`` as an int.
     """
+    if title_type is not None:
+        lines = lines_with_type(lines, title_type)
     df = typed_titles(title_rows(lines), title_type)
     if lo is not None:
         df = df.where(F.col("start_year") >= lo)

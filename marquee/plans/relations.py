@@ -12,7 +12,7 @@ from marquee.sources.feeds import Feeds
 
 def compact_titles(compact_lines: DataFrame) -> DataFrame:
     """Latest compact 1931-1940 movie row per title id, as ``title, genre, year`` text."""
-    rows = clean.filter_title_type(clean.compact_rows(compact_lines))
+    rows = clean.filter_title_type(clean.compact_rows(clean.lines_with_type(compact_lines, "movie")))
     rows = clean.filter_year_range(rows)
     return relate.eligible_compact_titles(rows)
 

@@ -32,6 +32,7 @@ from marquee.operators.clean import (
     clean_credits,
     crew_rows,
     last_row_per_key,
+    lines_with_type,
     title_rows,
     typed_titles,
 )
@@ -87,7 +88,7 @@ def merge_feed_batch(
     if done is not None and done >= batch_no:
         return False
 
-    new_titles = typed_titles(title_rows(titles_lines), title_type).where(F.col("start_year").between(lo, hi))
+    new_titles = typed_titles(title_rows(lines_with_type(titles_lines, title_type)), title_type).where(F.col("start_year").between(lo, hi))
     new_titles = new_titles.select("line_pos", *TITLE_KEY_FIELDS)
     new_crew = crew_rows(crew_lines).where(F.col("title_id").isNotNull() & F.col("directors").isNotNull())
     new_credits = clean_credits(credit_lines).select("title_id", "actor_id", "actor_name").distinct()
