@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.fields import HEADER_TOKEN, TAB, missing_to_null, parse_year
-from marquee.sources.feeds import scan_credits, scan_crew, scan_titles, scan_titles_compact
+from marquee.sources.feeds import scan_credits, scan_crew, scan_titles, scan_titles_compact, with_fields
 
 # The title fields that must all be present for a movie to count.
 TITLE_KEY_FIELDS = ("title_id", "title_type", "original_title", "start_year", "genres")
@@ -183,8 +183,6 @@ def filter_field_count(lines: DataFrame, sep: str, columns: int, exact: bool = T
     Fields are counted as :func:`marquee.functions.split_fields` does, so
     trailing empty fields do not count.
     """
-    from marquee.sources.feeds import with_fields
-
     n = F.size("_fields")
     parsed = with_fields(lines, sep, *lines.columns)
     return parsed.where(n == columns if exact else n >= columns).select(*lines.columns)

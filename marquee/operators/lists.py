@@ -11,9 +11,8 @@ from marquee.functions.fields import id_list, ids_without_trimmed_marker, parse_
 
 def split_id_list(df: DataFrame, column: str = "directors", into: str = "director_ids") -> DataFrame:
     """Replace a comma list by an array: empty elements dropped, order and repeats kept."""
-    return df.withColumn(into, id_list(column)).drop(column) if into != column else df.withColumn(
-        into, id_list(column)
-    )
+    out = df.withColumn(into, id_list(column))
+    return out if into == column else out.drop(column)
 
 
 def redelimit_id_list(df: DataFrame, column: str = "directors", sep: str = " ") -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.fields import id_list
-from marquee.operators.clean import TITLE_KEY_FIELDS
+from marquee.operators.clean import TITLE_KEY_FIELDS, last_row_per_key
 from marquee.operators.lists import first_genre
+from marquee.operators.skew import salted_join
 
 RESULT_COLUMNS = (*TITLE_KEY_FIELDS, "actor_id", "actor_name")
 
@@ -31,39 +32,52 @@ def directing_pairs(titles: DataFrame, crew: DataFrame) -> DataFrame:
     )
 
 
-def match_acting_directors(titles: DataFrame, credits: DataFrame, crew: DataFrame) -> DataFrame:
+def match_acting_directors(
+    titles: DataFrame, credits: DataFrame, crew: DataFrame, heavy: DataFrame | None = None
+) -> DataFrame:
     """Distinct ``(title fields, actor_id, actor_name)`` where a credited actor directs the title.
 
     ``titles``: one row per title id; ``credits``: clean credits; ``crew``: one
     clean crew row per title id.  Repeated credits and repeated director ids
-    add no row; two spellings of one actor's name give two rows.
+    add no row; two spellings of one actor's name give two rows.  ``heavy``
+    lists ``(title_id, actor_id)`` keys whose credits are spread over many
+    tasks (for example a credit line repeated a great many times).
     """
     pairs = directing_pairs(titles, crew)
-    matched = credits.select("title_id", "actor_id", "actor_name").join(pairs, ["title_id", "actor_id"])
+    cols = ["line_pos", "title_id", "actor_id", "actor_name"] if heavy is not None else [
+        "title_id", "actor_id", "actor_name"
+    ]
+    matched = salted_join(credits.select(*cols), pairs, ["title_id", "actor_id"], "inner", heavy, "line_pos")
     return matched.select(*RESULT_COLUMNS).distinct()
 
 
-def join_title_credits_crew(titles: DataFrame, credits: DataFrame, crew: DataFrame) -> DataFrame:
+def join_title_credits_crew(
+    titles: DataFrame, credits: DataFrame, crew: DataFrame, heavy: DataFrame | None = None
+) -> DataFrame:
     """Three-way inner join on title id; one row per credit of a title present in all three.
 
     No membership test is applied.  Columns: the title's key fields, the crew
     row's ``directors``, and the credit's ``credit_pos, actor_id, actor_name``.
+    ``heavy`` lists title ids whose credits are spread over many tasks.
     """
     title_side = titles.select(*TITLE_KEY_FIELDS).join(crew.select("title_id", "directors"), "title_id")
     credit_side = credits.select("title_id", F.col("line_pos").alias("credit_pos"), "actor_id", "actor_name")
-    return credit_side.join(title_side, "title_id").select(
+    joined = salted_join(credit_side, title_side, ["title_id"], "inner", heavy, "credit_pos")
+    return joined.select(
         *TITLE_KEY_FIELDS, "directors", "credit_pos", "actor_id", "actor_name"
     )
 
 
-def credits_by_directors(credits: DataFrame, crew: DataFrame) -> DataFrame:
+def credits_by_directors(credits: DataFrame, crew: DataFrame, heavy: DataFrame | None = None) -> DataFrame:
     """Credits whose actor is one of that title's director ids (whole ids, exact).
 
     A semi-join, so a director listed twice does not repeat a credit, while
-    repeated credit lines each stay.
+    repeated credit lines each stay.  ``heavy`` lists ``(title_id, actor_id)``
+    keys whose credits are spread over many tasks.
     """
     ids = crew.select("title_id", F.explode(F.array_distinct(id_list("directors"))).alias("actor_id"))
-    return credits.join(ids, ["title_id", "actor_id"], "left_semi").select(*credits.columns)
+    kept = salted_join(credits, ids, ["title_id", "actor_id"], "left_semi", heavy, "line_pos")
+    return kept.select(*credits.columns)
 
 
 def titles_with_credits_and_crew(credits: DataFrame, crew: DataFrame) -> DataFrame:
@@ -84,8 +98,6 @@ def intersect_actor_director(actor_pairs: DataFrame, director_pairs: DataFrame)
 
 def eligible_compact_titles(compact: DataFrame) -> DataFrame:
     """Per title id, the latest compact row (already filtered) as ``title, genre, year`` text."""
-    from marquee.operators.clean import last_row_per_key
-
     latest = last_row_per_key(compact.select("line_pos", "title_id", "title", "genres", "start_year"), "title_id")
     return first_genre(latest).drop("line_pos")
 

@@ -17,6 +17,7 @@ from marquee.operators.clean import (
     latest_titles,
 )
 from marquee.operators.relate import RESULT_COLUMNS, match_acting_directors
+from marquee.operators.skew import heavy_credit_keys
 
 
 def self_directed_movies(
@@ -30,16 +31,19 @@ def self_directed_movies(
     """Eligible movies with a director who acts in them, one row per credited name.
 
     Every clean credit is tested against the movie's clean crew row, so an
-    acting director is found wherever their credit stands.
+    acting director is found wherever their credit stands.  Credits of heavy
+    ``(title_id, actor_id)`` keys are spread over many tasks.
     """
     titles = eligible_titles(titles_lines, title_type, lo, hi)
-    return match_acting_directors(titles, clean_credits(credit_lines), clean_crew(crew_lines))
+    heavy = heavy_credit_keys(credit_lines, 2)
+    return match_acting_directors(titles, clean_credits(credit_lines), clean_crew(crew_lines), heavy)
 
 
 def self_directed_titles(titles_lines: DataFrame, credit_lines: DataFrame, crew_lines: DataFrame) -> DataFrame:
     """The same match over the whole catalog: any title type, any year."""
     titles = latest_titles(titles_lines, title_type=None).select(*TITLE_KEY_FIELDS)
-    return match_acting_directors(titles, clean_credits(credit_lines), clean_crew(crew_lines))
+    heavy = heavy_credit_keys(credit_lines, 2)
+    return match_acting_directors(titles, clean_credits(credit_lines), clean_crew(crew_lines), heavy)
 
 
 def last_credit_per_title(credits: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.fields import MISSING, is_year
 from marquee.operators import clean, validate
+from marquee.operators.skew import heavy_credit_keys, salted_join
 from marquee.plans.feed_sql import FEED_RELATIONS_SQL
 from marquee.sources import feeds as src
 from marquee.sources.feeds import COMPACT_COLUMNS, CREDIT_COLUMNS, CREW_COLUMNS, FEEDS, TITLE_COLUMNS, Feeds
@@ -14,15 +15,15 @@ from marquee.sources.feeds import COMPACT_COLUMNS, CREDIT_COLUMNS, CREW_COLUMNS,
 
 def _known_title_ids(f: Feeds) -> DataFrame:
     """The first field of every non-header title line with 9 or more fields, not the marker."""
-    return clean.title_rows(f.titles).where(F.col("title_id").isNotNull()).select("title_id")
+    return clean.title_rows(f.titles).where(F.col("title_id").isNotNull()).select("title_id").distinct()
 
 
 def orphan_credits(spark: SparkSession, folder: str) -> DataFrame:
     """Clean credits whose title id has no title line at all."""
     f = Feeds(spark, folder)
-    return clean.clean_credits(f.credits).join(_known_title_ids(f), "title_id", "left_anti").select(
-        "line_pos", "title_id", "actor_id", "actor_name"
-    )
+    credits = clean.clean_credits(f.credits)
+    orphans = salted_join(credits, _known_title_ids(f), ["title_id"], "left_anti", heavy_credit_keys(f.credits, 1), "line_pos")
+    return orphans.select("line_pos", "title_id", "actor_id", "actor_name")
 
 
 def crew_without_title(spark: SparkSession, folder: str) -> DataFrame:

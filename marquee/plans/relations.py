@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import clean, lists, relate
+from marquee.operators.skew import heavy_credit_keys
 from marquee.plans.feed_sql import FEED_RELATIONS_SQL
 from marquee.sources.feeds import Feeds
 
@@ -47,14 +48,18 @@ def join_title_credits_crew(spark: SparkSession, folder: str) -> DataFrame:
     """Eligible movies joined to their clean crew row and every clean credit."""
     f = Feeds(spark, folder)
     return relate.join_title_credits_crew(
-        clean.eligible_titles(f.titles), clean.clean_credits(f.credits), clean.clean_crew(f.crew)
+        clean.eligible_titles(f.titles),
+        clean.clean_credits(f.credits),
+        clean.clean_crew(f.crew),
+        heavy_credit_keys(f.credits, 1),
     )
 
 
 def credits_by_directors(spark: SparkSession, folder: str) -> DataFrame:
     """Clean credits whose actor is one of the title's director ids."""
     f = Feeds(spark, folder)
-    return relate.credits_by_directors(clean.clean_credits(f.credits), clean.clean_crew(f.crew))
+    heavy = heavy_credit_keys(f.credits, 2)
+    return relate.credits_by_directors(clean.clean_credits(f.credits), clean.clean_crew(f.crew), heavy)
 
 
 def titles_with_credits_and_crew(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import clean, stats
 from marquee.operators.relate import match_acting_directors
+from marquee.operators.skew import heavy_credit_keys
 from marquee.operators.self_directed import self_directed_movies as _self_directed_movies
 from marquee.plans.feed_sql import FEED_RELATIONS_SQL
 from marquee.sources.feeds import Feeds
@@ -58,7 +59,8 @@ def self_directed_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Per release year: movies, movies with an acting director, and the share."""
     f = Feeds(spark, folder)
     movies = _movies(f).select("title_id", "title_type", "original_title", "start_year", "genres")
-    matched = match_acting_directors(movies, clean.clean_credits(f.credits), clean.clean_crew(f.crew))
+    heavy = heavy_credit_keys(f.credits, 2)
+    matched = match_acting_directors(movies, clean.clean_credits(f.credits), clean.clean_crew(f.crew), heavy)
     return stats.self_directed_share_by_year(movies, matched.select("title_id").distinct())
 
 
@@ -72,7 +74,8 @@ def acting_director_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per person: titles they both direct and act in, across the catalog, with year span."""
     f = Feeds(spark, folder)
     titles = clean.latest_titles(f.titles, title_type=None).drop("line_pos")
-    matches = match_acting_directors(titles, clean.clean_credits(f.credits), clean.clean_crew(f.crew))
+    heavy = heavy_credit_keys(f.credits, 2)
+    matches = match_acting_directors(titles, clean.clean_credits(f.credits), clean.clean_crew(f.crew), heavy)
     return stats.acting_director_summary(matches)
 
 
