@@ -118,14 +118,15 @@ def self_directed_share_by_year(movies: DataFrame, matched_ids: DataFrame) -> Da
 
 
 def self_directed_by_genre(matches: DataFrame) -> DataFrame:
-    """Per genre of matched movies: distinct movies and distinct acting directors."""
+    """Per genre of matched movies: distinct movies and distinct acting directors.
+
+    One aggregation over the (small) matches, so the matching itself runs once.
+    """
     genres = F.explode(F.array_distinct(F.array_remove(F.split("genres", ",", -1), "")))
     per_genre = matches.select("title_id", "actor_id", genres.alias("genre"))
-    movies = per_genre.select("genre", "title_id").distinct().groupBy("genre").agg(F.count(F.lit(1)).alias("n_movies"))
-    persons = per_genre.select("genre", "actor_id").distinct().groupBy("genre").agg(
-        F.count(F.lit(1)).alias("n_persons")
+    return per_genre.groupBy("genre").agg(
+        F.count_distinct("title_id").alias("n_movies"), F.count_distinct("actor_id").alias("n_persons")
     )
-    return movies.join(persons, "genre")
 
 
 def acting_director_summary(matches: DataFrame) -> DataFrame:
