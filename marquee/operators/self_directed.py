@@ -17,7 +17,7 @@ from marquee.operators.clean import (
     latest_titles,
 )
 from marquee.operators.relate import RESULT_COLUMNS, match_acting_directors
-from marquee.operators.skew import heavy_credit_keys
+from marquee.operators.skew import heavy_credit_keys, salted_join
 
 
 def self_directed_movies(
@@ -72,3 +72,24 @@ def self_directed_last_credit(
     last = last_credit_per_title(clean_credits(credit_lines))
     joined = titles.join(crew, "title_id").join(last, "title_id")
     return joined.where(F.array_contains(id_list("directors"), F.col("actor_id"))).select(*RESULT_COLUMNS)
+
+
+def director_id_near_misses(credit_lines: DataFrame, crew_lines: DataFrame) -> DataFrame:
+    """Director entries that name a credited actor of the title only once spaces are trimmed.
+
+    A list written ``nm3, nm2`` holds the element `` nm2``, which never equals
+    the actor id ``nm2``, so the exact rule misses that acting director.
+    Over every title's clean crew row: one distinct row per title, director
+    entry as written, and matching clean credit (``actor_id``,
+    ``actor_name``) where the entry differs from the actor id but equals it
+    after trimming spaces.
+    """
+    crew = clean_crew(crew_lines).select("title_id", "directors")
+    entries = crew.select("title_id", F.explode(F.array_distinct(id_list("directors"))).alias("director_id"))
+    loose = entries.where(F.trim("director_id") != F.col("director_id")).select(
+        "title_id", "director_id", F.trim("director_id").alias("actor_id")
+    )
+    credits = clean_credits(credit_lines).select("line_pos", "title_id", "actor_id", "actor_name")
+    heavy = heavy_credit_keys(credit_lines, 2)
+    matched = salted_join(credits, loose, ["title_id", "actor_id"], "inner", heavy, "line_pos")
+    return matched.select("title_id", "director_id", "actor_id", "actor_name").distinct()

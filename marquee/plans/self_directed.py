@@ -27,6 +27,12 @@ def self_directed_last_credit(spark: SparkSession, folder: str) -> DataFrame:
     return ops.self_directed_last_credit(f.titles, f.credits, f.crew)
 
 
+def director_id_near_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """Director entries that name a credited actor of the title only once spaces are trimmed."""
+    f = Feeds(spark, folder)
+    return ops.director_id_near_misses(f.credits, f.crew)
+
+
 SELF_DIRECTED_MOVIES_SQL = FEED_RELATIONS_SQL + "SELECT * FROM self_directed"
 
 SELF_DIRECTED_TITLES_SQL = FEED_RELATIONS_SQL + """
@@ -47,3 +53,12 @@ JOIN clean_crew w ON w.title_id = e.title_id
 JOIN last_credit l ON l.title_id = e.title_id
 WHERE list_contains(list_filter(string_split(w.directors, ','), lambda x: x <> ''), l.actor_id)
 """
+
+DIRECTOR_ID_NEAR_MISSES_SQL = FEED_RELATIONS_SQL + """
+, entries AS (
+  SELECT DISTINCT w.title_id, d AS director_id
+  FROM clean_crew w, unnest(list_filter(string_split(w.directors, ','), lambda x: x <> '')) AS u(d))
+SELECT DISTINCT n.title_id, n.director_id, c.actor_id, c.actor_name
+FROM entries n JOIN clean_credits c ON c.title_id = n.title_id AND c.actor_id = trim(n.director_id)
+WHERE trim(n.director_id) <> n.director_id
+"""

@@ -173,3 +173,12 @@ def test_hot_title_is_answered_in_full(spark):
     out = self_directed_movies(titles, credits.repartition(16), crew)
     assert out.count() == len(range(0, n, 3))
     assert out.where(F.col("actor_id") == "nm7").count() == 0
+
+
+def test_director_entries_with_spaces_are_reported_as_near_misses(spark):
+    from marquee.operators.self_directed import director_id_near_misses
+
+    credits = line_table(spark, ["tt1,nm2,Bo", "tt1,nm3,Cy", "tt2,nm4,Di", "tt2,nm4,Di"])
+    crew = line_table(spark, tsv("tt1|nm3, nm2", "tt2|nm4 ,nm4", "tt3| nm9"))
+    got = sorted(tuple(r) for r in director_id_near_misses(credits, crew).collect())
+    assert got == [("tt1", " nm2", "nm2", "Bo"), ("tt2", "nm4 ", "nm4", "Di")]

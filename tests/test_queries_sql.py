@@ -7,7 +7,9 @@ import pytest
 from tests.compare import assert_same_rows
 
 JOBS = {
-    "self_directed": ["self_directed_movies", "self_directed_last_credit", "self_directed_titles"],
+    "self_directed": [
+        "self_directed_movies", "self_directed_last_credit", "self_directed_titles", "director_id_near_misses",
+    ],
     "relations": [
         "actor_director_credits", "actor_director_credits_titled", "join_title_credits_crew",
         "credits_by_directors", "titles_with_credits_and_crew", "intersect_actor_director",
