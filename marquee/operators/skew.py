@@ -21,6 +21,9 @@ DEFAULT_SHARE = 0.001
 SAMPLE_HITS = 20
 # A heavy key's rows are spread over this many salts.
 DEFAULT_SALTS = 64
+# Below this many rows even a key holding all of them is one task's
+# comfortable share, so no keys are looked for.
+MIN_ROWS_TO_SPREAD = 1_000_000
 
 
 def heavy_keys(
@@ -44,16 +47,21 @@ def heavy_keys(
     return counted.where(F.col("_hits") >= hits / 2).orderBy(F.desc("_hits")).limit(most).select(*cols)
 
 
-def heavy_credit_keys(credit_lines: DataFrame, n_keys: int, share: float = DEFAULT_SHARE) -> DataFrame:
+def heavy_credit_keys(credit_lines: DataFrame, n_keys: int, share: float = DEFAULT_SHARE) -> DataFrame | None:
     """Heavy ``title_id`` (``n_keys=1``) or ``(title_id, actor_id)`` (``n_keys=2``) keys of the credit feed.
 
     Keys are read from the raw lines by plain prefix cuts, without the full
-    parse, and the total is the line table's row count.
+    parse, and the total is the line table's row count (read from file
+    metadata for Parquet).  ``None`` when the feed is under
+    :data:`MIN_ROWS_TO_SPREAD` lines.
     """
+    total = credit_lines.count()
+    if total < MIN_ROWS_TO_SPREAD:
+        return None
     names = ["title_id", "actor_id"][:n_keys]
     prefix = F.split(F.substring_index("line_text", ",", n_keys), ",", -1)
     keys = credit_lines.select(*[F.get(prefix, i).alias(c) for i, c in enumerate(names)])
-    return heavy_keys(keys, credit_lines.count(), share)
+    return heavy_keys(keys, total, share)
 
 
 def salted_join(

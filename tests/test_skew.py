@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.operators import skew
 from marquee.operators.skew import heavy_credit_keys, heavy_keys, salted_join
+from tests.compare import assert_same_rows
 from tests.helpers import line_table
 
 
@@ -40,9 +42,31 @@ def test_heavy_key_list_is_bounded(spark):
     assert few == []
 
 
-def test_heavy_credit_keys_read_raw_prefixes(spark):
+def test_heavy_credit_keys_read_raw_prefixes(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_ROWS_TO_SPREAD", 0)
     # Made-up credit lines: one title and one repeated credit dominate.
     lines = ["tt1,nm1,Ann"] * 400 + [f"tt1,nm{i},P{i}" for i in range(2, 400)] + [f"tt{i},nm{i},Q" for i in range(2, 3000)]
     table = line_table(spark, lines)
     assert [tuple(r) for r in heavy_credit_keys(table, 1, share=0.05).collect()] == [("tt1",)]
     assert [tuple(r) for r in heavy_credit_keys(table, 2, share=0.05).collect()] == [("tt1", "nm1")]
+
+
+def test_small_feeds_are_not_sampled(spark):
+    assert heavy_credit_keys(line_table(spark, ["tt1,nm1,Ann"] * 50), 1) is None
+
+
+@pytest.mark.parametrize("job", ["self_directed_movies", "self_directed_titles"])
+def test_main_match_with_spreading_matches_sql(spark, small, monkeypatch, job):
+    from marquee.plans import self_directed
+
+    monkeypatch.setattr(skew, "MIN_ROWS_TO_SPREAD", 0)
+    assert_same_rows(getattr(self_directed, job)(spark, small), small, getattr(self_directed, job.upper() + "_SQL"))
+
+
+def test_three_way_join_and_orphans_with_spreading_match_sql(spark, small, monkeypatch):
+    from marquee.plans import profiles, relations
+
+    monkeypatch.setattr(skew, "MIN_ROWS_TO_SPREAD", 0)
+    assert_same_rows(relations.join_title_credits_crew(spark, small), small, relations.JOIN_TITLE_CREDITS_CREW_SQL)
+    assert_same_rows(relations.credits_by_directors(spark, small), small, relations.CREDITS_BY_DIRECTORS_SQL)
+    assert_same_rows(profiles.orphan_credits(spark, small), small, profiles.ORPHAN_CREDITS_SQL)
