@@ -59,8 +59,7 @@ def field_count(line: Column | str, sep: str) -> Column:
 
 def missing_to_null(c: Column | str) -> Column:
     """Null when the whole value is the missing-value marker, else the value."""
-    c = _col(c)
-    return F.when(c == F.lit(MISSING), F.lit(None).cast("string")).otherwise(c)
+    return F.nullif(_col(c), F.lit(MISSING))
 
 
 def is_year(c: Column | str) -> Column:

@@ -57,11 +57,11 @@ LINE_SCHEMA = "line_pos bigint, line_text string"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a line table (Parquet with ``line_pos`` and ``line_text``)."""
-    return spark.read.parquet(path).select(
-        F.col("line_pos").cast("bigint").alias("line_pos"),
-        F.col("line_text").cast("string").alias("line_text"),
-    )
+    """Read a line table (Parquet with ``line_pos`` and ``line_text``).
+
+    The schema is given, so no file footer is read to infer it.
+    """
+    return spark.read.schema(LINE_SCHEMA).parquet(path)
 
 
 class Feeds:
