@@ -37,6 +37,7 @@ from marquee.operators.clean import (
     typed_titles,
 )
 from marquee.operators.relate import match_acting_directors
+from marquee.operators import skew
 from marquee.sources.versioned import current_version, list_versions, publish, read_current, version_path
 
 TITLES_SCHEMA = "line_pos bigint, title_id string, title_type string, original_title string, start_year int, genres string"
@@ -111,9 +112,12 @@ def merge_feed_batch(
         .union(new_credits.select("title_id"))
         .distinct()
     )
+    # A title with a huge cast holds many stored credit keys; spread them.
+    n_credits = credits.count()
+    heavy = skew.heavy_keys(credits.select("title_id"), n_credits) if n_credits >= skew.MIN_ROWS_TO_SPREAD else None
     recomputed = match_acting_directors(
         titles.join(touched, "title_id", "left_semi"),
-        credits.join(touched, "title_id", "left_semi"),
+        skew.salted_join(credits, touched, ["title_id"], "left_semi", heavy, "actor_id"),
         crew.join(touched, "title_id", "left_semi"),
     )
     kept = answer_table(spark, store).join(touched, "title_id", "left_anti")

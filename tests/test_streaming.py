@@ -3,6 +3,10 @@
 import os
 import tempfile
 
+import pytest
+
+from marquee.operators import skew
+
 from marquee.operators.self_directed import self_directed_movies
 from marquee.streaming import read_line_stream
 from marquee.streaming.credits import credit_quarantine_stream, self_directed_movies_stream
@@ -89,7 +93,10 @@ def test_credit_quarantine_stream_splits_every_line_once(spark):
     assert clean.count() + len(bad) == len(lines)
 
 
-def test_merges_insert_update_and_delete(spark):
+@pytest.mark.parametrize("spread", [False, True])
+def test_merges_insert_update_and_delete(spark, monkeypatch, spread):
+    if spread:
+        monkeypatch.setattr(skew, "MIN_ROWS_TO_SPREAD", 0)
     store = folder() + "/store"
     batches = [
         (TITLES[:3], ["tt1,nm1,Ann", "tt2,nm3,Cy"], CREW[:2]),
