@@ -3,7 +3,9 @@
 Join keys are chosen for skew: one title may hold a large share of all
 credit lines, so matches of actors against directors join on
 ``(title_id, actor_id)``, not on ``title_id`` alone, and per-title counts are
-aggregated (partially, inside each task) instead of collected.
+aggregated (partially, inside each task) instead of collected.  Joins of
+credits accept a small table of heavy keys whose rows are then spread over
+many tasks (see :mod:`marquee.operators.skew`).
 """
 
 from __future__ import annotations
@@ -44,9 +46,9 @@ def match_acting_directors(
     tasks (for example a credit line repeated a great many times).
     """
     pairs = directing_pairs(titles, crew)
-    cols = ["line_pos", "title_id", "actor_id", "actor_name"] if heavy is not None else [
-        "title_id", "actor_id", "actor_name"
-    ]
+    cols = ["title_id", "actor_id", "actor_name"]
+    if heavy is not None:
+        cols.append("line_pos")  # heavy keys draw their salt from the line position
     matched = salted_join(credits.select(*cols), pairs, ["title_id", "actor_id"], "inner", heavy, "line_pos")
     return matched.select(*RESULT_COLUMNS).distinct()
 
