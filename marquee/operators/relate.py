@@ -104,12 +104,13 @@ def eligible_compact_titles(compact: DataFrame) -> DataFrame:
     return first_genre(latest).drop("line_pos")
 
 
-def attach_title_or_blank(pairs: DataFrame, titles: DataFrame) -> DataFrame:
-    """Left outer join of pairs to titles; missing title, genre or year become ``''``.
+def attach_title_or_blank(pairs: DataFrame, titles: DataFrame, how: str = "left") -> DataFrame:
+    """Join pairs to titles (left outer by default); missing title, genre or year become ``''``.
 
     ``titles`` has one row per title id with ``title, genre, year`` as text.
+    ``how="inner"`` keeps only pairs whose title is known.
     """
-    joined = pairs.join(titles.select("title_id", "title", "genre", "year"), "title_id", "left")
+    joined = pairs.join(titles.select("title_id", "title", "genre", "year"), "title_id", how)
     return joined.select(
         "title_id",
         "actor_id",

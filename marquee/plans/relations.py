@@ -36,9 +36,7 @@ def actor_director_credits_from(
     pairs = acting_director_pairs(credit_lines, crew_lines)
     directors = lists.director_list_per_title(lists.director_pairs(clean.crew_rows(crew_lines)))
     titles = compact_titles(compact_lines)
-    if require_title:
-        pairs = pairs.join(titles.select("title_id"), "title_id", "left_semi")
-    with_titles = relate.attach_title_or_blank(pairs, titles)
+    with_titles = relate.attach_title_or_blank(pairs, titles, "inner" if require_title else "left")
     return with_titles.join(directors, "title_id").select(
         "title_id", "title", "directors", "actor_id", "genre", "year"
     )
