@@ -34,8 +34,9 @@ def heavy_keys(
     Judged from a Bernoulli sample sized so that a key at exactly ``share``
     is expected ``hits`` times; keys seen at least ``hits / 2`` times are
     kept.  The sample holds about ``hits / share`` rows whatever the table's
-    size, so at most ``2 / share`` keys come out and the result can be
-    broadcast.  The sample only steers how work is spread, never which
+    size, and at most ``2 / share`` keys (the most frequent) come out, so the
+    result can be broadcast.  A key left out joins on the ordinary path, so
+    the sample and the limit only steer how work is spread, never which
     rows are joined.
     """
     cols = keys.columns
