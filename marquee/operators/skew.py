@@ -48,23 +48,29 @@ def heavy_keys(
     return counted.where(F.col("_hits") >= hits / 2).orderBy(F.desc("_hits")).limit(most).select(*cols)
 
 
-def heavy_credit_keys(credit_lines: DataFrame, n_keys: int, share: float = DEFAULT_SHARE) -> DataFrame | None:
-    """Heavy ``title_id`` (``n_keys=1``) or ``(title_id, actor_id)`` (``n_keys=2``) keys of the credit feed.
+def heavy_line_keys(
+    lines: DataFrame, sep: str, names: tuple[str, ...], share: float = DEFAULT_SHARE
+) -> DataFrame | None:
+    """Heavy keys of a feed: its first ``len(names)`` fields, cut from the raw lines.
 
-    Keys are read from the raw lines by plain prefix cuts, without the full
-    parse, and the total is the line table's row count (read from file
-    metadata for Parquet).  ``None`` when the feed is under
-    :data:`MIN_ROWS_TO_SPREAD` lines.
+    Keys are read by plain prefix cuts, without the full parse, and the
+    total is the line table's row count (read from file metadata for
+    Parquet).  ``None`` when the feed is under :data:`MIN_ROWS_TO_SPREAD`
+    lines.
     """
-    total = credit_lines.count()
+    total = lines.count()
     if total < MIN_ROWS_TO_SPREAD:
         return None
-    names = ["title_id", "actor_id"][:n_keys]
-    prefix = F.split(F.substring_index("line_text", ",", n_keys), ",", -1)
-    keys = credit_lines.select(*[F.get(prefix, i).alias(c) for i, c in enumerate(names)])
+    prefix = F.split(F.substring_index("line_text", sep, len(names)), sep, -1)
+    keys = lines.select(*[F.get(prefix, i).alias(c) for i, c in enumerate(names)])
     return heavy_keys(keys, total, share)
 
 
+def heavy_credit_keys(credit_lines: DataFrame, n_keys: int, share: float = DEFAULT_SHARE) -> DataFrame | None:
+    """Heavy ``title_id`` (``n_keys=1``) or ``(title_id, actor_id)`` (``n_keys=2``) keys of the credit feed."""
+    return heavy_line_keys(credit_lines, ",", ("title_id", "actor_id")[:n_keys], share)
+
+
 def salted_join(
     big: DataFrame,
     small: DataFrame,

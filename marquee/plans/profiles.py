@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.fields import MISSING, is_year
 from marquee.operators import clean, validate
-from marquee.operators.skew import heavy_credit_keys, salted_join
+from marquee.operators.skew import heavy_credit_keys, heavy_line_keys, salted_join
 from marquee.plans.feed_sql import FEED_RELATIONS_SQL
 from marquee.sources import feeds as src
 from marquee.sources.feeds import COMPACT_COLUMNS, CREDIT_COLUMNS, CREW_COLUMNS, FEEDS, TITLE_COLUMNS, Feeds
@@ -30,7 +30,9 @@ def crew_without_title(spark: SparkSession, folder: str) -> DataFrame:
     """Crew lines whose title id has no title line, directors as written."""
     f = Feeds(spark, folder)
     crew = clean.drop_header_rows(src.scan_crew(f.crew)).where(F.col("title_id") != F.lit(MISSING))
-    return crew.join(_known_title_ids(f), "title_id", "left_anti").select("line_pos", "title_id", "directors")
+    heavy = heavy_line_keys(f.crew, "\t", ("title_id",))
+    lost = salted_join(crew, _known_title_ids(f), ["title_id"], "left_anti", heavy, "line_pos")
+    return lost.select("line_pos", "title_id", "directors")
 
 
 def year_parse_failures(spark: SparkSession, folder: str) -> DataFrame:

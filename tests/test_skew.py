@@ -51,6 +51,16 @@ def test_heavy_credit_keys_read_raw_prefixes(spark, monkeypatch):
     assert [tuple(r) for r in heavy_credit_keys(table, 2, share=0.05).collect()] == [("tt1", "nm1")]
 
 
+def test_heavy_keys_of_a_tab_feed(spark, monkeypatch):
+    from marquee.operators.skew import heavy_line_keys
+    from tests.helpers import tsv
+
+    monkeypatch.setattr(skew, "MIN_ROWS_TO_SPREAD", 0)
+    # Made-up crew lines: one title restated in most of the feed.
+    lines = line_table(spark, tsv(*(["tt1|nm1|\\N"] * 300 + [f"tt{i}|nm{i}" for i in range(2, 400)])))
+    assert [tuple(r) for r in heavy_line_keys(lines, "\t", ("title_id",), share=0.05).collect()] == [("tt1",)]
+
+
 def test_small_feeds_are_not_sampled(spark):
     assert heavy_credit_keys(line_table(spark, ["tt1,nm1,Ann"] * 50), 1) is None
 
@@ -70,3 +80,4 @@ def test_three_way_join_and_orphans_with_spreading_match_sql(spark, small, monke
     assert_same_rows(relations.join_title_credits_crew(spark, small), small, relations.JOIN_TITLE_CREDITS_CREW_SQL)
     assert_same_rows(relations.credits_by_directors(spark, small), small, relations.CREDITS_BY_DIRECTORS_SQL)
     assert_same_rows(profiles.orphan_credits(spark, small), small, profiles.ORPHAN_CREDITS_SQL)
+    assert_same_rows(profiles.crew_without_title(spark, small), small, profiles.CREW_WITHOUT_TITLE_SQL)
