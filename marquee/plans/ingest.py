@@ -2,15 +2,24 @@
 
 Both tables are published as new versions (see
 :mod:`marquee.sources.versioned`), so a rerun replaces them atomically.
+From the command line::
+
+    python -m marquee.plans.ingest title_basics LINES TABLE QUARANTINE
+
+The feed is ``title_basics``, ``title_actors`` or ``title_crew``; the job
+exits with a failing status on any error.
 """
 
 from __future__ import annotations
 
+import argparse
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import ingest
-from marquee.session import scratch_path
-from marquee.sources.feeds import Feeds
+from marquee.session import build_session, scratch_path
+from marquee.sources.feeds import Feeds, read_lines
 from marquee.sources.versioned import publish, read_current
 
 
@@ -48,6 +57,23 @@ def ingest_crew_table(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest_on_folder(spark, folder, "title_crew")
 
 
+def main(argv: list[str] | None = None) -> int:
+    parser = argparse.ArgumentParser(prog="python -m marquee.plans.ingest", description=__doc__.split("\n")[0])
+    parser.add_argument("feed", choices=["title_basics", "title_actors", "title_crew"])
+    parser.add_argument("lines", help="the feed's line table")
+    parser.add_argument("table", help="folder of the typed table's versions")
+    parser.add_argument("quarantine", help="folder of the quarantine table's versions")
+    parser.add_argument("--master", default=None)
+    args = parser.parse_args(argv)
+    spark = build_session(args.master, app_name=f"marquee-ingest-{args.feed}")
+    try:
+        version = ingest_feed(spark, args.feed, read_lines(spark, args.lines), args.table, args.quarantine)
+        print(f"published version {version} of {args.table}")
+    finally:
+        spark.stop()
+    return 0
+
+
 INGEST_TITLES_TABLE_SQL = r"""
 WITH f AS (
   SELECT line_pos, CASE WHEN rtrim(line_text, chr(9)) = '' THEN []::VARCHAR[]
@@ -84,3 +110,7 @@ FROM f
 WHERE len(f) >= 2 AND f[1] <> 'tconst' AND f[1] <> chr(92) || 'N' AND f[2] <> chr(92) || 'N'
 QUALIFY row_number() OVER (PARTITION BY f[1] ORDER BY line_pos DESC) = 1
 """
+
+
+if __name__ == "__main__":
+    sys.exit(main())

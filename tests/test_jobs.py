@@ -53,3 +53,18 @@ def test_ingest_rerun_publishes_a_new_version(spark, tiny):
     assert sorted(map(tuple, read_current(spark, f"{base}/table").collect())) == first
     reasons = {r["reason"] for r in read_current(spark, f"{base}/quarantine").collect()}
     assert "header" in reasons
+
+
+def test_ingest_command_publishes_versions(tiny):
+    base = tempfile.mkdtemp(prefix="marquee-ingest-cli-")
+    env = dict(os.environ, PYTHONPATH=ROOT)
+    lines = os.path.join(tiny, "title_actors.parquet")
+    cmd = [sys.executable, "-m", "marquee.plans.ingest", "title_actors", lines, f"{base}/t", f"{base}/q", "--master", "local[2]"]
+    first = subprocess.run(cmd, env=env, capture_output=True, text=True, timeout=600)
+    assert first.returncode == 0, first.stderr[-2000:]
+    assert "published version 1" in first.stdout
+    second = subprocess.run(cmd, env=env, capture_output=True, text=True, timeout=600)
+    assert "published version 2" in second.stdout
+    bad = subprocess.run([*cmd[:3], "title_actors", os.path.join(tiny, "missing.parquet"), f"{base}/t2", f"{base}/q2"],
+                         env=env, capture_output=True, text=True, timeout=600)
+    assert bad.returncode != 0
