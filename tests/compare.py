@@ -10,13 +10,30 @@ import duckdb
 TABLES = ("title_basics", "title_compact", "title_actors", "title_crew")
 
 
-def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+# DuckDB column types and the Spark types they stand for.
+SPARK_TYPE_OF = {
+    "VARCHAR": "string",
+    "INTEGER": "int",
+    "BIGINT": "bigint",
+    "BOOLEAN": "boolean",
+    "DOUBLE": "double",
+    "VARCHAR[]": "array<string>",
+}
+
+
+def duckdb_result(folder: str, sql: str) -> tuple[list[str], list[str], list[tuple]]:
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
-    return cols, rel.fetchall()
+    types = [SPARK_TYPE_OF.get(str(d[1]), str(d[1])) for d in rel.description]
+    return cols, types, rel.fetchall()
+
+
+def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    cols, _, rows = duckdb_result(folder, sql)
+    return cols, rows
 
 
 def _norm(v):
@@ -32,10 +49,12 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 
 
 def assert_same_rows(df, folder: str, sql: str) -> int:
-    """The Spark DataFrame and the SQL give the same multiset of rows and the same columns."""
+    """The Spark DataFrame and the SQL give the same multiset of rows, columns and column types."""
     s_cols, s_rows = spark_rows(df)
-    d_cols, d_rows = duckdb_rows(folder, sql)
+    d_cols, d_types, d_rows = duckdb_result(folder, sql)
     assert s_cols == d_cols, (s_cols, d_cols)
+    s_types = [f.dataType.simpleString() for f in df.schema.fields]
+    assert s_types == d_types, (s_types, d_types)
     s = Counter(tuple(_norm(v) for v in r) for r in s_rows)
     d = Counter(tuple(_norm(v) for v in r) for r in d_rows)
     only_spark = list((s - d).elements())[:5]
