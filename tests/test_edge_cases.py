@@ -182,3 +182,26 @@ def test_director_entries_with_spaces_are_reported_as_near_misses(spark):
     crew = line_table(spark, tsv("tt1|nm3, nm2", "tt2|nm4 ,nm4", "tt3| nm9"))
     got = sorted(tuple(r) for r in director_id_near_misses(credits, crew).collect())
     assert got == [("tt1", " nm2", "nm2", "Bo"), ("tt2", "nm4 ", "nm4", "Di")]
+
+
+def test_dirty_types_years_headers_and_spellings(spark):
+    # Made-up lines with the kinds of dirt the feeds carry.
+    titles = line_table(spark, tsv(
+        "tconst|titleType|primaryTitle|originalTitle|isAdult|startYear|endYear|runtimeMinutes|genres",
+        "tt1|movie|A|A|0|+1935|\\N|90|Drama",
+        "tt2|Movie|B|B|0|1935|\\N|90|Drama",
+        "tt3|movie |C|C|0|1935|\\N|90|Drama",
+        "tconst|titleType|primaryTitle|originalTitle|isAdult|startYear|endYear|runtimeMinutes|genres",
+        "tt4|movie|D|D|0| 1935|\\N|90|Drama",
+        "tt5|movie|E|E|0|1935.0|\\N|90|Drama",
+    ))
+    credits = line_table(spark, [
+        "tt1,nm1,Ann Ash", "tt1,nm1,ANN ASH", "tt1,nm1,Ann Ash ", "tt1,nm1,Ann Ash",
+        "tt2,nm2,Bo", "tt3,nm3,Cy", "tt4,nm4,Di", "tt5,nm5,Ed",
+    ])
+    crew = line_table(spark, tsv(
+        "tconst|directors|writers", "tt1|nm1,nm1|\\N", "tt2|nm2", "tconst|directors|writers",
+        "tt3|nm3", "tt4|nm4", "tt5|nm5",
+    ))
+    got = sorted((r["title_id"], r["start_year"], r["actor_name"]) for r in self_directed_movies(titles, credits, crew).collect())
+    assert got == [("tt1", 1935, "ANN ASH"), ("tt1", 1935, "Ann Ash"), ("tt1", 1935, "Ann Ash ")]
