@@ -37,3 +37,24 @@ def test_flagship_matches_on_title_and_person(spark, tiny):
     plan = physical_plan(self_directed_movies(spark, tiny))
     assert "Generate" in plan
     assert "HashJoin" in plan or "SortMergeJoin" in plan
+
+
+SALTED_JOBS = [
+    ("self_directed", "self_directed_movies"),
+    ("relations", "join_title_credits_crew"),
+    ("relations", "credits_by_directors"),
+    ("profiles", "orphan_credits"),
+    ("profiles", "crew_without_title"),
+]
+
+
+@pytest.mark.parametrize("module,job", SALTED_JOBS, ids=[j for _, j in SALTED_JOBS])
+def test_salted_plans_stay_clean(spark, tiny, monkeypatch, module, job):
+    from marquee.operators import skew
+
+    monkeypatch.setattr(skew, "MIN_ROWS_TO_SPREAD", 0)
+    plan = physical_plan(getattr(importlib.import_module(f"marquee.plans.{module}"), job)(spark, tiny))
+    for node in SLOW_NODES:
+        assert node not in plan, f"{job}: {node}"
+    assert "_salt" in plan
+    assert "BroadcastExchange" in plan
