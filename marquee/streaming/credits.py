@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +18,7 @@ from marquee.operators.clean import (
 )
 from marquee.operators.ingest import credit_status
 from marquee.operators.relate import RESULT_COLUMNS, directing_pairs
-from marquee.session import shared_folder
+from marquee.session import scratch_path
 
 RESULT_KEY = ["title_id", "actor_id", "actor_name"]
 
@@ -33,6 +35,21 @@ def _start(df: DataFrame, sink_path: str, checkpoint_path: str, available_now: b
     return writer.start()
 
 
+def stored_directing_pairs(pairs: DataFrame) -> DataFrame:
+    """Write the director pairs once to the shared folder, bucketed by ``(title_id, actor_id)``.
+
+    Each micro-batch then joins its new credits against the stored pairs:
+    only the credits are shuffled, into the same buckets, and the pairs are
+    read in place rather than recomputed or shuffled again.
+    """
+    spark = pairs.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    name = f"marquee_directing_pairs_{uuid.uuid4().hex}"
+    path = scratch_path(spark, "directing_pairs")
+    pairs.write.bucketBy(buckets, "title_id", "actor_id").option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
 def self_directed_movies_stream(
     credit_stream: DataFrame,
     titles_lines: DataFrame,
@@ -47,16 +64,17 @@ def self_directed_movies_stream(
     """Keep the main answer current while credit lines arrive.
 
     The title and crew side (one row per eligible movie and director) is
-    computed once and checkpointed to the shared checkpoint folder, so each
-    micro-batch joins new credits against stored data instead of re-reading
-    the title and crew feeds.  Matches are de-duplicated on
+    computed once and stored in the shared folder, bucketed by the join key
+    (:func:`stored_directing_pairs`), so each micro-batch joins its new
+    credits against stored data instead of re-reading the title and crew
+    feeds or shuffling the pairs again.  Matches are de-duplicated on
     ``(title_id, actor_id, actor_name)`` in the query's state, which holds
     only result keys, so a credit line arriving again much later adds
     nothing.  The Parquet sink commits each batch once.
     """
-    pairs = directing_pairs(eligible_titles(titles_lines, title_type, lo, hi), clean_crew(crew_lines))
-    shared_folder(pairs.sparkSession)
-    pairs = pairs.checkpoint(eager=True)
+    pairs = stored_directing_pairs(
+        directing_pairs(eligible_titles(titles_lines, title_type, lo, hi), clean_crew(crew_lines))
+    )
     credits = clean_credits(credit_stream).select("title_id", "actor_id", "actor_name")
     matched = credits.join(pairs, ["title_id", "actor_id"]).select(*RESULT_COLUMNS)
     return _start(matched.dropDuplicates(RESULT_KEY), sink_path, checkpoint_path, available_now, "self_directed_movies")

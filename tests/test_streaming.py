@@ -119,3 +119,22 @@ def test_merges_insert_update_and_delete(spark, monkeypatch, spread):
     assert not merge_feed_batch(spark, store, 3, *frames)
     final = rows(answer_table(spark, store))
     assert [(r[0], r[2], r[3], r[5]) for r in final] == [("tt1", "One b", 1932, "nm1"), ("tt1", "One b", 1932, "nm2")]
+
+
+def test_stored_pairs_are_read_as_buckets(spark):
+    from marquee.streaming.credits import stored_directing_pairs
+
+    pairs = spark.createDataFrame([("tt1", "nm1", "x"), ("tt2", "nm2", "y")], "title_id string, actor_id string, t string")
+    stored = stored_directing_pairs(pairs)
+    assert rows(stored) == rows(pairs)
+    credits = spark.createDataFrame([("tt1", "nm1"), ("tt3", "nm3")], "title_id string, actor_id string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = credits.join(stored, ["title_id", "actor_id"])
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert rows(joined) == [("tt1", "nm1", "x")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Bucketed: true" in plan
+    assert plan.count("Exchange hashpartitioning") == 1
