@@ -7,7 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontaminate, divergence, kd_shards, mixture, secrets, token_files, url_templates
+from marquee.llm import (
+    decontaminate,
+    divergence,
+    kd_shards,
+    mixture,
+    near_duplicates,
+    secrets,
+    token_files,
+    url_templates,
+)
 from marquee.session import scratch_path
 
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
@@ -36,7 +45,7 @@ def token_files_of(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     target = scratch_path(spark, "token-files")
-    token_files.write_token_files(token_files.encode_documents(docs, path, END_ID), target)
+    token_files.write_token_files(docs, target, path, END_ID)
     return token_files.read_documents(spark, target)
 
 
@@ -87,3 +96,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark passage found in a document, with its place and number of edits."""
     return decontaminate.benchmark_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of near duplicates it belongs to."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))

@@ -13,7 +13,7 @@ number of ids before each.  Files left by lost tasks are not in it and are
 never read.
 
 Defined results: a null text is empty and gives only the end id; rows that
-share a document id are kept, ordered by their ids; a null document id sorts
+share a document id are kept, ordered by text; a null document id sorts
 first; other columns are ignored; an empty table gives an empty manifest.
 """
 
@@ -23,6 +23,7 @@ import json
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,55 +31,83 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.storage import stored
-
+# Punctuation that a word may be followed by without changing how it is split.
+AFTER_WORD = "!#$%&()*+,-./:;=?@[]^_`{|}~\""
 # Encoded pieces of text are remembered up to this many per worker.
-CACHE_PIECES = 1_000_000
-FILE_TOKENS = 64_000_000
+CACHE_PIECES = 1_500_000
 BATCH_SEQUENCES = 256
 MANIFEST = "_manifest.json"
 
 
 class PieceEncoder:
-    """Token ids of whole texts, encoding each distinct blank-separated piece once.
+    """Token ids of whole texts, encoding each distinct word once per worker process.
 
-    Fits tokenizers that drop white space and never join characters across
-    it, as :func:`splits_at_blanks` checks.  Ids come as little-endian bytes
-    of ``dtype``.
+    Fits tokenizers that drop white space and never join characters across it, that
+    take a run of letters as one word and put texts in lower case, as
+    :func:`encodes_by_word` checks.  Ids come as little-endian bytes of ``dtype``.
     """
 
     def __init__(self, tokenizer_json: str, dtype: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.dtype, self.known = Tokenizer.from_str(tokenizer_json), dtype, {"": b""}
+        rules = json.loads(tokenizer_json)
+        self.whole, self.dtype, self.known = Tokenizer.from_str(tokenizer_json), dtype, {"": b""}
+        # For lone words in lower case nothing is left to normalise or to split.
+        rules["normalizer"], rules["pre_tokenizer"] = None, rules["pre_tokenizer"]["pretokenizers"][-1]
+        self.word = Tokenizer.from_str(json.dumps(rules))
 
     def ids(self, texts: list[str]) -> list[bytes]:
         pieces = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*pieces).difference(self.known)) if pieces else []
-        if len(self.known) + len(new) > CACHE_PIECES:
-            new, self.known = list(set().union(*pieces) - {""}), {"": b""}
-        for i in range(0, len(new), 10_000):
-            some = new[i : i + 10_000]
-            for piece, got in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[piece] = np.array(got.ids, self.dtype).tobytes()
+        if len(self.known) > CACHE_PIECES:
+            self.known = {"": b""}
+        parts = {p: self._parts(p) for p in set().union(*pieces).difference(self.known)}
+        words = {w for w, _ in parts.values()}.difference(self.known)
+        self._learn(self.word, [w for w in words if w])
+        self._learn(self.whole, list({rest for _, rest in parts.values()}.difference(self.known)))
+        for piece, (word, rest) in parts.items():
+            self.known[piece] = self.known[word] + self.known[rest]
         return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
 
+    @staticmethod
+    def _parts(piece: str) -> tuple[str, str]:
+        """A leading word in lower case and the punctuation after it, or nothing and the whole piece."""
+        word = piece.rstrip(AFTER_WORD)
+        low = word.lower()
+        if word.isalpha() and low.isalpha() and max(low) < "\u0250":
+            return low, piece[len(word) :]
+        return "", piece
+
+    def _learn(self, tokenizer, pieces: list[str]) -> None:
+        for i in range(0, len(pieces), 10_000):
+            some = pieces[i : i + 10_000]
+            for piece, got in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[piece] = np.array(got.ids, self.dtype).tobytes()
+
 
-def splits_at_blanks(tokenizer_json: str) -> bool:
-    """Whether the tokenizer's own rules drop blanks and treat the text between them alone."""
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str, dtype: str) -> PieceEncoder:
+    """One encoder per worker process, so that its words last from task to task."""
+    return PieceEncoder(tokenizer_json, dtype)
+
+
+def encodes_by_word(tokenizer_json: str) -> bool:
+    """Whether the tokenizer's own rules are those :class:`PieceEncoder` relies on."""
     rules = json.loads(tokenizer_json)
     splits = (rules.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
+    forms = [n["type"] for n in (rules.get("normalizer") or {}).get("normalizers") or []]
     return (
-        splits[0].get("type") == "Split"
+        forms == ["NFC", "Replace", "Lowercase"]
+        and len(splits) == 2
+        and splits[0].get("type") == "Split"
         and splits[0].get("behavior") == "Removed"
         and splits[0].get("invert") is True
-        and "[^\\s" in str(splits[0].get("pattern"))
+        and "[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+" in splits[0]["pattern"].get("Regex", "")
         and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in rules["added_tokens"])
     )
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``ids`` (little-endian bytes) of every whole text, the end id included.
+def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> tuple[DataFrame, str]:
+    """``doc_id``, ``n_tokens`` and ``ids`` of every whole text, the end id included, and the ids' type.
 
     The tokenizer file is read where the job starts and sent to the workers
     (a few megabytes, whatever the corpus).  Ids take two bytes if the
@@ -89,19 +118,19 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataF
     from tokenizers import Tokenizer
 
     dtype = id_type(Tokenizer.from_str(rules).get_vocab_size(), end_id)
-    shared, by_piece = docs.sparkSession.sparkContext.broadcast(rules), splits_at_blanks(rules)
+    shared, by_piece = docs.sparkSession.sparkContext.broadcast(rules), encodes_by_word(rules)
     width, end = np.dtype(dtype).itemsize, np.array([end_id], dtype).tobytes()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(shared.value, dtype)
+        whole_text = None if by_piece else Tokenizer.from_str(shared.value)
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
                 texts = [t or "" for t in batch.column("text").to_pylist()]
                 if by_piece:
-                    ids = [x + end for x in encoder.ids(texts)]
+                    ids = [x + end for x in _encoder(shared.value, dtype).ids(texts)]
                 else:
-                    got = encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+                    got = whole_text.encode_batch_fast(texts, add_special_tokens=False)
                     ids = [np.array(x.ids, dtype).tobytes() + end for x in got]
                 yield pa.record_batch(
                     {
@@ -111,26 +140,27 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataF
                     }
                 )
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        encode, "doc_id bigint, n_tokens bigint, ids binary"
-    )
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    return rows.mapInArrow(encode, "doc_id bigint, n_tokens bigint, ids binary"), dtype
 
 
 def id_type(vocab_size: int, end_id: int) -> str:
     return "<u2" if max(vocab_size, end_id + 1) <= 1 << 16 else "<u4"
 
 
-def write_token_files(encoded: DataFrame, folder: str, length: int = 2048, dtype: str = "<u2") -> list[dict]:
-    """Write ``encoded`` (from :func:`encode_documents`) below ``folder``; returns the manifest.
+def write_token_files(
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, length: int = 2048
+) -> list[dict]:
+    """Encode ``docs`` and write them below ``folder``; returns the manifest's files.
 
-    ``folder`` is a new path in shared storage that pyarrow can open.  The
-    number of files follows the number of ids.  The manifest has one entry
-    per file: the only thing that reaches the driver.
+    ``folder`` is a new path in shared storage that pyarrow can open.  Texts are
+    ordered first and encoded while they are written.  There are at most as
+    many files as ``spark.sql.shuffle.partitions``; one entry per file is all that reaches
+    the driver.
     """
-    encoded = stored(encoded, "token-ids")
-    total = encoded.agg(F.sum("n_tokens")).first()[0] or 0
-    parallel = int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_files = max(1, min(parallel, total // 500_000), total // FILE_TOKENS)
+    n_files = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = docs.select("doc_id", "text").repartitionByRange(n_files, "doc_id").sortWithinPartitions("doc_id", "text")
+    encoded, dtype = encode_documents(ordered, tokenizer_path, end_id)
     fs, root = pafs.FileSystem.from_uri(folder)
     fs.create_dir(root, recursive=True)
 
@@ -145,10 +175,7 @@ def write_token_files(encoded: DataFrame, folder: str, length: int = 2048, dtype
             name, first, n = writer.close()
             yield pa.record_batch({"file": [name], "first": pa.array([first], pa.int64()), "n_tokens": [n]})
 
-    by_range = encoded.select("doc_id", "ids").repartitionByRange(int(n_files), "doc_id")
-    done = by_range.sortWithinPartitions("doc_id", "ids").mapInArrow(
-        write, "file string, first bigint, n_tokens bigint"
-    )
+    done = encoded.mapInArrow(write, "file string, first bigint, n_tokens bigint")
     files, start = [], 0
     for row in sorted(done.collect(), key=lambda r: (r["first"] is not None, r["first"])):
         files.append({"file": row["file"], "start": start, "n_tokens": row["n_tokens"]})
