@@ -13,6 +13,7 @@ from marquee.llm import (
     kd_shards,
     mixture,
     near_duplicates,
+    repeated_passages,
     secrets,
     token_files,
     url_templates,
@@ -101,3 +102,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near duplicates it belongs to."""
     return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing repeated 100-byte strings takes from every document, with a digest of the rest."""
+    left = repeated_passages.remove_repeats(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
