@@ -113,19 +113,17 @@ def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, dict[str
     own = [r["lang"] for r in sizes.where(F.col("size") >= MIN_LANGUAGE_SHARE * total).collect() if r["lang"]]
     named = counts.where(F.col("lang").isin(own)) if own else counts.limit(0)
     keyed = named.unionByName(counts.withColumn("lang", F.lit(""))).groupBy("lang", "word", "class").agg(F.sum("n").alias("n"))
-    sized = keyed.withColumn("words", F.sum(F.when(F.col("word").isNotNull(), F.col("n"))).over(Window.partitionBy("lang")))
-    first = Window.partitionBy("lang", F.col("word").isNull()).orderBy(F.desc("n"), "word")
-    top = sized.withColumn("rank", F.row_number().over(first)).where(
-        (F.col("rank") <= COMMON_WORDS) | F.col("word").isNull()
-    )
+    keyed = stored(keyed, "reference-counts")
+    words = keyed.where("word is not null")
+    first = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    top = words.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= COMMON_WORDS)
     found: dict[str, tuple[np.ndarray, dict]] = {}
+    for r in keyed.where("word is null").collect():
+        found.setdefault(r["lang"], (np.zeros(N_CLASSES), {}))[0][r["class"]] = r["n"]
+    for r in words.groupBy("lang").agg(F.sum("n").alias("n")).collect():
+        found[r["lang"]][1][b""] = r["n"]  # all words; no word is empty
     for r in top.orderBy("lang", "rank").collect():
-        chars, words = found.setdefault(r["lang"], (np.zeros(N_CLASSES), {}))
-        if r["word"] is None:
-            chars[r["class"]] += r["n"]
-        else:
-            words[bytes(r["word"])] = r["n"]
-            words[b""] = r["words"]  # all words; no word is empty
+        found[r["lang"]][1][bytes(r["word"])] = r["n"]
     return found
 
 

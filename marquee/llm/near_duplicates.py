@@ -31,6 +31,8 @@ from marquee.llm.storage import stored
 
 BANDS, BAND_DARTS, SIMILARITY = 20, 4, 0.8
 SMALL, SHARE = 8, 500
+# Bucket numbers sent to every executor at most (8 bytes each).
+BROADCAST_BUCKETS = 500_000
 # Bytes of text hashed at a time.
 CHUNK_BYTES = 1_000_000
 
@@ -84,10 +86,29 @@ def undecided_buckets(rows: DataFrame, small: int) -> DataFrame:
     Of several buckets with the same texts one stays.
     """
     told = rows.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("texts"), F.min("group").alias("low"), F.max("group").alias("high")
+        F.count(F.lit(1)).alias("n"),
+        F.bit_xor(F.xxhash64("id")).alias("texts"),
+        F.min("group").alias("low"),
+        F.max("group").alias("high"),
+        F.mode("group").alias("main"),
     )
     apart = told.where((F.col("n") > small) & (F.col("low") != F.col("high")))
-    return rows.join(apart.groupBy("n", "texts").agg(F.min("bucket").alias("bucket")).select("bucket"), "bucket")
+    kept = apart.groupBy("n", "texts").agg(F.min("bucket").alias("bucket"), F.first("main").alias("main"))
+    outside = (F.col("group") != F.col("main")).alias("outside")
+    return rows.join(kept, "bucket").select("bucket", "id", "group", outside)
+
+
+def refined_buckets(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """``rows`` of undecided buckets dealt again by bucket and each other band of the text.
+
+    Only where a text outside the bucket's main group turns up can two groups still meet, so the
+    main group's texts go along only to those.
+    """
+    dealt = rows.join(texts.select("id", "bands"), "id").select(F.explode("bands").alias("band"), "bucket", "id", "group", "outside")
+    dealt = dealt.where("band != bucket").select(F.xxhash64("bucket", "band").alias("bucket"), "id", "group", "outside")
+    met = stored(dealt.where("outside").select("bucket").distinct(), "met-buckets")
+    few = met.count() <= BROADCAST_BUCKETS
+    return dealt.drop("outside").join(F.broadcast(met) if few else met, "bucket", "left_semi")
 
 
 def confirmed_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -132,9 +153,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         left = stored(undecided_buckets(grouped, small), "undecided-buckets")
         if left.isEmpty():
             break
-        again = left.join(distinct.select("id", "bands"), "id").select(F.explode("bands").alias("band"), "bucket", "id", "group")
-        again = again.where("band != bucket").select(F.xxhash64("bucket", "band").alias("bucket"), "id", "group")
-        rows, small = stored(undecided_buckets(again, 1), "refined-buckets"), small * SMALL
+        again = stored(refined_buckets(left, distinct), "refined-buckets")
+        rows, small = again.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").join(again, "bucket").drop("n"), small * SMALL
     same = signed.join(distinct.select("text_key", F.col("id").alias("text_id")), "text_key", "left")
     grouped = same.join(groups.select(F.col("id").alias("text_id"), "group"), "text_id", "left")
     text_id = F.when(F.col("bands").isNull(), F.col("doc_id")).otherwise(F.col("text_id"))

@@ -12,7 +12,8 @@ shard then builds a suffix array over its contexts; neighbours in it that agree
 repeats, and all but the earliest are removed.
 
 An anchor with more contexts than :data:`MANY` (a line that countless documents share) is
-dealt by its single 100-byte strings instead, so no shard has to hold it whole.
+dealt by its single 100-byte strings instead, so no shard has to hold it whole.  Of these, too,
+only those whose hash occurs twice go on.
 
 Defined results: a null text has no bytes; texts under 100 bytes lose nothing; document ids must be unique;
 an empty table gives an empty result; other columns are ignored.
@@ -32,7 +33,7 @@ from marquee.llm.storage import stored
 from marquee.llm.suffix_array import common_prefixes, suffix_array
 
 LENGTH, ANCHOR = 100, 24
-MANY = 2000
+MANY = 10_000
 # Bytes of context in one suffix array.
 SHARD_BYTES = 2_000_000
 _A = np.uint64(0x9E3779B97F4A7C15)
@@ -201,8 +202,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         "first.doc_id", F.struct(F.col("first.place").alias("place"), F.col("anchor").alias("key"), (F.col("kinds") > MANY).alias("many")).alias("p")
     )
     places = unlike.groupBy("doc_id").agg(F.collect_list("p").alias("places"))  # as many as the text has anchors
-    pieces = cut_contexts(docs.select("doc_id", "text").join(places, "doc_id"))
-    return copied.union(shard_repeats(pieces))
+    pieces = stored(cut_contexts(docs.select("doc_id", "text").join(places, "doc_id")), "contexts-cut")
+    shared = pieces.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    return copied.union(shard_repeats(pieces.join(shared, "key", "left_semi")))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
