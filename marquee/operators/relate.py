@@ -89,13 +89,13 @@ def titles_with_credits_and_crew(credits: DataFrame, crew: DataFrame) -> DataFra
 
 
 def intersect_actor_director(actor_pairs: DataFrame, director_pairs: DataFrame) -> DataFrame:
-    """Distinct ``(title_id, actor_id)`` present both as a credit and as a director.
+    """Distinct ``(title_id, actor_id)`` present both as a credit and as a director; nulls match nothing.
 
-    Nulls are dropped first because ``INTERSECT`` would treat two nulls as equal.
+    Credits are made distinct first, inside each task as far as possible, so repeated lines are not shuffled.
     """
     acting = actor_pairs.select("title_id", "actor_id").dropna()
     directing = director_pairs.select("title_id", F.col("director_id").alias("actor_id")).dropna()
-    return acting.intersect(directing)
+    return acting.distinct().join(directing, ["title_id", "actor_id"], "left_semi")
 
 
 def eligible_compact_titles(compact: DataFrame) -> DataFrame:

@@ -7,92 +7,74 @@ big-side row of a heavy key draws a salt from a hash of a column that differs
 between rows, and the small side's row for that key is repeated once per
 salt.  Rows of other keys get salt 0 and join as before.  Every row is still
 joined exactly once; finding the heavy keys only decides which keys are
-spread.
+spread, and over how many tasks.
+
+What counts as heavy follows from the rows one task handles when they are dealt
+evenly over ``spark.sql.shuffle.partitions`` tasks.  A key of half such a share is
+heavy, and it gets one salt per half share it holds, so the rows per salt stay
+the same however large the feed or the key.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key counts as heavy when it holds at least this share of the rows.
-DEFAULT_SHARE = 0.001
-# Expected sample hits of a key that holds exactly the heavy share.
+# Expected sample hits of a key that holds just enough rows to be heavy.
 SAMPLE_HITS = 20
-# A heavy key's rows are spread over this many salts.
-DEFAULT_SALTS = 64
-# Below this many rows even a key holding all of them is one task's
-# comfortable share, so no keys are looked for.
-MIN_ROWS_TO_SPREAD = 1_000_000
 
 
-def heavy_keys(
-    keys: DataFrame, total_rows: int, share: float = DEFAULT_SHARE, hits: int = SAMPLE_HITS, seed: int = 17
-) -> DataFrame:
-    """Keys of ``keys`` (one row per input row) that hold about ``share`` of ``total_rows`` or more.
-
-    Judged from a Bernoulli sample sized so that a key at exactly ``share``
-    is expected ``hits`` times; keys seen at least ``hits / 2`` times are
-    kept.  The sample holds about ``hits / share`` rows whatever the table's
-    size, and at most ``2 / share`` keys (the most frequent) come out, so the
-    result can be broadcast.  A key left out joins on the ordinary path, so
-    the sample and the limit only steer how work is spread, never which
-    rows are joined.
+def heavy_keys(keys: DataFrame, total_rows: int, hits: int = SAMPLE_HITS, seed: int = 17) -> DataFrame | None:
+    """Keys of ``keys`` (one row per input row) to spread, with ``_salts``, or ``None`` if there are none.
+
+    Judged from a Bernoulli sample sized so that the least heavy key is expected ``hits``
+    times.  The sample holds about ``2 * hits`` rows per shuffle partition, so at most about
+    four keys per partition come out, whatever the feed's size.  They are fetched once, and both sides of a
+    join use the same list, so a rerun of a task cannot see another one.
     """
-    cols = keys.columns
-    if total_rows <= 0:
-        return keys.limit(0)
-    fraction = min(1.0, hits / (share * total_rows))
-    counted = keys.sample(fraction=fraction, seed=seed).groupBy(*cols).agg(F.count(F.lit(1)).alias("_hits"))
-    most = int(2 / share)
-    return counted.where(F.col("_hits") >= hits / 2).orderBy(F.desc("_hits")).limit(most).select(*cols)
-
-
-def heavy_line_keys(
-    lines: DataFrame, sep: str, names: tuple[str, ...], share: float = DEFAULT_SHARE
-) -> DataFrame | None:
+    spark = keys.sparkSession
+    half_share = total_rows / (2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if half_share < 1:
+        return None
+    fraction = min(1.0, hits / half_share)
+    counted = keys.sample(fraction=fraction, seed=seed).groupBy(*keys.columns).agg(F.count(F.lit(1)).alias("_hits"))
+    found = counted.where(F.col("_hits") >= half_share * fraction / 2).collect()
+    salted = [(*r[:-1], math.ceil(r["_hits"] / fraction / half_share)) for r in found]
+    salted = [r for r in salted if r[-1] > 1]
+    names = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in keys.schema)
+    return spark.createDataFrame(salted, f"{names}, _salts int") if salted else None
+
+
+def heavy_line_keys(lines: DataFrame, sep: str, names: tuple[str, ...]) -> DataFrame | None:
     """Heavy keys of a feed: its first ``len(names)`` fields, cut from the raw lines.
 
     Keys are read by plain prefix cuts, without the full parse, and the
-    total is the line table's row count (read from file metadata for
-    Parquet).  ``None`` when the feed is under :data:`MIN_ROWS_TO_SPREAD`
-    lines.
+    total is the line table's row count (read from file metadata for Parquet).
     """
-    total = lines.count()
-    if total < MIN_ROWS_TO_SPREAD:
-        return None
     prefix = F.split(F.substring_index("line_text", sep, len(names)), sep, -1)
-    keys = lines.select(*[F.get(prefix, i).alias(c) for i, c in enumerate(names)])
-    return heavy_keys(keys, total, share)
+    return heavy_keys(lines.select(*[F.get(prefix, i).alias(c) for i, c in enumerate(names)]), lines.count())
 
 
-def heavy_credit_keys(credit_lines: DataFrame, n_keys: int, share: float = DEFAULT_SHARE) -> DataFrame | None:
+def heavy_credit_keys(credit_lines: DataFrame, n_keys: int) -> DataFrame | None:
     """Heavy ``title_id`` (``n_keys=1``) or ``(title_id, actor_id)`` (``n_keys=2``) keys of the credit feed."""
-    return heavy_line_keys(credit_lines, ",", ("title_id", "actor_id")[:n_keys], share)
+    return heavy_line_keys(credit_lines, ",", ("title_id", "actor_id")[:n_keys])
 
 
 def salted_join(
-    big: DataFrame,
-    small: DataFrame,
-    on: list[str],
-    how: str,
-    heavy: DataFrame | None,
-    spread_by: str,
-    salts: int = DEFAULT_SALTS,
+    big: DataFrame, small: DataFrame, on: list[str], how: str, heavy: DataFrame | None, spread_by: str
 ) -> DataFrame:
-    """``big.join(small, on, how)`` with the rows of heavy keys spread over ``salts`` tasks.
+    """``big.join(small, on, how)`` with the rows of heavy keys spread over their ``_salts`` tasks.
 
     ``how`` is one that keeps or filters ``big``'s rows: ``inner``, ``left``,
     ``left_semi`` or ``left_anti``.  ``spread_by`` names a ``big`` column
     whose values differ between rows of one key (a line position).
-    ``heavy`` is a small table of keys, as from :func:`heavy_keys`; without
-    it this is a plain join.
+    ``heavy`` is the list from :func:`heavy_keys`; without it this is a plain join.
     """
     if heavy is None:
         return big.join(small, on, how)
-    flag = F.broadcast(heavy.select(*on).distinct().withColumn("_heavy", F.lit(True)))
-    salt = F.when(F.col("_heavy"), F.pmod(F.xxhash64(spread_by), F.lit(salts))).otherwise(F.lit(0))
-    big_salted = big.join(flag, on, "left").withColumn("_salt", salt.cast("int")).drop("_heavy")
-    replicas = F.when(F.col("_heavy"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    small_salted = small.join(flag, on, "left").withColumn("_salt", F.explode(replicas)).drop("_heavy")
-    return big_salted.join(small_salted, [*on, "_salt"], how).drop("_salt")
+    flag, salts = F.broadcast(heavy), F.coalesce("_salts", F.lit(1))
+    big_salted = big.join(flag, on, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+    small_salted = small.join(flag, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return big_salted.drop("_salts").join(small_salted.drop("_salts"), [*on, "_salt"], how).drop("_salt")

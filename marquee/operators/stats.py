@@ -146,11 +146,12 @@ def approx_distinct_actors_by_decade(movies: DataFrame, credits: DataFrame, lg_k
     Each title's actor ids are folded into a HyperLogLog sketch (``2**lg_k``
     buckets, about 0.8% standard error at the default), built partially
     inside each task so a title with a huge cast costs one sketch per task.
+    A sketch leaves out empty strings, so ids go in behind a letter.
     The per-title sketches join one-to-one to the movies, and the sketches
     of a decade are unioned, so one pass over each feed answers both counts.
     """
     decade = (F.floor(F.col("start_year") / 10) * 10).cast("int")
-    sketches = credits.groupBy("title_id").agg(F.hll_sketch_agg("actor_id", lg_k).alias("_sketch"))
+    sketches = credits.groupBy("title_id").agg(F.hll_sketch_agg(F.concat(F.lit("a"), "actor_id"), lg_k).alias("_sketch"))
     by_title = movies.select("title_id", decade.alias("decade")).join(sketches, "title_id", "left")
     estimate = F.hll_sketch_estimate(F.hll_union_agg("_sketch"))
     return by_title.groupBy("decade").agg(

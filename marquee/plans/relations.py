@@ -11,10 +11,15 @@ from marquee.plans.feed_sql import FEED_RELATIONS_SQL
 from marquee.sources.feeds import Feeds
 
 
-def compact_titles(compact_lines: DataFrame) -> DataFrame:
-    """Latest compact 1931-1940 movie row per title id, as ``title, genre, year`` text."""
-    rows = clean.filter_title_type(clean.compact_rows(clean.lines_with_type(compact_lines, "movie")))
-    rows = clean.filter_year_range(rows)
+def compact_titles(
+    compact_lines: DataFrame,
+    title_type: str = clean.DEFAULT_TITLE_TYPE,
+    lo: int = clean.DEFAULT_FIRST_YEAR,
+    hi: int = clean.DEFAULT_LAST_YEAR,
+) -> DataFrame:
+    """Latest compact row of the type and years per title id, as ``title, genre, year`` text."""
+    rows = clean.filter_title_type(clean.compact_rows(clean.lines_with_type(compact_lines, title_type)), title_type)
+    rows = clean.filter_year_range(rows, lo, hi)
     return relate.eligible_compact_titles(rows)
 
 
@@ -26,16 +31,22 @@ def acting_director_pairs(credit_lines: DataFrame, crew_lines: DataFrame) -> Dat
 
 
 def actor_director_credits_from(
-    compact_lines: DataFrame, credit_lines: DataFrame, crew_lines: DataFrame, require_title: bool = False
+    compact_lines: DataFrame,
+    credit_lines: DataFrame,
+    crew_lines: DataFrame,
+    require_title: bool = False,
+    title_type: str = clean.DEFAULT_TITLE_TYPE,
+    lo: int = clean.DEFAULT_FIRST_YEAR,
+    hi: int = clean.DEFAULT_LAST_YEAR,
 ) -> DataFrame:
     """Every title and person who acts in and directs it, with director list, first genre and year.
 
-    Title info comes from the latest compact 1931-1940 movie row; it is blank
+    Title info comes from the latest compact row of the given type and years; it is blank
     when there is none, unless ``require_title`` drops such pairs.
     """
     pairs = acting_director_pairs(credit_lines, crew_lines)
     directors = lists.director_list_per_title(lists.director_pairs(clean.crew_rows(crew_lines)))
-    titles = compact_titles(compact_lines)
+    titles = compact_titles(compact_lines, title_type, lo, hi)
     with_titles = relate.attach_title_or_blank(pairs, titles, "inner" if require_title else "left")
     return with_titles.join(directors, "title_id").select(
         "title_id", "title", "directors", "actor_id", "genre", "year"

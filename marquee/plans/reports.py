@@ -16,6 +16,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.operators import clean
 from marquee.operators import self_directed as sd
 from marquee.operators.report import format_report_lines
 from marquee.plans import relations
@@ -30,11 +31,6 @@ def self_directed_movies_lines(titles: DataFrame, credits: DataFrame, crew: Data
     return format_report_lines(sd.self_directed_movies(titles, credits, crew), "A")
 
 
-def self_directed_last_credit_lines(titles: DataFrame, credits: DataFrame, crew: DataFrame) -> DataFrame:
-    """Layout-A lines under the one-credit rule."""
-    return format_report_lines(sd.self_directed_last_credit(titles, credits, crew), "A")
-
-
 def run_report(
     spark: SparkSession,
     job: str,
@@ -43,19 +39,24 @@ def run_report(
     crew_path: str,
     output_path: str,
     resume: bool = False,
+    title_type: str = clean.DEFAULT_TITLE_TYPE,
+    lo: int = clean.DEFAULT_FIRST_YEAR,
+    hi: int = clean.DEFAULT_LAST_YEAR,
 ) -> str:
     """Run one report job over line tables at the given paths; returns the output folder.
 
     ``job`` is ``self_directed_movies``, ``self_directed_last_credit`` or
     ``actor_director_credits`` (whose titles path is the compact title feed).
+    Titles count if they have ``title_type`` and start in a year from ``lo`` to ``hi``.
     """
     titles, credits, crew = (read_lines(spark, p) for p in (titles_path, credits_path, crew_path))
     if job == "self_directed_movies":
-        lines = self_directed_movies_lines(titles, credits, crew)
+        lines = format_report_lines(sd.self_directed_movies(titles, credits, crew, title_type, lo, hi), "A")
     elif job == "self_directed_last_credit":
-        lines = self_directed_last_credit_lines(titles, credits, crew)
+        lines = format_report_lines(sd.self_directed_last_credit(titles, credits, crew, title_type, lo, hi), "A")
     elif job == "actor_director_credits":
-        lines = format_report_lines(relations.actor_director_credits_from(titles, credits, crew), "B")
+        pairs = relations.actor_director_credits_from(titles, credits, crew, title_type=title_type, lo=lo, hi=hi)
+        lines = format_report_lines(pairs, "B")
     else:
         raise ValueError(f"unknown report job {job!r}")
     return write_report(lines, output_path, resume=resume)
@@ -133,11 +134,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("crew")
     parser.add_argument("output")
     parser.add_argument("--resume", action="store_true", help="accept leftovers of a stopped run")
+    parser.add_argument("--type", default=clean.DEFAULT_TITLE_TYPE, help="title type, matched exactly")
+    parser.add_argument("--from-year", type=int, default=clean.DEFAULT_FIRST_YEAR)
+    parser.add_argument("--to-year", type=int, default=clean.DEFAULT_LAST_YEAR)
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(args.master, app_name=f"marquee-{args.job}")
     try:
-        run_report(spark, args.job, args.titles, args.credits, args.crew, args.output, resume=args.resume)
+        paths = (args.titles, args.credits, args.crew, args.output)
+        run_report(spark, args.job, *paths, args.resume, args.type, args.from_year, args.to_year)
     finally:
         spark.stop()
     return 0

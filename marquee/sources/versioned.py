@@ -4,7 +4,9 @@ A table at ``path`` holds version folders ``path/v00000001``, ``v00000002``, ...
 Each version is first written to a hidden staging folder inside ``path`` and
 then renamed to its version name in one filesystem rename, so a reader, who
 takes the highest version, sees the old table or the new one and never a
-partial write.  Writing a version number that already exists is refused,
+partial write.  Where a rename is a copy, a stopped publish can leave part of a
+folder; a version counts only with the success marker, and publishing it again
+moves the rest aside.  Writing a version number that already exists is refused,
 which lets a caller apply numbered batches at most once.  Old versions are
 kept; removing them is left to a retention job.
 """
@@ -16,7 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.sources.sink import _hadoop_path
+from marquee.sources.sink import _hadoop_path, is_complete
 
 _VERSION = re.compile(r"^v(\d{8})$")
 
@@ -32,7 +34,7 @@ def list_versions(spark: SparkSession, path: str) -> list[int]:
     found = []
     for status in fs.listStatus(p):
         m = _VERSION.match(status.getPath().getName())
-        if m and status.isDirectory():
+        if m and status.isDirectory() and is_complete(spark, status.getPath().toString()):
             found.append(int(m.group(1)))
     return sorted(found)
 
@@ -69,7 +71,10 @@ def publish(df: DataFrame, path: str, version: int | None = None) -> int:
     Path = jvm.org.apache.hadoop.fs.Path
     target = Path(version_path(path, version))
     if fs.exists(target):
-        raise VersionExistsError(f"version {version} of {path} exists")
+        if is_complete(spark, target.toString()):
+            raise VersionExistsError(f"version {version} of {path} exists")
+        if not fs.rename(target, Path(p, f".incomplete-{uuid.uuid4().hex}")):
+            raise OSError(f"could not move aside the incomplete version {version} of {path}")
     fs.mkdirs(p)
     staging = Path(p, f".staging-{uuid.uuid4().hex}")
     df.write.mode("errorifexists").parquet(staging.toString())

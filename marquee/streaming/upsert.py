@@ -113,8 +113,7 @@ def merge_feed_batch(
         .distinct()
     )
     # A title with a huge cast holds many stored credit keys; spread them.
-    n_credits = credits.count()
-    heavy = skew.heavy_keys(credits.select("title_id"), n_credits) if n_credits >= skew.MIN_ROWS_TO_SPREAD else None
+    heavy = skew.heavy_keys(credits.select("title_id"), credits.count())
     recomputed = match_acting_directors(
         titles.join(touched, "title_id", "left_semi"),
         skew.salted_join(credits, touched, ["title_id"], "left_semi", heavy, "actor_id"),

@@ -78,3 +78,11 @@ def test_sample_size_and_repeatability(spark, small):
     again = stats.sample_lines(lines.repartition(5), 0.01, 7).collect()
     assert sorted(again) == sorted(rows)
     assert sorted(plans.sampled_credit_lines(spark, small, seed=8).collect()) != sorted(rows)
+
+
+def test_empty_actor_ids_count_as_one_actor(spark):
+    from marquee.operators.stats import approx_distinct_actors_by_decade
+
+    movies = spark.createDataFrame([("t", 1935)], "title_id string, start_year int")
+    credits = spark.createDataFrame([("t", ""), ("t", "a"), ("t", "")], "title_id string, actor_id string")
+    assert [r["n_actors_est"] for r in approx_distinct_actors_by_decade(movies, credits).collect()] == [2.0]

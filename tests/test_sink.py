@@ -73,3 +73,17 @@ def test_versions_replace_atomically(spark):
     with pytest.raises(VersionExistsError):
         publish(spark.createDataFrame([(9,)], "a int"), table, 2)
     assert sorted(r[0] for r in read_current(spark, table).collect()) == [2, 3]
+
+
+def test_a_version_without_its_marker_is_not_read(spark, tmp_path):
+    import os
+
+    from marquee.sources import versioned
+
+    path = str(tmp_path / "table")
+    versioned.publish(spark.range(3), path)
+    os.makedirs(f"{path}/v00000002")  # as a publish that stopped halfway leaves it
+    assert versioned.current_version(spark, path) == 1
+    assert versioned.read_current(spark, path).count() == 3
+    assert versioned.publish(spark.range(5), path) == 2
+    assert versioned.read_current(spark, path).count() == 5
