@@ -46,6 +46,19 @@ def self_directed_titles(titles_lines: DataFrame, credit_lines: DataFrame, crew_
     return match_acting_directors(titles, clean_credits(credit_lines), clean_crew(crew_lines), heavy)
 
 
+def answer_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows of two versions of the main answer that only one has, by title, actor and name.
+
+    ``change`` is ``added`` or ``removed``.  Each version has one row per key, so a key seen once is
+    in one of them only; both are grouped in a single shuffle.
+    """
+    keys = ["title_id", "actor_id", "actor_name"]
+    both = new.withColumn("change", F.lit("added")).unionByName(old.withColumn("change", F.lit("removed")))
+    others = [c for c in both.columns if c not in keys]
+    once = both.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *(F.first(c).alias(c) for c in others)).where("_n = 1")
+    return once.select("change", *new.columns)
+
+
 def last_credit_per_title(credits: DataFrame) -> DataFrame:
     """Per title id, its last credit: largest ``actor_id``, then largest ``line_pos``."""
     last = F.max_by(F.struct("actor_id", "actor_name"), F.struct("actor_id", "line_pos"))

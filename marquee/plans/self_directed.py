@@ -15,6 +15,13 @@ def self_directed_movies(spark: SparkSession, folder: str) -> DataFrame:
     return ops.self_directed_movies(f.titles, f.credits, f.crew)
 
 
+def self_directed_movies_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed in the main answer since the earlier snapshot of the feeds."""
+    f = Feeds(spark, folder)
+    earlier = (f.lines(f"{t}_prior") for t in ("title_basics", "title_actors", "title_crew"))
+    return ops.answer_changes(ops.self_directed_movies(*earlier), self_directed_movies(spark, folder))
+
+
 def self_directed_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Every title, of any type and year, with a director who acts in it."""
     f = Feeds(spark, folder)
