@@ -12,9 +12,13 @@ gets more.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 SHINGLE_WORDS = 5
+# Bytes of text hashed at a time.
+CHUNK_BYTES = 1_000_000
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
@@ -27,6 +31,14 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def chunks(texts: list[bytes]) -> Iterator[tuple[int, int]]:
+    """Ranges of ``texts`` that hold about :data:`CHUNK_BYTES` each."""
+    if texts:
+        sizes = np.cumsum([len(t) for t in texts]) // CHUNK_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
+        yield from zip(cuts, cuts[1:])
+
+
 class WordHasher:
     """64-bit hashes of blank-separated words, taken from running sums over the bytes."""
 

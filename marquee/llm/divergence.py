@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.dart_minhash import WordHasher, chunks, mixed
 from marquee.llm.storage import stored
 
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
@@ -71,18 +72,22 @@ def js_distance(counts: np.ndarray, reference: np.ndarray) -> float:
     return max(0.0, (kl(p) + kl(q)) / 2) ** 0.5
 
 
-def repeated_words(words: list[bytes], numbers: dict[bytes, int]) -> int:
-    """Words lying in a three-word window that occurs twice or more."""
-    if len(words) < 4:
-        return 0
-    at = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-    pairs = np.unique(at[:-1] * len(numbers) + at[1:], return_inverse=True)[1]
-    _, window, seen = np.unique(pairs[:-1] * len(numbers) + at[2:], return_inverse=True, return_counts=True)
-    again = seen[window] > 1
+def repeated_words(words: np.ndarray, text: np.ndarray, n_texts: int) -> np.ndarray:
+    """Per text, its words lying in a three-word window that occurs twice or more in it.
+
+    ``words`` are 64-bit hashes and ``text`` the number of each word's text, ascending.
+    """
     covered = np.zeros(len(words), bool)
+    at = np.flatnonzero(text[2:] == text[:-2])
+    windows = mixed(text[at].astype(np.uint64) + np.uint64(1))
+    for k in range(3):
+        windows = mixed(windows * np.uint64(31) + words[at + k])
+    order = np.argsort(windows)
+    alike = windows[order[1:]] == windows[order[:-1]]
+    again = at[order[np.append(alike, False) | np.append(False, alike)[: len(order)]]] if len(at) else at
     for k in range(3):
-        covered[k : len(words) - 2 + k] |= again
-    return int(covered.sum())
+        covered[again + k] = True
+    return np.bincount(text[covered], minlength=n_texts)
 
 
 def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, dict[str, int]]]:
@@ -150,16 +155,26 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(language_references(docs))
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, references = _class_table(), {}
+        table, hasher, references = _class_table(), WordHasher(), {}
         for lang, (chars, words) in shared.value.items():
             common = [w for w in words if w]
-            counts = [words[w] for w in common]
-            references[lang] = chars, common, np.array([*counts, words.get(b"", 0) - sum(counts)], float)
+            counts = np.array([words[w] for w in common], float)
+            hashes = hasher.words([b" ".join(common)])[0]
+            order = np.argsort(hashes)
+            rest = words.get(b"", 0) - counts.sum()
+            references[lang] = chars, hashes[order], np.append(counts[order], rest)
         for batch in batches:
-            rows = [
-                (doc_id, *_judged(text or "", references.get(lang) or references.get(""), table))
-                for doc_id, lang, text in zip(*(c.to_pylist() for c in batch.columns))
-            ]
+            ids, langs, texts = (c.to_pylist() for c in batch.columns)
+            texts = [t or "" for t in texts]
+            raw, rows = [t.encode("utf-8", "replace") for t in texts], []
+            for a, z in chunks(raw):
+                words, text = hasher.words(raw[a:z])
+                repeats = repeated_words(words, text, z - a).tolist()
+                ends = np.searchsorted(text, np.arange(z - a + 1)).tolist()
+                for i in range(z - a):
+                    reference = references.get(langs[a + i]) or references.get("")
+                    judged = _judged(texts[a + i], words[ends[i] : ends[i + 1]], repeats[i], reference, table)
+                    rows.append((ids[a + i], *judged))
             if rows:
                 kinds = [pa.int64()] * 6 + [pa.bool_(), pa.float64(), pa.float64(), pa.bool_()]
                 names = [c.split()[0] for c in VERDICT.split(", ")]
@@ -169,27 +184,29 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(judge, VERDICT)
 
 
-def _judged(text: str, reference: tuple | None, table: np.ndarray) -> tuple:
-    """Counts, distances and verdict of one text."""
-    words = text.encode("utf-8", "replace").split()  # at blanks and the control characters from TAB to CR
-    seen = Counter(words)
+def _judged(text: str, words: np.ndarray, repeats: int, reference: tuple | None, table: np.ndarray) -> tuple:
+    """Counts, distances and verdict of one text, given the hashes of its words."""
     n, word_chars = len(words), len(text) - sum(map(text.count, " \t\n\v\f\r"))
     symbols = sum(map(text.count, SYMBOLS))
     lines = Counter(text.split("\n")).items()
     dup_lines = sum(k - 1 for line, k in lines if k > 1 and line.strip(" \t\n\v\f\r"))
-    repeats = repeated_words(words, {w: i for i, w in enumerate(seen)})
     failed = n < MIN_WORDS or 100 * repeats > MAX_REPEAT_PERCENT * n
     char_distance = word_distance = None
     if reference and len(text) >= MIN_CHARS:
         char_distance = js_distance(char_histogram(text, table), reference[0])
     if reference and n >= MIN_HISTOGRAM_WORDS:
-        common = [seen[w] for w in reference[1]]
-        word_distance = js_distance(np.array([*common, n - sum(common)], float), reference[2])
+        word_distance = js_distance(common_counts(words, reference[1]), reference[2])
     char_limit, word_limit = allowed_distances(n)
     kept = not failed and (char_distance or 0) <= char_limit and (word_distance or 0) <= word_limit
     return n, word_chars, symbols, dup_lines, repeats, failed, char_distance, word_distance, kept
 
 
+def common_counts(words: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """How often each of the ``common`` hashes (ascending) occurs in ``words``, and last how many others do."""
+    at = np.minimum(np.searchsorted(common, words), len(common) - 1)
+    return np.bincount(np.where(common[at] == words, at, len(common)), minlength=len(common) + 1).astype(float)
+
+
 def allowed_distances(n_words: int) -> tuple[float, float]:
     """Character and word limits: those of long texts, widened by the noise of few words."""
     root = max(n_words, 1) ** 0.5

@@ -26,15 +26,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_groups
-from marquee.llm.dart_minhash import SHINGLE_WORDS, WordHasher, mixed, shingle_regions, signatures, weighted_jaccard
+from marquee.llm.dart_minhash import WordHasher, chunks, mixed, shingle_regions, signatures, weighted_jaccard
 from marquee.llm.storage import stored
 
 BANDS, BAND_DARTS, SIMILARITY = 20, 4, 0.8
 SMALL, SHARE = 8, 500
 # Bucket numbers sent to every executor at most (8 bytes each).
 BROADCAST_BUCKETS = 500_000
-# Bytes of text hashed at a time.
-CHUNK_BYTES = 1_000_000
 
 
 def signed_documents(docs: DataFrame) -> DataFrame:
@@ -44,9 +42,7 @@ def signed_documents(docs: DataFrame) -> DataFrame:
         hasher = WordHasher()
         for batch in batches:
             texts = [(t or "").encode("utf-8", "replace") for t in batch.column("text").to_pylist()]
-            sizes = np.cumsum([len(t) for t in texts]) // CHUNK_BYTES
-            cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
-            for a, z in zip(cuts, cuts[1:]):
+            for a, z in chunks(texts):
                 regions, text = shingle_regions(*hasher.words(texts[a:z]))
                 darts = signatures(regions, text, z - a, BANDS * BAND_DARTS).reshape(z - a, BANDS, BAND_DARTS)
                 keys = np.arange(BANDS, dtype=np.uint64)[None, :]
