@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,14 +49,17 @@ def version_path(path: str, version: int) -> str:
     return f"{path.rstrip('/')}/v{version:08d}"
 
 
-def read_current(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """The table's newest version; an empty table of ``schema`` if none exists yet."""
+def read_current(spark: SparkSession, path: str, schema: str | None = None, part: str | None = None) -> DataFrame:
+    """The table's newest version; an empty table of ``schema`` if none exists yet.
+
+    ``part`` names one of several tables published together.
+    """
     version = current_version(spark, path)
     if version is None:
         if schema is None:
             raise FileNotFoundError(f"no version of table {path}")
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(version_path(path, version))
+    return spark.read.parquet(version_path(path, version) + (f"/{part}" if part else ""))
 
 
 def publish(df: DataFrame, path: str, version: int | None = None) -> int:
@@ -63,7 +67,27 @@ def publish(df: DataFrame, path: str, version: int | None = None) -> int:
 
     Without ``version`` the next number after the newest is used.
     """
-    spark = df.sparkSession
+    return _publish(df.sparkSession, path, version, lambda staging: df.write.mode("errorifexists").parquet(staging))
+
+
+def publish_together(tables: dict[str, DataFrame], path: str, version: int | None = None) -> int:
+    """Publish several tables as one version, so that readers see all of it or none.
+
+    Each is a folder of the version, read with ``part``.  The version's success marker is
+    written after all of them.
+    """
+    spark = next(iter(tables.values())).sparkSession
+
+    def write(staging: str) -> None:
+        for name, table in tables.items():
+            table.write.mode("errorifexists").parquet(f"{staging}/{name}")
+        fs, marker = _hadoop_path(spark, f"{staging}/_SUCCESS")
+        fs.create(marker).close()
+
+    return _publish(spark, path, version, write)
+
+
+def _publish(spark: SparkSession, path: str, version: int | None, write: Callable[[str], None]) -> int:
     fs, p = _hadoop_path(spark, path)
     if version is None:
         version = (current_version(spark, path) or 0) + 1
@@ -77,7 +101,7 @@ def publish(df: DataFrame, path: str, version: int | None = None) -> int:
             raise OSError(f"could not move aside the incomplete version {version} of {path}")
     fs.mkdirs(p)
     staging = Path(p, f".staging-{uuid.uuid4().hex}")
-    df.write.mode("errorifexists").parquet(staging.toString())
+    write(staging.toString())
     if fs.exists(target) or not fs.rename(staging, target):
         raise VersionExistsError(f"could not publish version {version} of {path}")
     return version

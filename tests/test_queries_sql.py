@@ -38,6 +38,7 @@ JOBS = {
         "self_directed_movies_report", "self_directed_last_credit_report", "actor_director_credits_report",
         "write_report_roundtrip", "format_report_lines_both",
     ],
+    "catalog": ["title_catalog", "director_actor_collaborations"],
     "ingest": ["ingest_titles_table", "ingest_credits_table", "ingest_crew_table"],
 }
 CASES = [(m, j) for m, jobs in JOBS.items() for j in jobs]
