@@ -1,10 +1,10 @@
 """Ingest jobs: load a feed into a typed table and a quarantine table.
 
-Both tables are published as new versions (see
-:mod:`marquee.sources.versioned`), so a rerun replaces them atomically.
+Both tables are published as one new version (see
+:mod:`marquee.sources.versioned`), so a rerun replaces them together.
 From the command line::
 
-    python -m marquee.plans.ingest title_basics LINES TABLE QUARANTINE
+    python -m marquee.plans.ingest title_basics LINES TARGET
 
 The feed is ``title_basics``, ``title_actors`` or ``title_crew``; the job
 exits with a failing status on any error.
@@ -20,26 +20,24 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.operators import ingest
 from marquee.session import build_session, scratch_path
 from marquee.sources.feeds import Feeds, read_lines
-from marquee.sources.versioned import publish, read_current
+from marquee.sources.versioned import publish_together, read_current
 
 
-def ingest_feed(spark: SparkSession, feed: str, lines: DataFrame, table_path: str, quarantine_path: str) -> int:
-    """Load one feed's lines into typed and quarantine tables; returns the table's new version."""
+def ingest_feed(spark: SparkSession, feed: str, lines: DataFrame, path: str) -> int:
+    """Load one feed's lines into a new version at ``path``, parts ``table`` and ``quarantine``; returns its number."""
     builders = {
         "title_basics": (ingest.titles_table, ingest.titles_quarantine),
         "title_actors": (ingest.credits_table, ingest.credits_quarantine),
         "title_crew": (ingest.crew_table, ingest.crew_quarantine),
     }
     table, rejected = builders[feed]
-    version = publish(table(lines), table_path)
-    publish(rejected(lines), quarantine_path)
-    return version
+    return publish_together({"table": table(lines), "quarantine": rejected(lines)}, path)
 
 
 def _ingest_on_folder(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    base = scratch_path(spark, f"{feed}_tables")
-    ingest_feed(spark, feed, Feeds(spark, folder).lines(feed), f"{base}/table", f"{base}/quarantine")
-    return read_current(spark, f"{base}/table")
+    path = scratch_path(spark, f"{feed}_tables")
+    ingest_feed(spark, feed, Feeds(spark, folder).lines(feed), path)
+    return read_current(spark, path, part="table")
 
 
 def ingest_titles_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,14 +59,13 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m marquee.plans.ingest", description=__doc__.split("\n")[0])
     parser.add_argument("feed", choices=["title_basics", "title_actors", "title_crew"])
     parser.add_argument("lines", help="the feed's line table")
-    parser.add_argument("table", help="folder of the typed table's versions")
-    parser.add_argument("quarantine", help="folder of the quarantine table's versions")
+    parser.add_argument("target", help="folder of the versions, each with a typed table and its quarantine")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(args.master, app_name=f"marquee-ingest-{args.feed}")
     try:
-        version = ingest_feed(spark, args.feed, read_lines(spark, args.lines), args.table, args.quarantine)
-        print(f"published version {version} of {args.table}")
+        version = ingest_feed(spark, args.feed, read_lines(spark, args.lines), args.target)
+        print(f"published version {version} of {args.target}")
     finally:
         spark.stop()
     return 0

@@ -46,12 +46,12 @@ def test_report_command_fails_on_a_missing_input(tiny):
 def test_ingest_rerun_publishes_a_new_version(spark, tiny):
     base = tempfile.mkdtemp(prefix="marquee-ingest-")
     lines = Feeds(spark, tiny).lines("title_crew")
-    assert ingest_feed(spark, "title_crew", lines, f"{base}/table", f"{base}/quarantine") == 1
-    first = sorted(map(tuple, read_current(spark, f"{base}/table").collect()))
-    assert ingest_feed(spark, "title_crew", lines, f"{base}/table", f"{base}/quarantine") == 2
-    assert current_version(spark, f"{base}/quarantine") == 2
-    assert sorted(map(tuple, read_current(spark, f"{base}/table").collect())) == first
-    reasons = {r["reason"] for r in read_current(spark, f"{base}/quarantine").collect()}
+    assert ingest_feed(spark, "title_crew", lines, base) == 1
+    first = sorted(map(tuple, read_current(spark, base, part="table").collect()))
+    assert ingest_feed(spark, "title_crew", lines, base) == 2
+    assert current_version(spark, base) == 2
+    assert sorted(map(tuple, read_current(spark, base, part="table").collect())) == first
+    reasons = {r["reason"] for r in read_current(spark, base, part="quarantine").collect()}
     assert "header" in reasons
 
 
@@ -59,12 +59,12 @@ def test_ingest_command_publishes_versions(tiny):
     base = tempfile.mkdtemp(prefix="marquee-ingest-cli-")
     env = dict(os.environ, PYTHONPATH=ROOT)
     lines = os.path.join(tiny, "title_actors.parquet")
-    cmd = [sys.executable, "-m", "marquee.plans.ingest", "title_actors", lines, f"{base}/t", f"{base}/q", "--master", "local[2]"]
+    cmd = [sys.executable, "-m", "marquee.plans.ingest", "title_actors", lines, f"{base}/t", "--master", "local[2]"]
     first = subprocess.run(cmd, env=env, capture_output=True, text=True, timeout=600)
     assert first.returncode == 0, first.stderr[-2000:]
     assert "published version 1" in first.stdout
     second = subprocess.run(cmd, env=env, capture_output=True, text=True, timeout=600)
     assert "published version 2" in second.stdout
-    bad = subprocess.run([*cmd[:3], "title_actors", os.path.join(tiny, "missing.parquet"), f"{base}/t2", f"{base}/q2"],
+    bad = subprocess.run([*cmd[:3], "title_actors", os.path.join(tiny, "missing.parquet"), f"{base}/t2"],
                          env=env, capture_output=True, text=True, timeout=600)
     assert bad.returncode != 0
