@@ -8,9 +8,9 @@ pair at exactly 0.8 shares a band in all but 3 of 100,000 cases.  Linked texts f
 Not every pair inside a large bucket is compared.  Up to :data:`SMALL` texts all pairs are; in a
 larger bucket each text meets the first of its share of the bucket, and these meet the first of all,
 so the number of pairs stays in proportion to the texts.  Where that leaves a bucket in more
-than one group, its texts are dealt again by bucket and each of the other bands, and compared
-across groups there.  Each time more texts count as few, so this ends with all pairs compared that
-could still join two groups.
+than one group, the texts outside its largest group are compared with all of the bucket: in blocks of bounded
+size, by counting shared shingles, with one link kept per text and group.  Texts with too many
+shingles that no other undecided text has are left out first, as they cannot be similar to any.
 
 Defined results: a text without words, or null, is alone in its group; under five words the whole text
 is one shingle; document ids must be unique; an empty table gives an empty result; other columns are ignored.
@@ -31,8 +31,8 @@ from marquee.llm.storage import stored
 
 BANDS, BAND_DARTS, SIMILARITY = 20, 4, 0.8
 SMALL, SHARE = 8, 500
-# Bucket numbers sent to every executor at most (8 bytes each).
-BROADCAST_BUCKETS = 500_000
+# Shingles on either side of a block of texts compared at once.
+BLOCK_SHINGLES = 500_000
 
 
 def signed_documents(docs: DataFrame) -> DataFrame:
@@ -60,15 +60,17 @@ def signed_documents(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(sign, "doc_id bigint, text_key binary, bands array<bigint>")
 
 
-def candidate_pairs(rows: DataFrame, small: int = SMALL) -> DataFrame:
+def candidate_pairs(rows: DataFrame) -> DataFrame:
     """Distinct pairs ``a < b`` to compare among ``rows`` (``bucket, id, group``), none within one group."""
     member = F.struct("id", "group")
     sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min(member).alias("top")).where("n > 1")
     filled = stored(rows.join(sizes, "bucket"), "filled-buckets")
-    few = filled.where(F.col("n") <= small).select("bucket", member.alias("x"))
+    few = filled.where(F.col("n") <= SMALL).select("bucket", member.alias("x"))
     every = few.join(few.select("bucket", F.col("x").alias("y")), "bucket").where("x.id < y.id")
-    many = filled.where(F.col("n") > small)
-    share = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / SHARE))
+    many = filled.where(F.col("n") > SMALL)
+    # Shares are halved, never dealt anew, so a text has the same first in most of its buckets.
+    shares = F.pow(F.lit(2), F.ceil(F.log2(F.greatest(F.col("n") / SHARE, F.lit(1.0))))).cast("bigint")
+    share = F.pmod(F.xxhash64("id"), shares)
     first = F.min(member).over(Window.partitionBy("bucket", "share"))
     led = many.withColumn("share", share).withColumn("x", first).withColumn("y", member)
     stars = led.select("x", "y").union(led.where("x = y").select("top", "y"))
@@ -76,8 +78,8 @@ def candidate_pairs(rows: DataFrame, small: int = SMALL) -> DataFrame:
     return pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
 
 
-def undecided_buckets(rows: DataFrame, small: int) -> DataFrame:
-    """``rows`` of the buckets of over ``small`` texts that are in more than one group.
+def undecided_buckets(rows: DataFrame) -> DataFrame:
+    """``rows`` of the buckets of over :data:`SMALL` texts that are in more than one group.
 
     Of several buckets with the same texts one stays.
     """
@@ -88,23 +90,69 @@ def undecided_buckets(rows: DataFrame, small: int) -> DataFrame:
         F.max("group").alias("high"),
         F.mode("group").alias("main"),
     )
-    apart = told.where((F.col("n") > small) & (F.col("low") != F.col("high")))
+    apart = told.where((F.col("n") > SMALL) & (F.col("low") != F.col("high")))
     kept = apart.groupBy("n", "texts").agg(F.min("bucket").alias("bucket"), F.first("main").alias("main"))
     outside = (F.col("group") != F.col("main")).alias("outside")
     return rows.join(kept, "bucket").select("bucket", "id", "group", outside)
 
 
-def refined_buckets(rows: DataFrame, texts: DataFrame) -> DataFrame:
-    """``rows`` of undecided buckets dealt again by bucket and each other band of the text.
+def linkable_texts(texts: DataFrame) -> DataFrame:
+    """``id, shingles`` of the ``texts`` that share enough shingles with the others to be similar to one."""
 
-    Only where a text outside the bucket's main group turns up can two groups still meet, so the
-    main group's texts go along only to those.
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            for one, text in zip(batch.column("id"), batch.column("text")):
+                regions = shingle_regions(*hasher.words([text.as_py().encode("utf-8", "replace")]))[0]
+                lists = pa.ListArray.from_arrays(pa.array([0, len(regions)], pa.int32()), pa.array(regions.astype(np.int64)))
+                yield pa.record_batch([pa.array([one.as_py()], pa.int64()), lists], names=["id", "shingles"])
+
+    found = stored(texts.mapInArrow(split, "id bigint, shingles array<bigint>"), "undecided-texts")
+    owners = found.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    single = owners.agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id")).where("n = 1")
+    told = found.join(single.groupBy("id").agg(F.count(F.lit(1)).alias("lone")), "id", "left")
+    shared = F.size("shingles") - F.coalesce("lone", F.lit(0))
+    return told.where(shared >= F.size("shingles") * SIMILARITY - 0.001).select("id", "shingles")
+
+
+def block_links(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``a, b`` between the groups of each bucket in ``rows`` (``bucket, id, group, outside``).
+
+    A bucket's texts are dealt to blocks, and every block's outside texts meet every block.
     """
-    dealt = rows.join(texts.select("id", "bands"), "id").select(F.explode("bands").alias("band"), "bucket", "id", "group", "outside")
-    dealt = dealt.where("band != bucket").select(F.xxhash64("bucket", "band").alias("bucket"), "id", "group", "outside")
-    met = stored(dealt.where("outside").select("bucket").distinct(), "met-buckets")
-    few = met.count() <= BROADCAST_BUCKETS
-    return dealt.drop("outside").join(F.broadcast(met) if few else met, "bucket", "left_semi")
+    full = rows.join(texts, "id")
+    sizes = full.groupBy("bucket").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).alias("blocks"), F.max("outside").alias("open"))
+    dealt = full.join(sizes.where("open"), "bucket").withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
+    columns = ["bucket", "i", "j", "asks", "id", "group", "shingles"]
+    asking = dealt.where("outside").withColumn("asks", F.lit(True)).withColumn("i", F.col("own")).withColumn("j", every)
+    asked = dealt.withColumn("asks", F.lit(False)).withColumn("j", F.col("own")).withColumn("i", every)
+    blocks = asking.select(columns).union(asked.select(columns)).groupBy("bucket", "i", "j")
+    return blocks.applyInArrow(_linked_in_block, "a bigint, b bigint").distinct()
+
+
+def _linked_in_block(block: pa.Table) -> pa.Table:
+    """One link from each asking text to every other group that has a text similar to it."""
+    asks = block.column("asks").to_numpy()
+    asking, asked = block.filter(pa.array(asks)), block.filter(pa.array(~asks))
+    links: list[tuple[int, int]] = []
+    if asking.num_rows and asked.num_rows:
+        lists = asked.column("shingles").combine_chunks()
+        sizes = pa.compute.list_value_length(lists).to_numpy()
+        shingles = lists.flatten().to_numpy()
+        order = np.argsort(shingles, kind="stable")
+        ordered, owner = shingles[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+        ids, groups = asked.column("id").to_numpy(), asked.column("group").to_numpy()
+        for one, group, mine in zip(asking.column("id").to_pylist(), asking.column("group").to_pylist(), asking.column("shingles")):
+            mine = np.sort(mine.values.to_numpy())
+            first, last = np.searchsorted(ordered, mine, "left"), np.searchsorted(ordered, mine, "right")
+            count = last - first
+            at = np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
+            shared = np.bincount(owner[at], minlength=len(sizes))
+            alike = np.flatnonzero((shared / (sizes + len(mine) - shared) >= SIMILARITY) & (groups != group))
+            links += [(one, b) for b in ids[alike[np.unique(groups[alike], return_index=True)[1]]].tolist()]
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
 def confirmed_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -127,6 +175,11 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(other, "b").join(one, "a").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
 
 
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id, text`` of the documents whose ``id`` is listed in ``ids``."""
+    return docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(ids.select("id").distinct(), "id", "left_semi")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id, text_id, group_id`` for every document.
 
@@ -137,20 +190,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     worded = signed.where("bands is not null")
     distinct = stored(worded.groupBy("text_key").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "texts")
     rows = distinct.select(F.explode("bands").alias("bucket"), "id", F.col("id").alias("group"))
-    links, small = None, SMALL
-    while True:
-        pairs = stored(candidate_pairs(rows, small), "candidate-pairs")
-        used = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-        texts = docs.select("doc_id", "text").join(used, "doc_id", "left_semi").withColumnRenamed("doc_id", "id")
-        found = stored(confirmed_links(pairs, stored(texts, "compared-texts")), "links")
-        links = found if links is None else links.union(found)
-        groups = connected_groups(links)
-        grouped = rows.drop("group").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-        left = stored(undecided_buckets(grouped, small), "undecided-buckets")
-        if left.isEmpty():
-            break
-        again = stored(refined_buckets(left, distinct), "refined-buckets")
-        rows, small = again.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").join(again, "bucket").drop("n"), small * SMALL
+    pairs = stored(candidate_pairs(rows), "candidate-pairs")
+    compared = texts_of(docs, pairs.select(F.col("a").alias("id")).union(pairs.select("b")))
+    links = stored(confirmed_links(pairs, stored(compared, "compared-texts")), "links")
+    groups = connected_groups(links)
+    grouped = rows.drop("group").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    left = stored(undecided_buckets(grouped), "undecided-buckets")
+    if not left.isEmpty():
+        more = stored(block_links(left, stored(linkable_texts(texts_of(docs, left)), "linkable-texts")), "links")
+        groups = connected_groups(links.union(more))
     same = signed.join(distinct.select("text_key", F.col("id").alias("text_id")), "text_key", "left")
     grouped = same.join(groups.select(F.col("id").alias("text_id"), "group"), "text_id", "left")
     text_id = F.when(F.col("bands").isNull(), F.col("doc_id")).otherwise(F.col("text_id"))

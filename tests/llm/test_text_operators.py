@@ -142,6 +142,26 @@ def test_near_duplicates_are_grouped(documents):
     assert near_duplicates.near_duplicate_groups(documents([])).count() == 0
 
 
+def test_no_link_is_lost_among_many_texts_of_borderline_similarity(documents, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 3_000)  # several blocks
+    draw, base = random.Random(5), prose(1, 150, 100_000).split()
+    texts = []
+    for i in range(60):
+        words = list(base)
+        for k in draw.sample(range(150), draw.choice([1, 2, 3, 4, 5])):
+            words[k] = f"v{i}x{k}"
+        texts.append(" ".join(words))
+    shingles = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    want = list(range(60))
+    for i in range(60):
+        for j in range(i):
+            if len(shingles[i] & shingles[j]) >= 0.8 * len(shingles[i] | shingles[j]):
+                old, new = max(want[i], want[j]), min(want[i], want[j])
+                want = [new if g == old else g for g in want]
+    got = {r["doc_id"]: r["group_id"] for r in near_duplicates.near_duplicate_groups(documents(texts)).collect()}
+    assert 1 < len(set(want)) < 60 and got == dict(enumerate(want))
+
+
 def test_secret_network_learns_and_patterns_stay(documents):
     draw = random.Random(4)
     key = lambda n: "".join(draw.choice("0123456789abcdef") for _ in range(n))
