@@ -9,9 +9,9 @@ noisy histograms, so each comparison has a minimum length and the allowed
 distance is wider the fewer words there are.
 
 References come from the documents themselves, over all of them: each
-language's reference is the pooled counts of its rows.  Languages with under
-:data:`MIN_LANGUAGE_SHARE` of all words, and null, share one pooled reference, which
-bounds the number of references whatever the ``lang`` column holds.
+language's reference is the pooled counts of its rows, however few they are.  A text
+without a language (null or empty) is compared with the reference nearest to it by words;
+if no row has a language, all rows are taken as one.
 
 Besides the comparison, plain counts reject documents of under 50 words and
 those where over half the words lie in repeated three-word windows.
@@ -35,7 +35,10 @@ from marquee.llm.dart_minhash import WordHasher, chunks, mixed
 from marquee.llm.storage import stored
 
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
-MIN_LANGUAGE_SHARE = 0.001
+# Languages with this share of all words are joined by broadcast, since their rows would fill single tasks.
+LARGE_LANGUAGE_SHARE = 0.001
+# References that texts without a language are compared with at a time.
+BLOCK_LANGUAGES = 5_000
 COMMON_WORDS = 100
 # Characters and words a document needs before its histogram is compared.
 MIN_CHARS, MIN_HISTOGRAM_WORDS = 200, 50
@@ -90,12 +93,17 @@ def repeated_words(words: np.ndarray, text: np.ndarray, n_texts: int) -> np.ndar
     return np.bincount(text[covered], minlength=n_texts)
 
 
-def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, dict[str, int]]]:
-    """Per language key its character histogram and common words with their counts.
+def labelled_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id, lang, text``, with an empty ``lang`` for null."""
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit(""))
+    return docs.select(F.col("doc_id").cast("bigint"), lang.alias("lang"), F.col("text").cast("string"))
 
-    The key ``""`` holds the pooled reference.  Counting runs over all rows and
-    all words; what returns is at most ``1 / MIN_LANGUAGE_SHARE`` languages of
-    :data:`COMMON_WORDS` words.
+
+def language_references(texts: DataFrame) -> DataFrame:
+    """Per language with any words ``lang, size, chars, common, counts``.
+
+    ``size`` is its number of words, ``chars`` its character histogram, ``common`` the hashes of its
+    common words (ascending) and ``counts`` how often each occurs, and last how many others do.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,26 +118,115 @@ def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, dict[str
                 chars, words = {}, {}
         yield _counts(chars, words)
 
-    rows = docs.select(F.col("lang").cast("string"), F.col("text").cast("string"))
-    counts = rows.mapInArrow(count, "lang string, word binary, class int, n bigint")
+    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            common, counts = [], []
+            for size, top in zip(batch.column("size").to_pylist(), batch.column("top").to_pylist()):
+                hashes = hasher.words([b" ".join(w["word"] for w in top)])[0]
+                order, n = np.argsort(hashes), np.array([w["n"] for w in top])
+                common.append(hashes[order].view(np.int64))
+                counts.append(np.append(n[order], size - n.sum()))
+            lists = [pa.array(c, pa.list_(pa.int64())) for c in (common, counts)]
+            columns = [*(batch.column(c) for c in ("lang", "size", "chars")), *lists]
+            yield pa.record_batch(columns, names=["lang", "size", "chars", "common", "counts"])
+
+    counts = texts.select("lang", "text").mapInArrow(count, "lang string, word binary, class int, n bigint")
     counts = stored(counts.groupBy("lang", "word", "class").agg(F.sum("n").alias("n")), "language-counts")
-    sizes = counts.where("word is not null").groupBy("lang").agg(F.sum("n").alias("size"))
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    own = [r["lang"] for r in sizes.where(F.col("size") >= MIN_LANGUAGE_SHARE * total).collect() if r["lang"]]
-    named = counts.where(F.col("lang").isin(own)) if own else counts.limit(0)
-    keyed = named.unionByName(counts.withColumn("lang", F.lit(""))).groupBy("lang", "word", "class").agg(F.sum("n").alias("n"))
-    keyed = stored(keyed, "reference-counts")
-    words = keyed.where("word is not null")
+    words = counts.where("word is not null")
     first = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     top = words.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= COMMON_WORDS)
-    found: dict[str, tuple[np.ndarray, dict]] = {}
-    for r in keyed.where("word is null").collect():
-        found.setdefault(r["lang"], (np.zeros(N_CLASSES), {}))[0][r["class"]] = r["n"]
-    for r in words.groupBy("lang").agg(F.sum("n").alias("n")).collect():
-        found[r["lang"]][1][b""] = r["n"]  # all words; no word is empty
-    for r in top.orderBy("lang", "rank").collect():
-        found[r["lang"]][1][bytes(r["word"])] = r["n"]
-    return found
+    top = top.groupBy("lang").agg(F.collect_list(F.struct("word", "n")).alias("top"))
+    chars = F.array_sort(F.collect_list(F.struct("class", "n")))["n"].alias("chars")
+    found = words.groupBy("lang").agg(F.sum("n").alias("size")).join(top, "lang")
+    found = found.join(counts.where("word is null").groupBy("lang").agg(chars), "lang").select("lang", "size", "chars", "top")
+    kinds = "lang string, size bigint, chars array<bigint>, common array<bigint>, counts array<bigint>"
+    return stored(found.mapInArrow(hashed, kinds), "language-references")
+
+
+class NearestLanguage:
+    """Finds the language whose common words are distributed most like a text's."""
+
+    def __init__(self, references: pa.Table):
+        references = references.sort_by("lang")
+        self.names = references.column("lang").to_pylist()
+        common, counts = references.column("common").to_pylist(), references.column("counts").to_pylist()
+        shares = [np.array(c) / sum(c) for c in counts]
+        hashes = np.concatenate([np.array(c, np.int64) for c in common]).view(np.uint64)
+        order = np.argsort(hashes, kind="stable")
+        self.hashes = hashes[order]
+        self.lang = np.repeat(np.arange(len(common)), [len(c) for c in common])[order]
+        self.share = np.concatenate([s[:-1] for s in shares])[order]
+        self.others = np.array([s[-1] for s in shares])
+
+    def find(self, words: np.ndarray) -> tuple[str, float]:
+        """The language and its Jensen-Shannon divergence from the text with these word hashes."""
+        kinds, n = np.unique(words, return_counts=True)
+        first = np.searchsorted(self.hashes, kinds, "left")
+        hits = np.searchsorted(self.hashes, kinds, "right") - first
+        entry = np.repeat(first - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())
+        p, q, lang = np.repeat(n / max(len(words), 1), hits), self.share[entry], self.lang[entry]
+        total = lambda values: np.bincount(lang, values, len(self.names))
+        # Common words that the text lacks add half their share each.
+        absent = 1 - self.others - total(q)
+        apart = total(_divergence(p, q)) + _divergence(1 - total(p), self.others) + absent / 2
+        best = int(apart.argmin())
+        return self.names[best], float(apart[best])
+
+
+def _divergence(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """What single values of two distributions add to their Jensen-Shannon divergence."""
+    p, q = np.maximum(p, 1e-300), np.maximum(q, 1e-300)
+    return (p * np.log2(2 * p / (p + q)) + q * np.log2(2 * q / (p + q))) / 2
+
+
+def with_nearest_language(texts: DataFrame, references: DataFrame) -> DataFrame:
+    """``texts`` with the language of the nearest of all ``references`` as ``lang``."""
+    rows = texts.withColumn("apart", F.lit(2.0))
+    blocks = -(-references.count() // BLOCK_LANGUAGES)
+    for block in range(blocks):
+        some = references.where(F.pmod(F.xxhash64("lang"), F.lit(blocks)) == block).select("lang", "common", "counts").toArrow()
+        if some.num_rows:
+            rows = stored(_nearer(rows, NearestLanguage(some)), "nearest-languages")
+    return rows.drop("apart")
+
+
+def _nearer(rows: DataFrame, languages: NearestLanguage) -> DataFrame:
+    """``rows`` with ``lang`` and ``apart`` replaced where one of the ``languages`` is nearer."""
+    shared = rows.sparkSession.sparkContext.broadcast(languages)
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            best = list(zip(batch.column("lang").to_pylist(), batch.column("apart").to_pylist()))
+            raw = [(t or "").encode("utf-8", "replace") for t in batch.column("text").to_pylist()]
+            for a, z in chunks(raw):
+                words, text = hasher.words(raw[a:z])
+                ends = np.searchsorted(text, np.arange(z - a + 1)).tolist()
+                for i in range(z - a):
+                    found = shared.value.find(words[ends[i] : ends[i + 1]])
+                    best[a + i] = min(best[a + i], found, key=lambda b: b[1])
+            lang, apart = pa.array([b[0] for b in best], pa.string()), pa.array([b[1] for b in best], pa.float64())
+            yield pa.record_batch([batch.column("doc_id"), lang, batch.column("text"), apart], names=["doc_id", "lang", "text", "apart"])
+
+    return rows.mapInArrow(compare, "doc_id bigint, lang string, text string, apart double")
+
+
+def with_references(texts: DataFrame) -> DataFrame:
+    """``doc_id, text, chars, common, counts``: every text with the reference it is compared with, if any."""
+    references = language_references(texts)
+    named = references.where("lang != ''")
+    total, n_named, n = references.agg(F.sum("size"), F.count_if(F.col("lang") != ""), F.count(F.lit(1))).first()
+    if 0 < n_named < n:
+        texts = texts.where("lang != ''").union(with_nearest_language(texts.where("lang = ''"), named))
+    large = references.where(F.col("size") >= LARGE_LANGUAGE_SHARE * (total or 0))
+    names = [r["lang"] for r in large.select("lang").collect()]
+    if len(names) == n:
+        found = texts.join(F.broadcast(large), "lang", "left")
+    else:
+        is_large = F.col("lang").isin(names)
+        found = texts.where(is_large).join(F.broadcast(large), "lang").union(texts.where(~is_large).join(references, "lang", "left"))
+    return found.select("doc_id", "text", "chars", "common", "counts")
 
 
 def _counts(chars: dict, words: dict) -> pa.RecordBatch:
@@ -152,36 +249,34 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     A distance is null where the document is too short for it.  ``kept`` is
     false if the plain counts fail or a distance is above its limit.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(language_references(docs))
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, hasher, references = _class_table(), WordHasher(), {}
-        for lang, (chars, words) in shared.value.items():
-            common = [w for w in words if w]
-            counts = np.array([words[w] for w in common], float)
-            hashes = hasher.words([b" ".join(common)])[0]
-            order = np.argsort(hashes)
-            rest = words.get(b"", 0) - counts.sum()
-            references[lang] = chars, hashes[order], np.append(counts[order], rest)
+        table, hasher = _class_table(), WordHasher()
         for batch in batches:
-            ids, langs, texts = (c.to_pylist() for c in batch.columns)
-            texts = [t or "" for t in texts]
+            ids, texts = batch.column("doc_id").to_pylist(), [t or "" for t in batch.column("text").to_pylist()]
+            chars, common, counts = (_lists(batch.column(c)) for c in ("chars", "common", "counts"))
             raw, rows = [t.encode("utf-8", "replace") for t in texts], []
             for a, z in chunks(raw):
                 words, text = hasher.words(raw[a:z])
                 repeats = repeated_words(words, text, z - a).tolist()
                 ends = np.searchsorted(text, np.arange(z - a + 1)).tolist()
                 for i in range(z - a):
-                    reference = references.get(langs[a + i]) or references.get("")
-                    judged = _judged(texts[a + i], words[ends[i] : ends[i + 1]], repeats[i], reference, table)
-                    rows.append((ids[a + i], *judged))
+                    k = a + i
+                    reference = (chars[k], common[k].view(np.uint64), counts[k]) if len(common[k]) else None
+                    judged = _judged(texts[k], words[ends[i] : ends[i + 1]], repeats[i], reference, table)
+                    rows.append((ids[k], *judged))
             if rows:
                 kinds = [pa.int64()] * 6 + [pa.bool_(), pa.float64(), pa.float64(), pa.bool_()]
                 names = [c.split()[0] for c in VERDICT.split(", ")]
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("lang").cast("string"), F.col("text").cast("string"))
-    return rows.mapInArrow(judge, VERDICT)
+    return with_references(labelled_texts(docs)).mapInArrow(judge, VERDICT)
+
+
+def _lists(column: pa.ListArray) -> list[np.ndarray]:
+    """The column's lists of numbers, with an empty one for null."""
+    values, sizes = column.flatten().to_numpy(), pa.compute.fill_null(pa.compute.list_value_length(column), 0).to_numpy()
+    return np.split(values, np.cumsum(sizes)[:-1]) if len(sizes) else []
 
 
 def _judged(text: str, words: np.ndarray, repeats: int, reference: tuple | None, table: np.ndarray) -> tuple:

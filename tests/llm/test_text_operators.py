@@ -101,6 +101,17 @@ def test_quality_counts_and_verdicts(documents):
     assert divergence.judge_documents(documents([])).count() == 0
 
 
+@pytest.mark.parametrize("block", [1, 5_000])
+def test_texts_of_rare_or_unknown_language_are_judged_by_their_own(spark, monkeypatch, block):
+    monkeypatch.setattr(divergence, "BLOCK_LANGUAGES", block)
+    other = lambda seed, n: prose(seed, n, 60).replace("w", "v")
+    rows = [(i, "en", prose(i, 3000, 60)) for i in range(60)] + [(60, "fr", other(60, 80)), (61, "fr", other(61, 80))]
+    rows += [(62, None, other(62, 80)), (63, "", prose(63, 80, 60)), (64, None, prose(64, 80, 60).replace("w", "u")), (65, "xx", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, lang string, text string")
+    kept = {r["doc_id"]: r["kept"] for r in divergence.judge_documents(docs).collect()}
+    assert kept == {i: i < 64 for i in range(66)}
+
+
 def test_url_rules_and_learned_templates(spark):
     rules = {"org/": "allow", "bad.org/x": "block"}
     urls = ["http://A.ORG/p?q", "ftp://bad.org/xyz#f", "https://notorg/a", None, "no scheme", "http://org", "http://u.bad.org/x/"]
