@@ -104,13 +104,13 @@ def text_anchors(docs: DataFrame) -> DataFrame:
 
 
 def cut_contexts(texts: DataFrame) -> DataFrame:
-    """``key, doc_id, start, piece`` for the ``places`` (``place, key, many``) listed with each text.
+    """``key, doc_id, start, piece, single`` for the ``places`` (``place, key, many``) listed with each text.
 
-    Where ``many`` is set, each 100-byte string is a piece of its own, keyed by its content.
+    Where ``many`` is set, each 100-byte string is a ``single`` piece of its own, keyed by its content.
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        roller, names = Roller(), ["key", "doc_id", "start", "piece"]
+        roller, names = Roller(), ["key", "doc_id", "start", "piece", "single"]
         for batch in batches:
             rows = []
             for doc_id, text, places in zip(*(c.to_pylist() for c in batch.columns)):
@@ -121,23 +121,23 @@ def cut_contexts(texts: DataFrame) -> DataFrame:
                     if p["many"]:
                         each = np.arange(a, z - LENGTH + 1)
                         keys = roller.stretch(sums, each, each + LENGTH).astype(np.int64)
-                        rows += [(k, doc_id, i, data[i : i + LENGTH]) for k, i in zip(keys.tolist(), each.tolist())]
+                        rows += [(k, doc_id, i, data[i : i + LENGTH], True) for k, i in zip(keys.tolist(), each.tolist())]
                     else:
-                        rows.append((p["key"], doc_id, a, data[a:z]))
+                        rows.append((p["key"], doc_id, a, data[a:z], False))
                 if len(rows) > 20_000:
                     yield pa.record_batch([pa.array(c) for c in zip(*rows)], names=names)
                     rows = []
             if rows:
                 yield pa.record_batch([pa.array(c) for c in zip(*rows)], names=names)
 
-    return texts.select("doc_id", "text", "places").mapInArrow(cut, "key bigint, doc_id bigint, start bigint, piece binary")
+    return texts.select("doc_id", "text", "places").mapInArrow(cut, "key bigint, doc_id bigint, start bigint, piece binary, single boolean")
 
 
 def shard_repeats(pieces: DataFrame) -> DataFrame:
     """``doc_id, start, end`` of the repeats found by a suffix array over each shard's pieces.
 
-    Pieces of one key stay together.  They are in order of document and place, so if a key
-    of single 100-byte strings is cut at a shard's end, carrying its first piece on is enough.
+    Pieces of one key stay together, but for keys of ``single`` pieces, which are all alike.  They are in
+    order of document and place, so if such a key is cut at a shard's end, carrying its first piece on is enough.
     """
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +145,7 @@ def shard_repeats(pieces: DataFrame) -> DataFrame:
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
                 new_key = leader is None or row[0] != leader[0]
-                if size >= SHARD_BYTES and (new_key or len(row[3]) == LENGTH == len(leader[3])):
+                if size >= SHARD_BYTES and (new_key or (row[4] and leader[4])):
                     yield from _repeats(held)
                     held, size = ([] if new_key else [leader]), 0
                 leader = row if new_key else leader
@@ -154,13 +154,13 @@ def shard_repeats(pieces: DataFrame) -> DataFrame:
         yield from _repeats(held)
 
     dealt = pieces.repartition("key").sortWithinPartitions("key", "doc_id", "start")
-    return dealt.select("key", "doc_id", "start", "piece").mapInArrow(find, "doc_id bigint, start bigint, end bigint")
+    return dealt.select("key", "doc_id", "start", "piece", "single").mapInArrow(find, "doc_id bigint, start bigint, end bigint")
 
 
 def _repeats(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
     if len(rows) < 2:
         return
-    _, docs, starts, pieces = zip(*rows)
+    _, docs, starts, pieces, _ = zip(*rows)
     sizes = np.array([len(p) + 1 for p in pieces])
     begin = np.cumsum(sizes) - sizes
     text = np.zeros(sizes.sum(), np.uint16)  # pieces end in 0, which no byte is

@@ -213,13 +213,7 @@ def test_suffix_array_and_prefixes():
             assert shared[b] == len(os.path.commonprefix([s[a:], s[b:]]))
 
 
-@pytest.mark.parametrize("many", [3, 10_000])
-def test_repeated_bytes_are_removed(documents, monkeypatch, many):
-    monkeypatch.setattr(repeated_passages, "MANY", many)
-    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", 3000)
-    passage = prose(1, 60)
-    texts = [prose(100 + i, 50) + passage[i:] + prose(200 + i, 20) for i in range(12)]
-    texts += [texts[2], passage * 3, "é" * 150, *ODD]
+def assert_repeats_removed(documents, texts):
     got = {r["doc_id"]: r for r in repeated_passages.remove_repeats(documents(texts)).collect()}
     seen = set()
     for i, text in enumerate(texts):
@@ -233,9 +227,33 @@ def test_repeated_bytes_are_removed(documents, monkeypatch, many):
         runs = int((np.diff(gone.astype(int), prepend=0) == 1).sum())
         assert (got[i]["n_bytes"], got[i]["n_removed"], got[i]["n_spans"]) == (len(data), int(gone.sum()), runs)
         assert bytes(got[i]["kept"]) == left
+
+
+@pytest.mark.parametrize("many", [3, 10_000])
+def test_repeated_bytes_are_removed(documents, monkeypatch, many):
+    monkeypatch.setattr(repeated_passages, "MANY", many)
+    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", 3000)
+    passage = prose(1, 60)
+    texts = [prose(100 + i, 50) + passage[i:] + prose(200 + i, 20) for i in range(12)]
+    texts += [texts[2], passage * 3, "é" * 150, *ODD]
+    assert_repeats_removed(documents, texts)
     assert repeated_passages.remove_repeats(documents([])).count() == 0
 
 
+def test_repeats_of_an_opening_line_are_found_across_full_shards(documents, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", 3000)
+    roller = repeated_passages.Roller()
+
+    def first_hash(line):
+        sums = roller.sums(np.frombuffer(line.encode(), np.uint8))
+        return roller.stretch(sums, np.array([0]), np.array([repeated_passages.ANCHOR]))[0]
+
+    # The line's start is the anchor of every text, whose context is then exactly 100 bytes long.
+    opening = min((f"{i:05} is how this line opens" for i in range(20_000)), key=first_hash)
+    texts = [f"{opening} {prose(i, 60, 100_000)}"[:100] for i in range(80)]
+    assert_repeats_removed(documents, [*texts, f"before it {texts[5]} {prose(90, 30)}", f"and {texts[70]}"])
+
+
 def test_benchmark_passages_with_edits(spark, documents):
     items = [prose(i, 40) for i in range(5)] + [None, "short", prose(1, 40)]
     table = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
