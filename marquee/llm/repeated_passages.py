@@ -193,8 +193,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     contexts = stored(found.groupBy("anchor", "context").agg(first, F.count(F.lit(1)).alias("copies")), "contexts")
     start = F.greatest(F.col("place") - (LENGTH - ANCHOR), F.lit(0))
     end = F.least(F.col("place") + LENGTH, F.col("size"))
+    # Near a text's ends, several places of an anchor can have the same bytes around them, which are no copy of themselves.
+    first_start = F.greatest(F.col("first.place") - (LENGTH - ANCHOR), F.lit(0))
     copies = found.join(contexts.where("copies > 1"), ["anchor", "context"]).where(
-        (F.col("doc_id") != F.col("first.doc_id")) | (F.col("place") != F.col("first.place"))
+        (F.col("doc_id") != F.col("first.doc_id")) | (start != first_start)
     )
     copied = copies.select("doc_id", start.alias("start"), end.alias("end"))
     kinds = contexts.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")

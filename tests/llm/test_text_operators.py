@@ -240,6 +240,12 @@ def test_repeated_bytes_are_removed(documents, monkeypatch, many):
     assert repeated_passages.remove_repeats(documents([])).count() == 0
 
 
+def test_short_texts_that_hold_an_anchor_several_times(documents):
+    runs = [("a", 100), ("b", 101), ("cd", 100), ("efg", 130), ("h", 176), ("ij", 177), ("k", 250), (prose(1, 9), 150), (prose(2, 18), 176)]
+    texts = [(unit * n)[:n] for unit, n in runs]
+    assert_repeats_removed(documents, [*texts, "a" * 100, texts[3], f"{texts[2]} and {texts[7]}"])
+
+
 def test_repeats_of_an_opening_line_are_found_across_full_shards(documents, monkeypatch):
     monkeypatch.setattr(repeated_passages, "SHARD_BYTES", 3000)
     roller = repeated_passages.Roller()
