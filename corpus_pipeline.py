@@ -7,6 +7,9 @@ Parquet in the shared folder and starts the next one from there.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,22 +17,42 @@ from marquee.llm import decontaminate, divergence, jobs, mixture, near_duplicate
 from marquee.llm.storage import stored
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``_key``: the document's id, or a number no other document has where that is null."""
+    named = docs.withColumn("_key", F.col("doc_id").cast("bigint"))
+    unnamed = docs.where("doc_id is null")
+    if unnamed.isEmpty():
+        return named
+    for seed in count():
+        # For one seed, different row numbers have different hashes; only a clash with an id is possible.
+        number = F.xxhash64(F.monotonically_increasing_id(), F.lit(seed))
+        keyed = stored(unnamed.withColumn("_key", number), "documents-without-id")
+        if keyed.join(named.select("_key"), "_key", "left_semi").isEmpty():
+            return named.where("doc_id is not null").union(keyed)
+
+
+def chosen(docs: DataFrame, choose: Callable[[DataFrame], DataFrame], how: str = "left_semi") -> DataFrame:
+    """``docs`` joined with the ``doc_id`` that ``choose`` returns for them; those without an id count as one each."""
+    keyed = with_keys(docs)
+    found = choose(keyed.withColumn("doc_id", F.col("_key")).drop("_key"))
+    return keyed.join(found.select(F.col("doc_id").alias("_key")), "_key", how).select(docs.columns)
+
+
 def keep_prose(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose characters and words are distributed like their language's."""
-    kept = divergence.judge_documents(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return chosen(docs, lambda rows: divergence.judge_documents(rows).where("kept"))
 
 
 def keep_first_of_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of every group of near duplicates: the one with the smallest id."""
-    first = near_duplicates.near_duplicate_groups(docs).where("doc_id = group_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    return chosen(docs, lambda rows: near_duplicates.near_duplicate_groups(rows).where("doc_id = group_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    leaks = decontaminate.benchmark_passages(docs, jobs.read_table(spark, folder, "benchmark")).select("doc_id")
-    return docs.join(leaks.distinct(), "doc_id", "left_anti").select(docs.columns)
+    items = jobs.read_table(spark, folder, "benchmark")
+    leaks = lambda rows: decontaminate.benchmark_passages(rows, items).select("doc_id").distinct()
+    return chosen(docs, leaks, "left_anti")
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,8 +63,8 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     """
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
     times = F.floor(F.col("taken") / F.col("size") + chance).cast("int")
-    drawn = mixture.mix_sources(docs).where("taken > 0").select("doc_id", F.explode(F.array_repeat(F.lit(0), times)))
-    return docs.join(drawn.select("doc_id"), "doc_id").select(docs.columns)
+    drawn = lambda rows: mixture.mix_sources(rows).where("taken > 0").select("doc_id", F.explode(F.array_repeat(F.lit(0), times)))
+    return chosen(docs, drawn, "inner")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

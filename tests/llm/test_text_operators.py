@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from marquee.llm import (
     chat_format,
     decontaminate,
@@ -269,3 +270,16 @@ def test_benchmark_passages_with_edits(spark, documents):
     assert {(r["doc_id"], r["item_id"]) for r in rows} == {(0, 0), (1, 1), (1, 7)}
     assert decontaminate.benchmark_passages(documents(texts), table.limit(0)).count() == 0
     assert decontaminate.benchmark_passages(documents([]), table).count() == 0
+
+
+def test_pipeline_stages_keep_documents_without_an_id(spark, tmp_path):
+    item = prose(70, 40, 60)
+    spark.createDataFrame([(0, item)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts = [prose(i, 300, 60) for i in range(12)]
+    rows = [(i if i < 6 else None, t, "en", "a") for i, t in enumerate(texts)]
+    rows += [(None, "too short", "en", "a"), (None, texts[7], "en", "a"), (None, f"{prose(71, 200, 60)} {item}", "en", "a")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = corpus_pipeline.stored(stage(spark, docs, str(tmp_path)), "stage")
+    assert sorted((r["text"], r["doc_id"]) for r in docs.collect()) == sorted((t, i if i < 6 else None) for i, t in enumerate(texts))
+    assert {r["doc_id"] for r in corpus_pipeline.mix_by_weight(spark, docs, str(tmp_path)).collect()} >= {None}
