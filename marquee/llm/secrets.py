@@ -2,8 +2,8 @@
 
 The patterns find assignments to names like ``password``, access keys and long hex
 strings.  Every other run of key-like characters is a candidate: a small
-convolutional network reads its characters with their surroundings and adds
-it as a finding if its calibrated probability reaches a threshold.
+convolutional network reads all its characters with their surroundings, in overlapping
+windows, and adds it as a finding if the highest calibrated probability reaches a threshold.
 
 The network is trained here, in numpy, on labelled findings.  Its threshold
 is the highest that still recalls :data:`MIN_RECALL` of the true findings held
@@ -36,8 +36,11 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 # A candidate is a run of key characters with a digit, of at least this length.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
 
-# What the network sees: so many characters before the finding, and from its start on.
+# What the network sees at once: so many characters before a place in the finding, and from there on.
 BEFORE, WITHIN = 24, 40
+# Distance of the windows over a finding, and how far they go beyond its end.
+STEP, AFTER = 32, 16
+LEAST_SEEN = 16
 MAX_TRAINING_FINDINGS = 6_000
 MIN_RECALL = 0.99
 
@@ -51,23 +54,39 @@ def pattern_findings(text: str) -> list[tuple[int, int, int]]:
 
 
 def surroundings(text: str, start: int) -> str:
-    """The characters the network reads for a finding at ``start``, of fixed length."""
+    """The characters the network reads in the window at ``start``, of fixed length."""
     return text[max(0, start - BEFORE) : start].rjust(BEFORE) + text[start : start + WITHIN].ljust(WITHIN)
 
 
+def windows(text: str, start: int, end: int, secrets: list[tuple[int, int, int]]) -> list[dict]:
+    """What the network reads for a candidate: ``seen`` of each window, and whether one of ``secrets`` is in it.
+
+    ``secret`` is null, for unknown, where less than :data:`LEAST_SEEN` characters of one are.
+    """
+    last = min(end + AFTER, len(text)) - WITHIN
+    found = []
+    for at in range(start, max(start, last) + STEP, STEP):
+        low, high = max(start, at - BEFORE), min(end, at + WITHIN)
+        parts = [(min(z, high) - max(a, low), z - a) for a, z, _ in secrets if a < high and low < z]
+        secret = any(part >= min(whole, LEAST_SEEN) for part, whole in parts) or (None if parts else False)
+        found.append({"seen": surroundings(text, at), "secret": secret})
+    return found
+
+
 FOUND = (
     "doc_id bigint, patterns array<struct<start:bigint,end:bigint,kind:int>>, "
-    "candidates array<struct<start:bigint,end:bigint,seen:string,secret:boolean>>"
+    "candidates array<struct<start:bigint,end:bigint,windows:array<struct<seen:string,secret:boolean>>>>"
 )
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.int32())])
-_CANDIDATE = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("seen", pa.string()), ("secret", pa.bool_())])
+_WINDOW = pa.struct([("seen", pa.string()), ("secret", pa.bool_())])
+_CANDIDATE = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("windows", pa.list_(_WINDOW))])
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
     """Pattern findings and candidates of every whole text, one row per row of ``docs``.
 
-    ``secret`` labels a candidate that a pattern confirms as true and any other
-    as false: findings to train on where no reviewed ones are at hand.
+    ``secret`` labels a window in which a pattern confirms the candidate as true and any
+    other as false: findings to train on where no reviewed ones are at hand.
     """
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,12 +98,7 @@ def find_candidates(docs: DataFrame) -> DataFrame:
                 patterns.append([{"start": a, "end": z, "kind": k} for a, z, k in found])
                 candidates.append(
                     [
-                        {
-                            "start": m.start(),
-                            "end": m.end(),
-                            "seen": surroundings(text, m.start()),
-                            "secret": any(a < m.end() and m.start() < z for a, z, _ in found),
-                        }
+                        {"start": m.start(), "end": m.end(), "windows": windows(text, m.start(), m.end(), found)}
                         for m in CANDIDATE.finditer(text)
                     ]
                 )
@@ -194,7 +208,7 @@ def scan_secrets(docs: DataFrame, findings: DataFrame | None = None) -> DataFram
     """
     found = stored(find_candidates(docs), "secret-candidates")
     if findings is None:
-        findings = found.select(F.explode("candidates").alias("c")).select("c.seen", "c.secret")
+        findings = found.select(F.explode("candidates").alias("c")).select(F.inline("c.windows"))
     shared = docs.sparkSession.sparkContext.broadcast(train_network(findings))
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,8 +222,9 @@ def scan_secrets(docs: DataFrame, findings: DataFrame | None = None) -> DataFram
                 if not any(p["start"] < c["end"] and c["start"] < p["end"] for p in rows[i])
             ]
             if network and open_:
-                chances = network.probability([c["seen"] for _, c in open_])
-                for (i, c), chance in zip(open_, chances):
+                chances = network.probability([w["seen"] for _, c in open_ for w in c["windows"]])
+                sizes = np.array([len(c["windows"]) for _, c in open_])
+                for (i, c), chance in zip(open_, np.maximum.reduceat(chances, np.cumsum(sizes) - sizes)):
                     if chance >= network.threshold:
                         rows[i].append({"start": c["start"], "end": c["end"], "kind": 3})
             rows = [sorted(r, key=lambda f: (f["start"], f["kind"])) for r in rows]

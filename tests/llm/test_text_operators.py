@@ -191,6 +191,25 @@ def test_secret_network_learns_and_patterns_stay(documents):
     assert secrets.scan_secrets(documents([])).count() == 0
 
 
+def test_a_secret_late_in_a_long_run_is_found(spark, documents):
+    draw = random.Random(6)
+    # Made-up keys behind made-up paths.
+    key = lambda: "".join(draw.choice("ABCDEFGHJKLMNPQRSTUVWXYZ23456789") for _ in range(24))
+    path = lambda n: "/".join(f"part{draw.randrange(10)}" for _ in range(n))
+    seen = []
+    for i in range(600):
+        before, secret, after = path(draw.randrange(1, 15)), key(), path(draw.randrange(1, 15))
+        text = f"see {before}/{secret if i % 2 else 'part7'}/{after} here"
+        at = 5 + len(before)
+        seen += secrets.windows(text, 4, len(text) - 5, [(at, at + 24, 0)] if i % 2 else [])
+    texts = [f"see {path(12)}/{key()}/{path(n)} here" for n in (1, 12)] + [f"see {path(n)} here" for n in (12, 30)]
+    findings = spark.createDataFrame([(w["seen"], w["secret"]) for w in seen], "seen string, secret boolean")
+    rows = {r["doc_id"]: r["findings"] for r in secrets.scan_secrets(documents(texts), findings).collect()}
+    assert [[(f["start"], f["end"], f["kind"]) for f in rows[i]] for i in range(4)] == [
+        [(4, len(texts[0]) - 5, 3)], [(4, len(texts[1]) - 5, 3)], [], []
+    ]
+
+
 def test_shards_are_near_equal_in_bytes(documents):
     texts = [prose(i, 10 + i % 90) for i in range(1500)] + [None, ""]
     rows = kd_shards.shard_documents(documents(texts, sources=["ab"[i % 3 == 0] for i in range(1502)]), 6).collect()
