@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LEVELS = 3
+from marquee.llm.storage import stored
+
 # A place in the tree is variable if it has more children than this, each with fewer pages than that on average.
 MAX_CHILDREN, MIN_CHILD_PAGES = 20, 5
 # Standard errors between a branch and its parent at which they count as different.
@@ -68,21 +69,40 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], bad: Column | None = Non
 
 
 def generalised(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``template``: the first :data:`LEVELS` path segments, variable ones as ``*``."""
+    """``rows`` with ``template``: all segments of the path, variable ones as ``*``."""
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    rows = rows.withColumn("_segments", segments).withColumn("template", F.lit(""))
-    for level in range(LEVELS):
-        segment = F.get("_segments", level)
-        rows = rows.withColumn("_next", F.when(segment.rlike("[0-9]"), F.lit("*")).otherwise(segment))
-        children = rows.where("_next is not null").groupBy("host", "template", "_next").agg(F.count(F.lit(1)).alias("n"))
-        fan = children.groupBy("host", "template").agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("n"))
-        variable = fan.where((F.col("kinds") > MAX_CHILDREN) & (F.col("n") < MIN_CHILD_PAGES * F.col("kinds")))
-        variable = variable.select("host", "template", F.lit(True).alias("_variable"))
-        rows = rows.join(variable, ["host", "template"], "left")
-        following = F.when(F.col("_variable"), F.lit("*")).otherwise(F.col("_next"))
-        rows = rows.withColumn("template", F.concat("template", F.coalesce(F.concat(F.lit("/"), following), F.lit(""))))
-        rows = rows.drop("_next", "_variable")
-    return rows.drop("_segments")
+    shape = F.transform(segments, lambda s: F.concat(F.lit("/"), F.when(s.rlike("[0-9]"), F.lit("*")).otherwise(s)))
+    rows = rows.withColumn("_shape", F.array_join(shape, ""))
+    return rows.join(shape_templates(rows.select("host", "_shape")), ["host", "_shape"]).drop("_shape")
+
+
+def shape_templates(shapes: DataFrame) -> DataFrame:
+    """``host, _shape, template`` for every path shape in ``shapes`` (``host, _shape``, one row per page).
+
+    The tree grows level by level, down to the last segment.  Below a place where at most :data:`MAX_CHILDREN`
+    pages go on nothing can be variable, so their templates are complete at once.
+    """
+    growing = shapes.groupBy("host", "_shape").agg(F.count(F.lit(1)).alias("n"))
+    growing = stored(growing.select("*", F.lit("").alias("template"), F.col("_shape").alias("rest")), "path-shapes")
+    complete = growing.limit(0)
+    while not growing.isEmpty():
+        following = F.regexp_extract("rest", "^/[^/]*", 0)
+        children = growing.where("rest != ''").groupBy("host", "template", following.alias("next")).agg(F.sum("n").alias("n"))
+        fan = children.groupBy("host", "template").agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("pages"))
+        variable = (F.col("kinds") > MAX_CHILDREN) & (F.col("pages") < MIN_CHILD_PAGES * F.col("kinds"))
+        wide = fan.where(F.col("pages") > MAX_CHILDREN).select("host", "template", variable.alias("variable"))
+        goes_on = F.col("variable").isNotNull() & (F.col("rest") != "")
+        step = F.when(F.col("variable"), F.lit("/*")).otherwise(following)
+        grown = growing.join(wide, ["host", "template"], "left").select(
+            "host",
+            "_shape",
+            "n",
+            F.concat("template", F.when(goes_on, step).otherwise(F.col("rest"))).alias("template"),
+            F.when(goes_on, F.substr("rest", F.length(following) + 1)).otherwise(F.lit("")).alias("rest"),
+        )
+        grown = stored(grown, "path-shapes")
+        complete, growing = complete.union(grown.where("rest = ''")), grown.where("rest != ''")
+    return complete.select("host", "_shape", "template")
 
 
 def rejected_templates(rows: DataFrame) -> DataFrame:

@@ -129,6 +129,18 @@ def test_url_rules_and_learned_templates(spark):
     assert url_templates.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_branches_far_down_a_path_are_told_apart(spark):
+    from pyspark.sql import functions as F
+
+    urls = [f"http://a.net/x/y/z/{kind}/more/{name}{i}" for i in range(60) for kind in ("offers", "help") for name in "pq"]
+    urls += [f"http://b.net/x/y/z/v/{chr(97 + i // 26)}{chr(97 + i % 26)}/end" for i in range(60)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    got = url_templates.judge_urls(pages, {"none.org/": "allow"}, F.col("url").contains("offers")).collect()
+    assert len(got) == len(urls)
+    assert all((r["verdict"] == "block") == ("offers" in r["path"]) for r in got)
+    assert {r["template"] for r in got} == {"/x/y/z/offers/more/*", "/x/y/z/help/more/*", "/x/y/z/v/*/end"}
+
+
 def test_mixture_meets_its_targets(documents):
     sources = [None if i % 7 == 0 else "abcd"[i % 4 if i % 3 else 0] for i in range(300)]
     texts = [None if i % 50 == 0 else prose(i, 20 + i) for i in range(300)]
