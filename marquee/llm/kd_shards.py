@@ -34,19 +34,30 @@ DIMENSIONS = ("by_source", "by_lang", "by_length", "by_id")
 
 def metadata_points(docs: DataFrame) -> DataFrame:
     """``doc_id, size, text_crc32`` and one ordered key per dimension, for every document."""
-    text = F.col("text").cast("string")
+    text, names = F.col("text").cast("string"), [F.col(c).cast("string").alias(c) for c in ("source", "lang")]
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint") + 1
+    rows = docs.select("doc_id", size.alias("size"), F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"), *names)
+    for name in ("source", "lang"):
+        rows = rows.join(value_ranks(docs.select(F.col(name).cast("string").alias(name)), name), name, "left")
     number = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0))
     tie = F.pmod(F.xxhash64("doc_id"), F.lit(1 << TIE_BITS))
-    values = (_name_value("source"), _name_value("lang"), (F.log2(size) * 1e9).cast("bigint"), number)
+    rank = lambda name: F.coalesce(F.col(f"{name}_rank"), F.lit(0))
+    values = (rank("source"), rank("lang"), (F.log2("size") * 1e9).cast("bigint"), number)
     keys = [(F.pmod(v, F.lit(1 << VALUE_BITS)) * F.lit(1 << TIE_BITS) + tie).alias(d) for v, d in zip(values, DIMENSIONS)]
-    return docs.select("doc_id", size.alias("size"), F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"), *keys)
-
-
-def _name_value(name: str) -> Column:
-    """A string's first five bytes as a number, which sorts as the strings do."""
-    digits = F.substring(F.rpad(F.hex(F.encode(F.col(name).cast("string"), "utf-8")), 10, "0"), 1, 10)
-    return F.coalesce(F.conv(digits, 16, 10).cast("bigint"), F.lit(0))
+    return rows.select("doc_id", "size", "text_crc32", *keys)
+
+
+def value_ranks(rows: DataFrame, name: str) -> DataFrame:
+    """Every distinct value of the column ``name`` but null, with its place in their order from 1 on as ``<name>_rank``."""
+    values = rows.where(F.col(name).isNotNull()).distinct().repartitionByRange(name).sortWithinPartitions(name)
+    # The number of a row has its partition above bit 33 and its place in the partition below.
+    numbered = stored(values.withColumn("_at", F.monotonically_increasing_id()), f"{name}-values")
+    numbered = numbered.withColumn("_part", F.shiftright("_at", 33))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("n"))
+    parts = parts.select("_part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_base"))
+    rank = F.col("_base") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return numbered.join(F.broadcast(parts), "_part").select(name, rank.alias(f"{name}_rank"))
 
 
 def shard_documents(docs: DataFrame, n_shards: int | None = None, target_bytes: int | None = None) -> DataFrame:

@@ -234,6 +234,12 @@ def test_shards_are_near_equal_in_bytes(documents):
     assert kd_shards.shard_documents(documents([]), 6).count() == 0
 
 
+def test_sources_with_a_common_beginning_are_separated(documents):
+    sources = [f"crawl-{2023 + i % 2}" for i in range(1000)]
+    rows = kd_shards.shard_documents(documents(["same size"] * 1000, sources=sources), 2).collect()
+    assert len(rows) == 1000 and sum(r["shard"] == r["doc_id"] % 2 for r in rows) > 980
+
+
 def test_suffix_array_and_prefixes():
     draw = random.Random(2)
     for _ in range(400):
