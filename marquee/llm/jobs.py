@@ -15,8 +15,10 @@ from marquee.llm import (
     near_duplicates,
     repeated_passages,
     secrets,
+    simhash,
     token_files,
     url_templates,
+    whitening,
 )
 from marquee.session import scratch_path
 
@@ -108,3 +110,13 @@ def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What removing repeated 100-byte strings takes from every document, with a digest of the rest."""
     left = repeated_passages.remove_repeats(read_table(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding on the leading components, a row per component."""
+    return whitening.component_rows(whitening.whiten(read_table(spark, folder, "embeddings")))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the smallest id among those linked to it."""
+    return simhash.fingerprint_components(read_table(spark, folder, "documents"))
