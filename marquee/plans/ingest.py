@@ -1,12 +1,13 @@
-"""Ingest jobs: load a feed into a typed table and a quarantine table.
+"""Ingest jobs: raw text files into line tables, and a feed's lines into a typed table and a quarantine.
 
-Both tables are published as one new version (see
+The tables of one run are published as one new version (see
 :mod:`marquee.sources.versioned`), so a rerun replaces them together.
 From the command line::
 
+    python -m marquee.plans.ingest lines TARGET title_basics=FILES title_actors=FILES ...
     python -m marquee.plans.ingest title_basics LINES TARGET
 
-The feed is ``title_basics``, ``title_actors`` or ``title_crew``; the job
+The feed is ``title_basics``, ``title_actors`` or ``title_crew``; FILES is a path or pattern of text files. The job
 exits with a failing status on any error.
 """
 
@@ -20,7 +21,19 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.operators import ingest
 from marquee.session import build_session, scratch_path
 from marquee.sources.feeds import Feeds, read_lines
-from marquee.sources.versioned import publish_together, read_current
+from marquee.sources.text_files import files_end_to_end, read_text_files
+from marquee.sources.versioned import publish_together, read_current, version_path
+
+
+def ingest_text_files(
+    spark: SparkSession, feeds: dict[str, list[tuple[str, int]]], path: str, split_bytes: int | None = None
+) -> str:
+    """Publish a line table for each feed, given its text files with their positions, as a new version at ``path``.
+
+    Returns the version's folder, which the jobs over a catalog folder take as it is.
+    """
+    tables = {f"{feed}.parquet": read_text_files(spark, files, split_bytes) for feed, files in feeds.items()}
+    return version_path(path, publish_together(tables, path))
 
 
 def ingest_feed(spark: SparkSession, feed: str, lines: DataFrame, path: str) -> int:
@@ -57,15 +70,27 @@ def ingest_crew_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m marquee.plans.ingest", description=__doc__.split("\n")[0])
-    parser.add_argument("feed", choices=["title_basics", "title_actors", "title_crew"])
-    parser.add_argument("lines", help="the feed's line table")
-    parser.add_argument("target", help="folder of the versions, each with a typed table and its quarantine")
     parser.add_argument("--master", default=None)
+    jobs = parser.add_subparsers(dest="job", required=True)
+    for feed in ("title_basics", "title_actors", "title_crew"):
+        typed = jobs.add_parser(feed, help="load the feed's line table into a typed table")
+        typed.add_argument("lines", help="the feed's line table")
+        typed.add_argument("target", help="folder of the versions, each with a typed table and its quarantine")
+    raw = jobs.add_parser("lines", help="read raw text files into line tables")
+    raw.add_argument("target", help="folder of the versions, each with a line table per feed")
+    raw.add_argument("feeds", nargs="+", metavar="FEED=FILES", help="a feed and the path or pattern of its text files")
     args = parser.parse_args(argv)
-    spark = build_session(args.master, app_name=f"marquee-ingest-{args.feed}")
+    spark = build_session(args.master, app_name=f"marquee-ingest-{args.job}")
     try:
-        version = ingest_feed(spark, args.feed, read_lines(spark, args.lines), args.target)
-        print(f"published version {version} of {args.target}")
+        if args.job == "lines":
+            files = {feed: files_end_to_end(spark, pattern) for feed, pattern in (f.split("=", 1) for f in args.feeds)}
+            missing = [feed for feed, found in files.items() if not found]
+            if missing:
+                raise FileNotFoundError(f"no text files for {', '.join(missing)}")
+            print(f"published {ingest_text_files(spark, files, args.target)}")
+        else:
+            version = ingest_feed(spark, args.job, read_lines(spark, args.lines), args.target)
+            print(f"published version {version} of {args.target}")
     finally:
         spark.stop()
     return 0

@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("title_basics", "title_compact", "title_actors", "title_crew")
+TABLES = ("title_basics", "title_compact", "title_actors", "title_crew", "title_basics_prior", "feed_files")
 
 
 # DuckDB column types and the Spark types they stand for.
