@@ -33,8 +33,8 @@ from pyspark.sql import functions as F
 
 # Punctuation that a word may be followed by without changing how it is split.
 AFTER_WORD = "!#$%&()*+,-./:;=?@[]^_`{|}~\""
-# Encoded pieces of text are remembered up to this many per worker.
-CACHE_PIECES = 1_500_000
+# A worker remembers up to about twice so many encoded pieces of text, some 150 bytes each.
+CACHE_PIECES = 300_000
 BATCH_SEQUENCES = 256
 MANIFEST = "_manifest.json"
 
@@ -50,24 +50,29 @@ class PieceEncoder:
     def __init__(self, tokenizer_json: str, dtype: str):
         from tokenizers import Tokenizer
 
-        rules = json.loads(tokenizer_json)
-        self.whole, self.dtype, self.known = Tokenizer.from_str(tokenizer_json), dtype, {"": b""}
-        # For lone words in lower case nothing is left to normalise or to split.
-        rules["normalizer"], rules["pre_tokenizer"] = None, rules["pre_tokenizer"]["pretokenizers"][-1]
-        self.word = Tokenizer.from_str(json.dumps(rules))
+        self.whole, self.dtype = Tokenizer.from_str(tokenizer_json), dtype
+        self.known: dict[str, bytes] = {"": b""}
+        self.earlier: dict[str, bytes] = {}
 
     def ids(self, texts: list[str]) -> list[bytes]:
         pieces = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > CACHE_PIECES:
-            self.known = {"": b""}
-        parts = {p: self._parts(p) for p in set().union(*pieces).difference(self.known)}
-        words = {w for w, _ in parts.values()}.difference(self.known)
-        self._learn(self.word, [w for w in words if w])
-        self._learn(self.whole, list({rest for _, rest in parts.values()}.difference(self.known)))
+            # Pieces that come up again are carried on from the earlier half; the others go with it.
+            self.known, self.earlier = {"": b""}, self.known
+        parts = {p: self._parts(p) for p in self._unknown(set().union(*pieces))}
+        self._learn_words(list(self._unknown({w for w, _ in parts.values()})))
+        self._learn(list(self._unknown({rest for _, rest in parts.values()})))
         for piece, (word, rest) in parts.items():
             self.known[piece] = self.known[word] + self.known[rest]
         return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
 
+    def _unknown(self, pieces: set[str]) -> set[str]:
+        """Those of ``pieces`` that are not remembered."""
+        new = pieces.difference(self.known)
+        again = {p for p in new if p in self.earlier}
+        self.known.update((p, self.earlier[p]) for p in again)
+        return new - again
+
     @staticmethod
     def _parts(piece: str) -> tuple[str, str]:
         """A leading word in lower case and the punctuation after it, or nothing and the whole piece."""
@@ -77,10 +82,22 @@ class PieceEncoder:
             return low, piece[len(word) :]
         return "", piece
 
-    def _learn(self, tokenizer, pieces: list[str]) -> None:
+    def _learn_words(self, words: list[str]) -> None:
+        """Encode many words as one text, and cut the ids where the tokenizer says that a word begins."""
+        for i in range(0, len(words), 10_000):
+            some = words[i : i + 10_000]
+            got = self.whole.encode(" ".join(some), add_special_tokens=False)
+            ids, cuts = np.array(got.ids, self.dtype), np.flatnonzero(np.diff(got.word_ids, prepend=-1)) * np.dtype(self.dtype).itemsize
+            if len(cuts) != len(some):
+                self._learn(some)
+                continue
+            raw, cuts = ids.tobytes(), [*cuts.tolist(), ids.nbytes]
+            self.known.update((word, raw[a:z]) for word, a, z in zip(some, cuts, cuts[1:]))
+
+    def _learn(self, pieces: list[str]) -> None:
         for i in range(0, len(pieces), 10_000):
             some = pieces[i : i + 10_000]
-            for piece, got in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+            for piece, got in zip(some, self.whole.encode_batch_fast(some, add_special_tokens=False)):
                 self.known[piece] = np.array(got.ids, self.dtype).tobytes()
 
 
