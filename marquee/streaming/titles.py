@@ -2,32 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators.clean import last_row_per_key, title_rows
+from marquee.sources.bucketed import BucketedTable
 from marquee.sources.feeds import TITLE_COLUMNS
-from marquee.sources.versioned import VersionExistsError, current_version, publish, read_current
+from marquee.sources.versioned import VersionExistsError
 
 LATEST_TITLES_SCHEMA = "line_pos bigint, " + ", ".join(f"{c} string" for c in TITLE_COLUMNS)
 
 
+def latest_titles_table(spark: SparkSession, path: str) -> BucketedTable:
+    """The stored table with the latest title row per title id."""
+    return BucketedTable(spark, path, LATEST_TITLES_SCHEMA)
+
+
 def upsert_latest(batch: DataFrame, table_path: str, version: int) -> bool:
     """Merge title rows into the stored table, keeping the largest ``line_pos`` per title id.
 
-    The merged table is published as ``version``; if that version already
-    exists the batch was applied before and nothing is written.  Returns
-    whether a version was written.
+    Only the buckets of the batch's titles are read and rewritten.  If ``version`` already exists the batch was
+    applied before and nothing is written.  Returns whether a version was written.
     """
-    spark = batch.sparkSession
-    have = current_version(spark, table_path)
-    if have is not None and have >= version:
+    table = latest_titles_table(batch.sparkSession, table_path)
+    if table.version >= version:
         return False
-    stored = read_current(spark, table_path, LATEST_TITLES_SCHEMA)
+    touched = table.touched_by(batch)
+    stored = table.read(touched)
     merged = last_row_per_key(stored.unionByName(batch.select(*stored.columns)), "title_id")
     try:
-        publish(merged, table_path, version)
+        table.replace(merged, touched, version)
     except VersionExistsError:
         return False
     return True

@@ -1,17 +1,18 @@
 """Keep the main answer up to date by merging batches of new feed lines.
 
-A store folder holds four tables, each versioned by batch number:
+A store folder holds four tables, bucketed by title id and versioned by batch number:
 
 * ``titles``: the latest eligible movie row per title id;
 * ``crew``: the latest crew row with a director list per title id;
-* ``credits``: the distinct clean credit keys, one append-only part per batch;
+* ``credits``: the clean credit keys, to which every batch adds its own;
 * ``answer``: the stored result, keyed by ``(title_id, actor_id, actor_name)``.
 
 A batch touches the title ids that occur in its new lines.  Only those
 titles are recomputed from the stored state, and the stored answer's rows
 for them are replaced by the recomputed ones: new matches are inserted,
 changed title or crew rows update their matches, and matches that no longer
-hold are deleted.  Rows of untouched titles are carried over unchanged.  A
+hold are deleted.  Only the buckets of touched titles are read and rewritten; the files of
+all others are carried over as they are.  A
 batch whose answer version exists was applied before and is skipped; state
 versions already written for it are reused, so a merge stopped halfway is
 finished by running it again.
@@ -19,8 +20,6 @@ finished by running it again.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +37,7 @@ from marquee.operators.clean import (
 )
 from marquee.operators.relate import match_acting_directors
 from marquee.operators import skew
-from marquee.sources.versioned import current_version, list_versions, publish, read_current, version_path
+from marquee.sources.bucketed import BucketedTable
 
 TITLES_SCHEMA = "line_pos bigint, title_id string, title_type string, original_title string, start_year int, genres string"
 CREW_SCHEMA = "line_pos bigint, title_id string, directors string"
@@ -49,23 +48,23 @@ ANSWER_SCHEMA = (
 )
 
 
-def _state(
-    spark: SparkSession, path: str, batch_no: int, schema: str, build: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The state table's version for this batch, built from the previous one unless already written."""
-    if batch_no not in list_versions(spark, path):
-        publish(build(read_current(spark, path, schema)), path, batch_no)
-    return spark.read.parquet(version_path(path, batch_no))
-
-
-def _all_parts(spark: SparkSession, path: str, upto: int, schema: str) -> DataFrame:
-    parts = [version_path(path, v) for v in list_versions(spark, path) if v <= upto]
-    return spark.read.parquet(*parts) if parts else spark.createDataFrame([], schema)
+def store_tables(spark: SparkSession, store: str) -> dict[str, BucketedTable]:
+    """The store's tables by name."""
+    schemas = {"titles": TITLES_SCHEMA, "crew": CREW_SCHEMA, "credits": CREDITS_SCHEMA, "answer": ANSWER_SCHEMA}
+    return {name: BucketedTable(spark, f"{store.rstrip('/')}/{name}", schema) for name, schema in schemas.items()}
 
 
 def answer_table(spark: SparkSession, store: str) -> DataFrame:
     """The stored answer as of the last applied batch."""
-    return read_current(spark, f"{store}/answer", ANSWER_SCHEMA)
+    return store_tables(spark, store)["answer"].read()
+
+
+def _merge_latest(table: BucketedTable, new: DataFrame, batch_no: int) -> None:
+    """Keep the latest row per title in ``table``, unless this batch is already in it."""
+    if table.version < batch_no:
+        buckets = table.touched_by(new)
+        stored = table.read(buckets)
+        table.replace(last_row_per_key(stored.unionByName(new.select(*stored.columns)), "title_id"), buckets, batch_no)
 
 
 def merge_feed_batch(
@@ -83,10 +82,8 @@ def merge_feed_batch(
 
     Returns ``False`` when the batch was applied before and nothing changed.
     """
-    store = store.rstrip("/")
-    answer_path = f"{store}/answer"
-    done = current_version(spark, answer_path)
-    if done is not None and done >= batch_no:
+    tables = store_tables(spark, store)
+    if tables["answer"].version >= batch_no:
         return False
 
     new_titles = typed_titles(title_rows(lines_with_type(titles_lines, title_type)), title_type).where(F.col("start_year").between(lo, hi))
@@ -94,17 +91,10 @@ def merge_feed_batch(
     new_crew = crew_rows(crew_lines).where(F.col("title_id").isNotNull() & F.col("directors").isNotNull())
     new_credits = clean_credits(credit_lines).select("title_id", "actor_id", "actor_name").distinct()
 
-    titles = _state(
-        spark, f"{store}/titles", batch_no, TITLES_SCHEMA,
-        lambda prev: last_row_per_key(prev.unionByName(new_titles), "title_id"),
-    )
-    crew = _state(
-        spark, f"{store}/crew", batch_no, CREW_SCHEMA,
-        lambda prev: last_row_per_key(prev.unionByName(new_crew.select(*prev.columns)), "title_id"),
-    )
-    if batch_no not in list_versions(spark, f"{store}/credits"):
-        publish(new_credits, f"{store}/credits", batch_no)
-    credits = _all_parts(spark, f"{store}/credits", batch_no, CREDITS_SCHEMA)
+    _merge_latest(tables["titles"], new_titles, batch_no)
+    _merge_latest(tables["crew"], new_crew, batch_no)
+    if tables["credits"].version < batch_no:
+        tables["credits"].append(new_credits, batch_no)
 
     touched = (
         new_titles.select("title_id")
@@ -112,6 +102,8 @@ def merge_feed_batch(
         .union(new_credits.select("title_id"))
         .distinct()
     )
+    buckets = tables["answer"].touched_by(touched)
+    titles, crew, credits, answer = (tables[name].read(buckets) for name in ("titles", "crew", "credits", "answer"))
     # A title with a huge cast holds many stored credit keys; spread them.
     heavy = skew.heavy_keys(credits.select("title_id"), credits.count())
     recomputed = match_acting_directors(
@@ -119,6 +111,6 @@ def merge_feed_batch(
         skew.salted_join(credits, touched, ["title_id"], "left_semi", heavy, "actor_id"),
         crew.join(touched, "title_id", "left_semi"),
     )
-    kept = answer_table(spark, store).join(touched, "title_id", "left_anti")
-    publish(kept.unionByName(recomputed), answer_path, batch_no)
+    kept = answer.join(touched, "title_id", "left_anti")
+    tables["answer"].replace(kept.unionByName(recomputed), buckets, batch_no)
     return True

@@ -8,9 +8,8 @@ import tempfile
 from marquee.operators.self_directed import self_directed_movies
 from marquee.streaming import read_line_stream
 from marquee.streaming.credits import credit_quarantine_stream, self_directed_movies_stream
-from marquee.streaming.titles import LATEST_TITLES_SCHEMA, latest_titles_stream
+from marquee.streaming.titles import latest_titles_stream, latest_titles_table, upsert_latest
 from marquee.streaming.upsert import answer_table, merge_feed_batch
-from marquee.sources.versioned import read_current
 from tests.helpers import line_table, tsv
 
 # All titles, people and names below are made up for the test.
@@ -71,10 +70,29 @@ def test_latest_titles_stream_never_lets_an_older_line_win(spark):
     late_but_older = tsv("tt1|movie|Old|Old|0|1935|\\N|90|Drama", "tt2|short|S|S|0|1990|\\N|9|Comedy", "tconst|x|x|x|x|x|x|x|x")
     line_table(spark, late_but_older, 10).write.parquet(f"{src}/a-001")
     run()
-    got = {r["title_id"]: (r["line_pos"], r["primary_title"]) for r in read_current(spark, table, LATEST_TITLES_SCHEMA).collect()}
+    got = {r["title_id"]: (r["line_pos"], r["primary_title"]) for r in latest_titles_table(spark, table).read().collect()}
     assert got == {"tt1": (500, "New"), "tt2": (len(late_but_older[0]) + 11, "S")}
 
 
+def test_small_batch_rewrites_only_its_buckets(spark):
+    table = latest_titles_table(spark, f"{folder()}/table")
+    row = lambda pos, i, name="Old": (pos, f"tt{i}", "movie", name, name, "0", "1931", None, "90", "Drama")
+    batch = lambda *found: spark.createDataFrame(found, table.schema)
+    files = lambda: {os.path.join(at, n): os.stat(os.path.join(at, n)).st_mtime_ns for at, _, names in os.walk(f"{table.path}/data") for n in names}
+    assert upsert_latest(batch(*(row(i, i) for i in range(300))), table.path, 1)
+    before, written = table.folders(), files()
+    change = batch(row(1000, 7, "New"), row(1, 8, "Older"), row(1001, 999, "Added"))
+    assert upsert_latest(change, table.path, 2)
+    touched = table.touched_by(change)
+    assert len(before) == 64 and 1 <= len(touched) <= 3
+    assert {b for b, _ in table.folders() - before} == touched
+    assert {path: time for path, time in files().items() if path in written} == written
+    names = {r["title_id"]: r["primary_title"] for r in table.read().collect()}
+    assert names == {f"tt{i}": "Old" for i in range(300)} | {"tt7": "New", "tt999": "Added"}
+    # The same batch again changes nothing.
+    assert not upsert_latest(change, table.path, 2) and table.version == 2
+
+
 def test_credit_quarantine_stream_splits_every_line_once(spark):
     base = folder()
     lines = ["tt1,nm1,Ann", "tt1,nm1", "", "\\N,nm2,Bo", "tt2,\\N,Cy", "tt3,nm3,Di, Jr.", "tt1,nm1,Ann"]
