@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.fields import id_list, parse_year
-from marquee.operators.clean import clean_credits, clean_crew, last_row_per_key, title_rows
+from marquee.operators.clean import clean_credits, clean_crew, compact_rows, last_row_per_key, title_rows
 from marquee.operators.ingest import credits_quarantine, crew_quarantine, titles_quarantine
 from marquee.operators.lists import director_pairs
 from marquee.operators.skew import heavy_credit_keys, salted_join
@@ -103,3 +103,58 @@ def _row_changes(old: DataFrame, new: DataFrame, name: str) -> DataFrame:
     both = packed(old, "old").join(packed(new, "new"), "title_id", "full").where(~F.col("old").eqNullSafe(F.col("new")))
     kind = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
     return both.select("title_id", kind.alias(name))
+
+
+def person_catalog(titles_lines: DataFrame, credit_lines: DataFrame, crew_lines: DataFrame) -> DataFrame:
+    """One typed row per person who acts in or directs a title: name, numbers of titles, active years and genres.
+
+    The name is the one credited in the most titles.  A person's titles are counted in each task first, so people with very
+    many titles cost one row per task; genres are distinct before they are gathered.
+    """
+    credits = clean_credits(credit_lines).select("title_id", F.col("actor_id").alias("person_id"), "actor_name")
+    directing = director_pairs(clean_crew(crew_lines)).select("title_id", F.col("director_id").alias("person_id"))
+    spelled = credits.where("actor_name != ''").distinct().groupBy("person_id", "actor_name").agg(F.count(F.lit(1)).alias("n"))
+    names = spelled.groupBy("person_id").agg(F.min(F.struct(-F.col("n"), "actor_name"))["actor_name"].alias("name"))
+    role = lambda rows, acts: rows.select("title_id", "person_id", F.lit(acts).alias("acts"))
+    roles = role(credits, True).union(role(directing, False)).groupBy("title_id", "person_id").agg(
+        F.bool_or("acts").alias("acts"), F.bool_or(~F.col("acts")).alias("directs")
+    )
+    titles = latest_title_rows(titles_lines).select("title_id", parse_year("start_year").alias("year"), id_list("genres").alias("genres"))
+    known = salted_join(roles, titles, ["title_id"], "left", heavy_credit_keys(credit_lines, 1), "person_id")
+    told = known.groupBy("person_id").agg(
+        F.count_if("acts").alias("n_acted"),
+        F.count_if("directs").alias("n_directed"),
+        F.count_if(F.col("acts") & F.col("directs")).alias("n_both"),
+        F.min(F.when(F.col("acts"), F.col("year"))).alias("first_acted_year"),
+        F.min(F.when(F.col("directs"), F.col("year"))).alias("first_directed_year"),
+        F.max("year").alias("last_year"),
+    )
+    genres = known.select("person_id", F.explode("genres").alias("genre")).distinct().groupBy("person_id").agg(
+        F.sort_array(F.collect_list("genre")).alias("genres")
+    )
+    return told.join(names, "person_id", "left").join(genres, "person_id", "left").select(
+        "person_id",
+        "name",
+        *(c for c in told.columns if c != "person_id"),
+        F.coalesce("genres", F.array().cast("array<string>")).alias("genres"),
+    )
+
+
+def title_feed_differences(titles_lines: DataFrame, compact_lines: DataFrame) -> DataFrame:
+    """``title_id, field, basics_value, compact_value`` where the full and the compact title feed disagree.
+
+    A title that only one feed has gives one row with field ``title_id``.  Years are compared as years.
+    """
+    fields = ["title_type", "title", "start_year", "genres"]
+    compact = last_row_per_key(compact_rows(compact_lines).where(F.col("title_id").isNotNull()), "title_id")
+    basics = latest_title_rows(titles_lines).withColumnRenamed("original_title", "title")
+    side = lambda rows, name: rows.select("title_id", F.struct("title_id", *fields).alias(name))
+    both = side(basics, "b").join(side(compact, "c"), "title_id", "full")
+    pair = lambda field, differ: F.when(
+        differ, F.struct(F.lit(field).alias("field"), F.col(f"b.{field}").alias("basics_value"), F.col(f"c.{field}").alias("compact_value"))
+    )
+    one_feed = F.col("b").isNull() | F.col("c").isNull()
+    stated = lambda name, field: parse_year(f"{name}.{field}") if field == "start_year" else F.col(f"{name}.{field}")
+    unlike = [pair(field, ~one_feed & ~stated("b", field).eqNullSafe(stated("c", field))) for field in fields]
+    found = F.array_compact(F.array(pair("title_id", one_feed), *unlike))
+    return both.select("title_id", F.inline(found))

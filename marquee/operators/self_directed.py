@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.fields import id_list
+from marquee.functions.fields import id_list, parse_year
 from marquee.operators.clean import (
     DEFAULT_FIRST_YEAR,
     DEFAULT_LAST_YEAR,
@@ -13,8 +16,11 @@ from marquee.operators.clean import (
     TITLE_KEY_FIELDS,
     clean_credits,
     clean_crew,
+    credit_rows,
     eligible_titles,
+    last_row_per_key,
     latest_titles,
+    title_rows,
 )
 from marquee.operators.relate import RESULT_COLUMNS, match_acting_directors
 from marquee.operators.skew import heavy_credit_keys, salted_join
@@ -106,3 +112,32 @@ def director_id_near_misses(credit_lines: DataFrame, crew_lines: DataFrame) -> D
     heavy = heavy_credit_keys(credit_lines, 2)
     matched = salted_join(credits, loose, ["title_id", "actor_id"], "inner", heavy, "line_pos")
     return matched.select("title_id", "director_id", "actor_id", "actor_name").distinct()
+
+
+def self_directed_exclusions(titles_lines: DataFrame, credit_lines: DataFrame, crew_lines: DataFrame) -> DataFrame:
+    """``title_id, actor_id, reasons`` of everyone who directs and acts in a title but is not in the main answer.
+
+    ``reasons`` lists every rule that keeps them out: ``no title``, or by the title's latest row ``missing value``, ``type`` and
+    ``year``, and ``no name`` if no credit of theirs in the title has one.  A title with any eligible row has no title reason.
+    """
+    credits = credit_rows(credit_lines).where(F.col("title_id").isNotNull() & F.col("actor_id").isNotNull())
+    acting = credits.groupBy("title_id", "actor_id").agg(F.bool_and(F.col("actor_name").isNull()).alias("unnamed"))
+    listed = F.explode(F.array_distinct(id_list("directors"))).alias("actor_id")
+    candidates = acting.join(clean_crew(crew_lines).select("title_id", listed), ["title_id", "actor_id"], "left_semi")
+    latest = last_row_per_key(title_rows(titles_lines).where(F.col("title_id").isNotNull()), "title_id")
+    year = parse_year("start_year").between(DEFAULT_FIRST_YEAR, DEFAULT_LAST_YEAR)
+    missing = reduce(or_, (F.col(c).isNull() for c in TITLE_KEY_FIELDS))
+    reason = lambda text, holds: F.when(holds, F.lit(text))
+    faults = latest.select(
+        "title_id",
+        F.array(
+            reason("missing value", missing),
+            reason("type", F.col("title_type") != DEFAULT_TITLE_TYPE),
+            reason("year", F.col("start_year").isNotNull() & ~F.coalesce(year, F.lit(False))),
+        ).alias("faults"),
+    )
+    eligible = eligible_titles(titles_lines).select("title_id", F.lit(True).alias("eligible"))
+    judged = candidates.join(faults, "title_id", "left").join(eligible, "title_id", "left")
+    of_title = F.when(F.col("eligible"), F.array().cast("array<string>")).otherwise(F.coalesce("faults", F.array(F.lit("no title"))))
+    reasons = F.array_compact(F.concat(of_title, F.array(reason("no name", F.col("unnamed")))))
+    return judged.select("title_id", "actor_id", reasons.alias("reasons")).where(F.size("reasons") > 0)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import catalog as ops
+from marquee.operators import relink
 from marquee.plans.feed_sql import FEED_RELATIONS_SQL
 from marquee.session import scratch_path
 from marquee.sources.feeds import Feeds
-from marquee.sources.versioned import publish_together, read_current
+from marquee.sources.versioned import publish, publish_together, read_current
 
 
 def publish_catalog(titles_lines: DataFrame, credit_lines: DataFrame, crew_lines: DataFrame, path: str) -> int:
@@ -37,6 +38,25 @@ def catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
     return ops.catalog_changes(earlier, (f.titles, f.credits, f.crew))
 
 
+def person_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish one typed row per person as a new version of the person table, and read it back."""
+    f, path = Feeds(spark, folder), scratch_path(spark, "person-catalog")
+    publish(ops.person_catalog(f.titles, f.credits, f.crew), path)
+    return read_current(spark, path)
+
+
+def title_feed_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the full and the compact title feed disagree, field by field."""
+    f = Feeds(spark, folder)
+    return ops.title_feed_differences(f.titles, f.compact)
+
+
+def title_relinks(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles withdrawn since the earlier snapshot, with the titles that probably continue them."""
+    f = Feeds(spark, folder)
+    return relink.title_relinks(f.lines("title_basics_prior"), f.titles)
+
+
 _PEOPLE_SQL = FEED_RELATIONS_SQL + """
 , latest AS (
   SELECT *, CASE WHEN regexp_full_match(start_year, '[+-]?[0-9]+') THEN TRY_CAST(start_year AS INTEGER) END AS year
@@ -65,3 +85,61 @@ FROM directing d JOIN acting a ON a.title_id = d.title_id AND a.actor_id <> d.di
 LEFT JOIN latest t ON t.title_id = d.title_id
 GROUP BY d.director_id, a.actor_id
 """
+PERSON_CATALOG_SQL = _PEOPLE_SQL + """
+, spelled AS (
+  SELECT actor_id, actor_name, count(DISTINCT title_id) AS n FROM clean_credits WHERE actor_name <> '' GROUP BY ALL),
+names AS (
+  SELECT actor_id, actor_name FROM spelled
+  QUALIFY row_number() OVER (PARTITION BY actor_id ORDER BY n DESC, actor_name) = 1),
+roles AS (
+  SELECT title_id, person_id, bool_or(acts) AS acts, bool_or(NOT acts) AS directs
+  FROM (SELECT title_id, actor_id AS person_id, true AS acts FROM acting
+        UNION ALL SELECT title_id, director_id, false FROM directing)
+  GROUP BY ALL),
+known AS (SELECT r.*, t.year, t.genres FROM roles r LEFT JOIN latest t ON t.title_id = r.title_id),
+kinds AS (
+  SELECT person_id, list(DISTINCT genre ORDER BY genre) AS genres
+  FROM (SELECT person_id, unnest(string_split(genres, ',')) AS genre FROM known) WHERE genre <> '' GROUP BY person_id)
+SELECT k.person_id, any_value(n.actor_name) AS name,
+       count(*) FILTER (acts) AS n_acted, count(*) FILTER (directs) AS n_directed, count(*) FILTER (acts AND directs) AS n_both,
+       min(year) FILTER (acts) AS first_acted_year, min(year) FILTER (directs) AS first_directed_year, max(year) AS last_year,
+       coalesce(any_value(g.genres), CAST([] AS VARCHAR[])) AS genres
+FROM known k LEFT JOIN names n ON n.actor_id = k.person_id LEFT JOIN kinds g ON g.person_id = k.person_id
+GROUP BY k.person_id
+"""
+TITLE_FEED_DIFFERENCES_SQL = _PEOPLE_SQL + """
+, compact AS (
+  SELECT *, CASE WHEN regexp_full_match(start_year, '[+-]?[0-9]+') THEN TRY_CAST(start_year AS INTEGER) END AS year
+  FROM compact_rows WHERE title_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY title_id ORDER BY line_pos DESC) = 1),
+both_feeds AS (SELECT b, c FROM latest b FULL JOIN compact c ON b.title_id = c.title_id)
+SELECT coalesce(b.title_id, c.title_id) AS title_id, 'title_id' AS field, b.title_id AS basics_value, c.title_id AS compact_value
+FROM both_feeds WHERE b.title_id IS NULL OR c.title_id IS NULL
+UNION ALL SELECT b.title_id, 'title_type', b.title_type, c.title_type FROM both_feeds
+WHERE b.title_id = c.title_id AND b.title_type IS DISTINCT FROM c.title_type
+UNION ALL SELECT b.title_id, 'title', b.original_title, c.title FROM both_feeds
+WHERE b.title_id = c.title_id AND b.original_title IS DISTINCT FROM c.title
+UNION ALL SELECT b.title_id, 'start_year', b.start_year, c.start_year FROM both_feeds
+WHERE b.title_id = c.title_id AND b.year IS DISTINCT FROM c.year
+UNION ALL SELECT b.title_id, 'genres', b.genres, c.genres FROM both_feeds
+WHERE b.title_id = c.title_id AND b.genres IS DISTINCT FROM c.genres
+"""
+TITLE_RELINKS_SQL = r"""
+WITH line AS (
+  SELECT 'old' AS side, line_pos, string_split(rtrim(line_text, chr(9)), chr(9)) AS f FROM title_basics_prior
+  UNION ALL SELECT 'new', line_pos, string_split(rtrim(line_text, chr(9)), chr(9)) FROM title_basics),
+latest AS (
+  SELECT side, f[1] AS title_id, f[2] AS title_type, f[4] AS name, f[6] AS year FROM line
+  WHERE len(f) >= 9 AND f[1] NOT IN ('tconst', chr(92) || 'N')
+  QUALIFY row_number() OVER (PARTITION BY side, f[1] ORDER BY line_pos DESC) = 1),
+named AS (
+  SELECT side, title_id, title_type, TRY_CAST(year AS INTEGER) AS year,
+         list_distinct(list_filter(string_split(lower(name), ' '), lambda w: w <> '')) AS words
+  FROM latest
+  WHERE title_type <> chr(92) || 'N' AND name <> chr(92) || 'N' AND regexp_full_match(year, '[+-]?[0-9]+'))
+SELECT o.title_id AS old_title_id, n.title_id AS new_title_id,
+       len(list_intersect(o.words, n.words)) / len(list_distinct(list_concat(o.words, n.words))) AS similarity
+FROM named o JOIN named n ON o.title_type = n.title_type AND abs(o.year - n.year) <= 1
+WHERE o.side = 'old' AND n.side = 'new' AND len(o.words) > 0 AND similarity >= 0.8
+  AND o.title_id NOT IN (SELECT title_id FROM latest WHERE side = 'new')
+"""

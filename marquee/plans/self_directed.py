@@ -40,6 +40,12 @@ def director_id_near_misses(spark: SparkSession, folder: str) -> DataFrame:
     return ops.director_id_near_misses(f.credits, f.crew)
 
 
+def self_directed_exclusions(spark: SparkSession, folder: str) -> DataFrame:
+    """Why people who direct and act in a title are not in the main answer, with every rule that keeps them out."""
+    f = Feeds(spark, folder)
+    return ops.self_directed_exclusions(f.titles, f.credits, f.crew)
+
+
 SELF_DIRECTED_MOVIES_SQL = FEED_RELATIONS_SQL + "SELECT * FROM self_directed"
 
 SELF_DIRECTED_TITLES_SQL = FEED_RELATIONS_SQL + """
@@ -69,3 +75,25 @@ SELECT DISTINCT n.title_id, n.director_id, c.actor_id, c.actor_name
 FROM entries n JOIN clean_credits c ON c.title_id = n.title_id AND c.actor_id = trim(n.director_id)
 WHERE trim(n.director_id) <> n.director_id
 """
+
+SELF_DIRECTED_EXCLUSIONS_SQL = FEED_RELATIONS_SQL + """
+, candidates AS (
+  SELECT title_id, actor_id, bool_and(actor_name IS NULL) AS unnamed
+  FROM credit_rows WHERE title_id IS NOT NULL AND actor_id IS NOT NULL
+    AND (title_id, actor_id) IN (SELECT title_id, unnest(string_split(directors, ',')) FROM clean_crew)
+  GROUP BY ALL),
+latest AS (
+  SELECT *, CASE WHEN regexp_full_match(start_year, '[+-]?[0-9]+') THEN TRY_CAST(start_year AS INTEGER) END AS year
+  FROM title_rows WHERE title_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY title_id ORDER BY line_pos DESC) = 1),
+judged AS (
+  SELECT c.title_id, c.actor_id, list_filter([
+    CASE WHEN e.title_id IS NULL AND l.title_id IS NULL THEN 'no title' END,
+    CASE WHEN e.title_id IS NULL AND l.title_id IS NOT NULL AND
+      (l.title_type IS NULL OR l.original_title IS NULL OR l.start_year IS NULL OR l.genres IS NULL) THEN 'missing value' END,
+    CASE WHEN e.title_id IS NULL AND l.title_type <> 'movie' THEN 'type' END,
+    CASE WHEN e.title_id IS NULL AND l.start_year IS NOT NULL AND (l.year IS NULL OR l.year NOT BETWEEN 1931 AND 1940) THEN 'year' END,
+    CASE WHEN c.unnamed THEN 'no name' END], lambda r: r IS NOT NULL) AS reasons
+  FROM candidates c LEFT JOIN latest l ON l.title_id = c.title_id LEFT JOIN eligible e ON e.title_id = c.title_id)
+SELECT * FROM judged WHERE len(reasons) > 0
+"""

@@ -9,6 +9,7 @@ from tests.compare import assert_same_rows
 JOBS = {
     "self_directed": [
         "self_directed_movies", "self_directed_last_credit", "self_directed_titles", "director_id_near_misses",
+        "self_directed_exclusions",
     ],
     "relations": [
         "actor_director_credits", "actor_director_credits_titled", "join_title_credits_crew",
@@ -38,7 +39,9 @@ JOBS = {
         "self_directed_movies_report", "self_directed_last_credit_report", "actor_director_credits_report",
         "write_report_roundtrip", "format_report_lines_both",
     ],
-    "catalog": ["title_catalog", "director_actor_collaborations"],
+    "catalog": [
+        "title_catalog", "director_actor_collaborations", "person_catalog", "title_feed_differences", "title_relinks",
+    ],
     "ingest": ["ingest_titles_table", "ingest_credits_table", "ingest_crew_table"],
 }
 CASES = [(m, j) for m, jobs in JOBS.items() for j in jobs]
