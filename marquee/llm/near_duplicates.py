@@ -22,6 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -155,24 +156,38 @@ def _linked_in_block(block: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
+def packed_texts(texts: DataFrame) -> DataFrame:
+    """``id, packed`` of ``texts`` (``id, text``): compressed by itself, a text takes less room in every shuffle it goes through."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=3)
+        for batch in batches:
+            packed = [packer.compress(text.as_py().encode("utf-8", "replace")) for text in batch.column("text")]
+            yield pa.record_batch([batch.column("id"), pa.array(packed, pa.binary())], names=["id", "packed"])
+
+    return texts.mapInArrow(pack, "id bigint, packed binary")
+
+
 def confirmed_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``pairs`` whose texts (``id, text``) are similar enough."""
+    """The ``pairs`` whose texts (``id, packed``) are similar enough."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
-        regions = lambda text: shingle_regions(*hasher.words([text.encode("utf-8", "replace")]))[0]
+        hasher, unpacker = WordHasher(), zstandard.ZstdDecompressor()
+        regions = lambda packed: shingle_regions(*hasher.words([unpacker.decompress(packed.as_py())]))[0]
         last, of_last = None, None
         for batch in batches:
             alike = []
             for a, text_a, text_b in zip(batch.column("a").to_pylist(), batch.column("text_a"), batch.column("text_b")):
                 if a != last or of_last is None:
-                    last, of_last = a, regions(text_a.as_py())
-                alike.append(weighted_jaccard(of_last, regions(text_b.as_py())) >= SIMILARITY)
+                    last, of_last = a, regions(text_a)
+                alike.append(weighted_jaccard(of_last, regions(text_b)) >= SIMILARITY)
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    one = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-    other = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(other, "b").join(one, "a").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
+    # Both joins deal the same table by the same column, so Spark shuffles the texts once for both.
+    one, other = texts.alias("one"), texts.alias("other")
+    joined = pairs.join(other, F.col("b") == F.col("other.id")).join(one, F.col("a") == F.col("one.id"))
+    both = joined.select("a", "b", F.col("one.packed").alias("text_a"), F.col("other.packed").alias("text_b"))
+    return both.mapInArrow(compare, "a bigint, b bigint")
 
 
 def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -192,7 +207,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     rows = distinct.select(F.explode("bands").alias("bucket"), "id", F.col("id").alias("group"))
     pairs = stored(candidate_pairs(rows), "candidate-pairs")
     compared = texts_of(docs, pairs.select(F.col("a").alias("id")).union(pairs.select("b")))
-    links = stored(confirmed_links(pairs, stored(compared, "compared-texts")), "links")
+    links = stored(confirmed_links(pairs, stored(packed_texts(compared), "compared-texts")), "links")
     groups = connected_groups(links)
     grouped = rows.drop("group").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     left = stored(undecided_buckets(grouped), "undecided-buckets")
