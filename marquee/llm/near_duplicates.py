@@ -101,10 +101,10 @@ def linkable_texts(texts: DataFrame) -> DataFrame:
     """``id, shingles`` of the ``texts`` that share enough shingles with the others to be similar to one."""
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
+        hasher, unpacker = WordHasher(), zstandard.ZstdDecompressor()
         for batch in batches:
-            for one, text in zip(batch.column("id"), batch.column("text")):
-                regions = shingle_regions(*hasher.words([text.as_py().encode("utf-8", "replace")]))[0]
+            for one, packed in zip(batch.column("id"), batch.column("packed")):
+                regions = shingle_regions(*hasher.words([unpacker.decompress(packed.as_py())]))[0]
                 lists = pa.ListArray.from_arrays(pa.array([0, len(regions)], pa.int32()), pa.array(regions.astype(np.int64)))
                 yield pa.record_batch([pa.array([one.as_py()], pa.int64()), lists], names=["id", "shingles"])
 
@@ -156,16 +156,16 @@ def _linked_in_block(block: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def packed_texts(texts: DataFrame) -> DataFrame:
-    """``id, packed`` of ``texts`` (``id, text``): compressed by itself, a text takes less room in every shuffle it goes through."""
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """``id, packed`` of every document: compressed by itself, a text takes less room in every shuffle it goes through."""
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=3)
         for batch in batches:
-            packed = [packer.compress(text.as_py().encode("utf-8", "replace")) for text in batch.column("text")]
+            packed = [packer.compress((text.as_py() or "").encode("utf-8", "replace")) for text in batch.column("text")]
             yield pa.record_batch([batch.column("id"), pa.array(packed, pa.binary())], names=["id", "packed"])
 
-    return texts.mapInArrow(pack, "id bigint, packed binary")
+    return docs.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("string")).mapInArrow(pack, "id bigint, packed binary")
 
 
 def confirmed_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -191,8 +191,8 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``id, text`` of the documents whose ``id`` is listed in ``ids``."""
-    return docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(ids.select("id").distinct(), "id", "left_semi")
+    """``id, packed`` of the documents whose ``id`` is listed in ``ids``."""
+    return packed_texts(docs).join(ids.select("id").distinct(), "id", "left_semi")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -207,7 +207,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     rows = distinct.select(F.explode("bands").alias("bucket"), "id", F.col("id").alias("group"))
     pairs = stored(candidate_pairs(rows), "candidate-pairs")
     compared = texts_of(docs, pairs.select(F.col("a").alias("id")).union(pairs.select("b")))
-    links = stored(confirmed_links(pairs, stored(packed_texts(compared), "compared-texts")), "links")
+    links = stored(confirmed_links(pairs, stored(compared, "compared-texts")), "links")
     groups = connected_groups(links)
     grouped = rows.drop("group").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     left = stored(undecided_buckets(grouped), "undecided-buckets")
