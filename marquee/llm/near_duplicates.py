@@ -32,6 +32,8 @@ from marquee.llm.storage import stored
 
 BANDS, BAND_DARTS, SIMILARITY = 20, 4, 0.8
 SMALL, SHARE = 8, 500
+# Texts compressed before they are handed on.
+PACKED_ROWS = 500
 # Shingles on either side of a block of texts compared at once.
 BLOCK_SHINGLES = 500_000
 
@@ -160,10 +162,12 @@ def packed_texts(docs: DataFrame) -> DataFrame:
     """``id, packed`` of every document: compressed by itself, a text takes less room in every shuffle it goes through."""
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = zstandard.ZstdCompressor(level=3)
-        for batch in batches:
-            packed = [packer.compress((text.as_py() or "").encode("utf-8", "replace")) for text in batch.column("text")]
-            yield pa.record_batch([batch.column("id"), pa.array(packed, pa.binary())], names=["id", "packed"])
+        packer = zstandard.ZstdCompressor(level=1)
+        for whole in batches:
+            for at in range(0, whole.num_rows, PACKED_ROWS):
+                batch = whole.slice(at, PACKED_ROWS)
+                packed = [packer.compress((text.as_py() or "").encode("utf-8", "replace")) for text in batch.column("text")]
+                yield pa.record_batch([batch.column("id"), pa.array(packed, pa.binary())], names=["id", "packed"])
 
     return docs.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("string")).mapInArrow(pack, "id bigint, packed binary")
 
