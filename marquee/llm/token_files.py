@@ -40,7 +40,7 @@ MANIFEST = "_manifest.json"
 
 
 class PieceEncoder:
-    """Token ids of whole texts, encoding each distinct word once per worker process.
+    """Token ids of whole texts, encoding a word again only after many others.
 
     Fits tokenizers that drop white space and never join characters across it, that
     take a run of letters as one word and put texts in lower case, as
@@ -51,6 +51,10 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.whole, self.dtype = Tokenizer.from_str(tokenizer_json), dtype
+        self.forget()
+
+    def forget(self) -> None:
+        """Free the memory of all remembered pieces."""
         self.known: dict[str, bytes] = {"": b""}
         self.earlier: dict[str, bytes] = {}
 
@@ -103,7 +107,7 @@ class PieceEncoder:
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str, dtype: str) -> PieceEncoder:
-    """One encoder per worker process, so that its words last from task to task."""
+    """One encoder per worker process, so that the vocabulary is read once."""
     return PieceEncoder(tokenizer_json, dtype)
 
 
@@ -156,6 +160,9 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> tuple
                         "ids": pa.array(ids, pa.binary()),
                     }
                 )
+        if by_piece:
+            # The worker goes on to other jobs, which need the memory.
+            _encoder(shared.value, dtype).forget()
 
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     return rows.mapInArrow(encode, "doc_id bigint, n_tokens bigint, ids binary"), dtype
