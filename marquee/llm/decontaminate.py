@@ -5,14 +5,16 @@ Two strings of about ``m`` characters within ``k`` edits share at least
 less item position).  Shared q-grams are therefore counted per overlapping band of
 diagonals; a stretch with enough of them may hold a passage, and a banded alignment
 decides.  A passage is 80 characters of an item, or the whole of a shorter one, with at
-most one edit in 16; letter case and the kind of blank do not matter.
+most one edit in 16; letter case and the kind of blank do not matter.  Items under
+:data:`MIN_PASSAGE` characters would match inside other words by chance: they count where they
+stand whole, without edits, between word bounds.
 
 The benchmark is the query set: it is indexed in blocks of bounded size, and all documents
 are compared with each block.  Only the block's index is sent to the workers.
 
-Defined results: null texts hold nothing and match nothing; items under
-:data:`MIN_PASSAGE` characters would match by chance and are left out; repeated documents and repeated
-items each give their own rows; an empty table gives an empty result; other columns are ignored.
+Defined results: null texts hold nothing and match nothing, nor do items without a letter or digit;
+repeated documents and repeated items each give their own rows; an empty table gives an empty
+result; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -20,9 +22,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Q, PASSAGE, CHARS_PER_EDIT, MIN_PASSAGE = 12, 80, 16, 24
@@ -60,12 +63,48 @@ def budget(length: int) -> tuple[int, int, int]:
     return m, edits, m - Q + 1 - edits * Q
 
 
+def as_text(codes: np.ndarray) -> str:
+    return codes.astype(np.uint32).tobytes().decode("utf-32-le", "surrogatepass")
+
+
+class ShortItems:
+    """Items too short for q-grams, found whole between word bounds."""
+
+    def __init__(self, ids: list[int], texts: list[str]):
+        by_text: dict[str, list[int]] = {}
+        for item_id, text in zip(ids, texts):
+            item = as_text(folded(text)).strip()
+            if any(c.isalnum() for c in item):
+                by_text.setdefault(item, []).append(item_id)
+        self.items = ahocorasick.Automaton()
+        for item, same in by_text.items():
+            self.items.add_word(item, (len(item), same))
+        self.items.make_automaton()
+
+    def passages(self, codes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """``(item id, start, end, 0)`` for each item in the text, at its first place."""
+        if not len(self.items):
+            return
+        text, seen = as_text(codes), set()
+        for last, (size, ids) in self.items.iter(text):
+            start, end = last + 1 - size, last + 1
+            inside_word = (start and text[start - 1].isalnum() and text[start].isalnum()) or (
+                text[last].isalnum() and text[end : end + 1].isalnum()
+            )
+            if not inside_word and text[start:end] not in seen:
+                seen.add(text[start:end])
+                yield from ((item_id, start, end, 0) for item_id in ids)
+
+
 class ItemIndex:
-    """The q-grams of one block of items."""
+    """One block of items: the q-grams of long ones, and the short ones as they are."""
 
     def __init__(self, ids: list[int], texts: list[str]):
-        self.ids, self.codes = ids, [folded(t) for t in texts]
-        grams = [gram_hashes(c) for c in self.codes]
+        short = [len(t) < MIN_PASSAGE for t in texts]
+        self.short = ShortItems(*([x for x, s in zip(column, short) if s] for column in (ids, texts)))
+        self.ids = [i for i, s in zip(ids, short) if not s]
+        self.codes = [folded(t) for t, s in zip(texts, short) if not s]
+        grams = [gram_hashes(c) for c in self.codes] or [np.zeros(0, np.uint64)]
         hashes = np.concatenate(grams)
         item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
         place = np.concatenate([np.arange(len(g)) for g in grams])
@@ -87,11 +126,15 @@ class ItemIndex:
     def passages(self, text: str) -> Iterator[tuple[int, int, int, int]]:
         """``(item id, start, end, edits)`` for each item with a passage in the text."""
         codes = folded(text)
+        yield from self.short.passages(codes)
         at, item, place = self.hits(codes)
-        for i in np.unique(item):
-            mine = item == i
+        order = np.argsort(item, kind="stable")
+        at, item, place = at[order], item[order], place[order]
+        edges = np.flatnonzero(np.diff(item, prepend=-1))
+        for first, end in zip(edges, np.append(edges[1:], len(item))):
+            i = item[first]
             m, edits, least = budget(len(self.codes[i]))
-            if mine.sum() >= least and (found := self._aligned(codes, i, at[mine], place[mine], m, edits, least)):
+            if end - first >= least and (found := self._aligned(codes, i, at[first:end], place[first:end], m, edits, least)):
                 yield self.ids[i], *found
 
     def _aligned(self, codes, i, at, place, m, edits, least) -> tuple[int, int, int] | None:
@@ -136,14 +179,16 @@ def banded_edits(passages: np.ndarray, texts: np.ndarray, edits: int) -> int:
 
 
 def item_blocks(items: DataFrame) -> Iterator[ItemIndex]:
-    """Indexes over blocks of items, each of about :data:`BLOCK_CHARS` characters."""
-    rows = items.select(F.col("item_id").cast("bigint"), F.col("text").cast("string").alias("text"))
-    rows = rows.where(F.length("text") >= MIN_PASSAGE)
-    upto = F.sum(F.length("text")).over(Window.orderBy("item_id", "text").rowsBetween(Window.unboundedPreceding, 0))
-    numbered = rows.withColumn("block", F.floor(upto / BLOCK_CHARS))
-    for block in sorted(r["block"] for r in numbered.select("block").distinct().collect()):
-        some = numbered.where(F.col("block") == block).collect()
-        yield ItemIndex([r["item_id"] for r in some], [r["text"] for r in some])
+    """Indexes over blocks of items, each of about :data:`BLOCK_CHARS` characters.
+
+    A hash of the item decides its block, so only one block at a time leaves the cluster.
+    """
+    rows = items.select(F.col("item_id").cast("bigint"), F.col("text").cast("string").alias("text")).where("length(text) > 0")
+    blocks = -(-(rows.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS)
+    for block in range(blocks):
+        some = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        if some:
+            yield ItemIndex([r["item_id"] for r in some], [r["text"] for r in some])
 
 
 def benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
