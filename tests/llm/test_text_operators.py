@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -234,9 +235,24 @@ def test_shards_are_near_equal_in_bytes(documents):
     assert kd_shards.shard_documents(documents([]), 6).count() == 0
 
 
+@pytest.mark.parametrize("hot", [0, 200, 900])
+def test_equal_texts_share_a_shard(documents, hot):
+    texts = [prose(i % 600 if i % 3 else i, 40) for i in range(1500)] + [prose(7, 40)] * hot + [None, "", None]
+    rows = kd_shards.shard_documents(documents(texts, sources=["ab"[i % 3 == 0] for i in range(len(texts))]), 5).collect()
+    shards, sizes = {}, dict.fromkeys(range(5), 0)
+    for r in rows:
+        shards.setdefault(texts[r["doc_id"]] or "", set()).add(r["shard"])
+        sizes[r["shard"]] += r["size"]
+    assert len(rows) == len(texts) and all(len(s) == 1 for s in shards.values())
+    alone = max(sizes.values()) if hot == 900 else None  # more than a fifth of all bytes
+    others = [n for n in sizes.values() if n != alone]
+    assert max(others) < 1.03 * min(others)
+    assert alone is None or alone <= 1.01 * sum(len(t or "") + 1 for t in texts if t == texts[1500])
+
+
 def test_sources_with_a_common_beginning_are_separated(documents):
     sources = [f"crawl-{2023 + i % 2}" for i in range(1000)]
-    rows = kd_shards.shard_documents(documents(["same size"] * 1000, sources=sources), 2).collect()
+    rows = kd_shards.shard_documents(documents([f"same size {i:04}" for i in range(1000)], sources=sources), 2).collect()
     assert len(rows) == 1000 and sum(r["shard"] == r["doc_id"] % 2 for r in rows) > 980
 
 
@@ -309,6 +325,21 @@ def test_benchmark_passages_with_edits(spark, documents):
     assert decontaminate.benchmark_passages(documents([]), table).count() == 0
 
 
+def test_short_benchmark_items_match_whole_between_word_bounds(spark, documents, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 60)
+    items = ["Who was Ada?", "who was ada?", "42", "x", " ", "...", None, "über uns", "a line of 23 characters", prose(3, 30)]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    texts = ["so WHO\nwas Ada? asked", "who was Adam?", "142 or 42nd", "it is 42.", "42", "Über uns", "drüber uns", "x-ray", *items, *ODD]
+
+    def plainly(text, item):
+        item, text = (" ".join(re.split(r"[\x00-\x20]", x.lower())) for x in (item.strip(), text))
+        return any(c.isalnum() for c in item) and re.search(rf"(?<![^\W_]){re.escape(item)}(?![^\W_])" if item[-1].isalnum() else re.escape(item), text)
+
+    got = {(r["doc_id"], r["item_id"]) for r in decontaminate.benchmark_passages(documents(texts), table).collect()}
+    want = {(d, i) for d, t in enumerate(texts) for i, x in enumerate(items) if t and x and i < 9 and plainly(t, x)}
+    assert got == want | {(17, 9)} and {(0, 0), (0, 1), (3, 2), (4, 2), (5, 7), (7, 3)} <= got
+
+
 def test_pipeline_stages_keep_documents_without_an_id(spark, tmp_path):
     item = prose(70, 40, 60)
     spark.createDataFrame([(0, item)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
