@@ -2,11 +2,11 @@
 
 Each source's documents, in a fixed pseudorandom order, are one stream of words
 packed into blocks of equal length.  The mix is a list of slots over a number
-of output shards.  All sources' draws share one pool of slots that an index
-permutation scatters over the shards: a shard's counts per source are a multinomial
-draw that is conditioned on the totals, so every shard has the mix in expectation and
-the whole has it to within a block.  A second permutation per source turns its n-th
-draw into a block; a source drawn more often than it has blocks starts over, so no block
+of output shards.  Every slot draws its source by the sources' shares, from a seeded hash of
+its number, so a shard's counts per source are a multinomial draw.  Over all shards these counts
+miss a source's target by chance: what a source has drawn beyond it, in the last
+shards, goes to the sources that are short of theirs.  A pseudorandom permutation per source
+turns its n-th draw into a block; a source drawn more often than it has blocks starts over, so no block
 comes up a second time before every other has come up once.
 
 Targets follow the weights, but stop at ``max_repeats`` times a source's size; what
@@ -28,8 +28,10 @@ from marquee.llm.storage import stored
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS, SHARE, MAX_REPEATS = (3, 1, 2), 1.5, 2
 BLOCK_WORDS, SLOTS_PER_SHARD = 128, 8192
-# Draws generated by one task at a time.
-CHUNK = 50_000
+# Slots drawn by one task.
+TASK_SLOTS = 500_000
+# Parts of the range of all draws by which a slot looks up its source.
+PARTS = 1024
 # Primes above any number of blocks: multiplying by one permutes 0..n-1 for every smaller n.
 STRIDES = (1_000_000_000_039, 1_000_000_000_061, 1_000_000_000_063, 1_000_000_000_091)
 
@@ -78,10 +80,10 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
     )
 
 
-def draw_slots(sources: DataFrame, block_words: int = BLOCK_WORDS, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """The mix: ``shard, slot, source_key, block``, one row per drawn block.
+def planned_draws(sources: DataFrame, block_words: int = BLOCK_WORDS, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """``source_key, blocks, draws, base``: how many blocks each source has and the mix takes from it.
 
-    ``sources`` has ``source_key, source_size, target``.
+    ``sources`` has ``source_key, source_size, target``; ``base`` sums the draws of the sources before.
     """
     blocks = F.ceil(F.col("source_size") / F.lit(block_words)).cast("bigint")
     wanted = F.round(F.col("target") / (F.col("source_size") / F.col("blocks"))).cast("bigint")
@@ -92,16 +94,51 @@ def draw_slots(sources: DataFrame, block_words: int = BLOCK_WORDS, max_repeats:
     )
     earlier = Window.orderBy("source_key").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("base", F.coalesce(F.sum("draws").over(earlier), F.lit(0)))
-    counts = counts.withColumn("pool", F.sum("draws").over(Window.partitionBy())).where("draws > 0")
-    chunks = counts.withColumn("from", F.explode(F.expr(f"sequence(0L, draws - 1, {CHUNK}L)")))
-    draws = chunks.repartition(F.col("source_key"), F.col("from")).withColumn(
-        "draw", F.explode(F.expr(f"sequence(from, least(draws, from + {CHUNK}L) - 1)"))
-    )
-    place = permuted(F.col("base") + F.col("draw"), F.col("pool"), F.lit("slots"))
+    return counts.where("draws > 0").select("source_key", "blocks", "draws", "base")
+
+
+def shard_counts(planned: DataFrame, seed: int = 1) -> DataFrame:
+    """``shard, source_key, n``: the multinomial draw of every shard's counts."""
+    pool = planned.agg(F.sum("draws")).first()[0] or 0
+    part = max(1, -(-pool // PARTS))
+    slots = planned.sparkSession.range(0, pool, 1, max(1, -(-pool // TASK_SLOTS)))
+    drawn = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(max(1, pool)))
+    slots = slots.select(F.floor(F.col("id") / SLOTS_PER_SHARD).alias("shard"), drawn.alias("drawn"))
+    parts = F.sequence(F.floor(F.col("base") / part), F.floor((F.col("base") + F.col("draws") - 1) / part))
+    owners = planned.select("source_key", "base", "draws", F.explode(parts).alias("part"))
+    owned = slots.withColumn("part", F.floor(F.col("drawn") / part)).join(owners, "part")
+    return owned.where("drawn >= base and drawn < base + draws").groupBy("shard", "source_key").agg(F.count(F.lit(1)).alias("n"))
+
+
+def draw_slots(sources: DataFrame, block_words: int = BLOCK_WORDS, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """The mix: ``shard, slot, source_key, block``, one row per drawn block.
+
+    ``sources`` has ``source_key, source_size, target``.
+    """
+    planned = stored(planned_draws(sources, block_words, max_repeats), "planned-draws")
+    by_shard = Window.partitionBy("source_key").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    counts = shard_counts(planned).withColumn("first", F.coalesce(F.sum("n").over(by_shard), F.lit(0)))
+    counts = counts.join(planned.select("source_key", "draws"), "source_key")
+    kept = F.greatest(F.least("n", F.col("draws") - F.col("first")), F.lit(0))
+    counts = stored(counts.select("shard", "source_key", "n", "first", kept.alias("kept")), "shard-counts")
+    # Surplus slots and missing draws are equally many, about the square root of all, and are paired by number.
+    surplus = counts.where("n > kept").select("shard", F.explode(F.expr("sequence(kept + 1, n)")).alias("i"), "source_key")
+    had = counts.groupBy("source_key").agg(F.sum("kept").alias("had"))
+    short = planned.join(had, "source_key", "left").withColumn("had", F.coalesce("had", F.lit(0))).where("had < draws")
+    short = short.select("source_key", F.explode(F.expr("sequence(had, draws - 1)")).alias("first"))
+    surplus = surplus.withColumn("pair", F.row_number().over(Window.orderBy("shard", "source_key", "i"))).select("pair", "shard")
+    short = short.withColumn("pair", F.row_number().over(Window.orderBy("source_key", "first")))
+    settled = surplus.join(short, "pair").select("shard", "source_key", "first", F.lit(1).cast("bigint").alias("kept"))
+    runs = counts.where("kept > 0").select("shard", "source_key", "first", "kept").union(settled)
+    in_shard = Window.partitionBy("shard")
+    before = in_shard.orderBy("source_key", "first").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("size", F.sum("kept").over(in_shard)).withColumn("before", F.coalesce(F.sum("kept").over(before), F.lit(0)))
+    draws = runs.join(planned.select("source_key", "blocks"), "source_key").withColumn("i", F.explode(F.expr("sequence(0L, kept - 1)")))
+    draws = draws.withColumn("draw", F.col("first") + F.col("i"))
     turn = F.concat_ws(":", "source_key", F.floor(F.col("draw") / F.col("blocks")))
-    return draws.withColumn("place", place).select(
-        F.floor(F.col("place") / SLOTS_PER_SHARD).alias("shard"),
-        F.pmod("place", F.lit(SLOTS_PER_SHARD)).alias("slot"),
+    return draws.select(
+        "shard",
+        permuted(F.col("before") + F.col("i"), F.col("size"), F.col("shard")).alias("slot"),
         "source_key",
         permuted(F.pmod("draw", "blocks"), F.col("blocks"), turn).alias("block"),
     )

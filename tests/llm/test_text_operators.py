@@ -155,6 +155,26 @@ def test_mixture_meets_its_targets(documents):
     assert mixture.mix_sources(documents([])).count() == 0
 
 
+def test_shards_draw_their_sources_at_random(spark, monkeypatch):
+    monkeypatch.setattr(mixture, "SLOTS_PER_SHARD", 500)
+    sizes = {"sa": (640_000, 960_000.0), "sb": (64_000, 128_000.0), "sc": (1_280_000, 640_000.0), "t": (100, 200.0), "u": (0, 0.0)}
+    sources = spark.createDataFrame([(k, *v) for k, v in sizes.items()], "source_key string, source_size bigint, target double")
+    rows = mixture.draw_slots(sources, 128).collect()
+    assert sorted(map(tuple, rows)) == sorted(map(tuple, mixture.draw_slots(sources, 128).collect()))
+    want = {"sa": 7500, "sb": 1000, "sc": 5000, "t": 2}
+    taken = {k: [r["block"] for r in rows if r["source_key"] == k] for k in want}
+    assert {k: len(v) for k, v in taken.items()} == want and len(rows) == sum(want.values())
+    for key, blocks in taken.items():
+        times = np.bincount(blocks, minlength=-(-sizes[key][0] // 128))
+        assert times.max() - times.min() <= 1
+    shards = [[r for r in rows if r["shard"] == n] for n in range(28)]
+    assert all(sorted(r["slot"] for r in some) == list(range(len(some))) for some in shards)
+    assert [len(some) for some in shards] == [500] * 27 + [2]
+    share = want["sa"] / len(rows)
+    spread = np.std([sum(r["source_key"] == "sa" for r in some) for some in shards[:24]])
+    assert 0.6 < spread / np.sqrt(500 * share * (1 - share)) < 1.5
+
+
 def test_near_duplicates_are_grouped(documents):
     base = [prose(i, 200, 100_000) for i in range(12)]
     edited = [b.replace(b.split()[60], "other", 1) for b in base]
