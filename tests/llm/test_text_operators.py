@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -18,6 +19,7 @@ from marquee.llm import (
     mixture,
     near_duplicates,
     repeated_passages,
+    secret_examples,
     secrets,
     token_files,
     url_templates,
@@ -207,40 +209,61 @@ def test_no_link_is_lost_among_many_texts_of_borderline_similarity(documents, mo
     assert 1 < len(set(want)) < 60 and got == dict(enumerate(want))
 
 
-def test_secret_network_learns_and_patterns_stay(documents):
+@pytest.fixture(scope="module")
+def scanned(documents):
+    """Texts around made-up items, with and without secrets, and what the scan finds in them."""
+    texts = secret_examples.labelled_texts(1200, seed=77)
+    rows = secrets.scan_secrets(documents([t for t, _ in texts])).collect()
+    return [(text, spans, rows[i]["findings"]) for i, (text, spans) in enumerate(texts)]
+
+
+def test_secrets_without_a_keyword_are_found_and_lookalikes_are_not(scanned):
+    hits = lambda spans, found: [any(f["start"] <= a and z <= f["end"] for f in found) for a, z in spans]
+    assert np.mean([x for _, spans, found in scanned for x in hits(spans, found)]) > 0.97
+    clean = [(text, found) for text, spans, found in scanned if not spans]
+    assert np.mean([not found for _, found in clean]) > 0.9
+    numbers = [found for text, found in clean if re.search(r"\b([0-9]{16}|([0-9]{4}-){3}[0-9]{4})\b", text)]
+    assert len(numbers) > 50 and np.mean([not found for found in numbers]) > 0.97
+
+
+def test_pattern_findings_stay_and_odd_texts_have_none(documents):
     draw = random.Random(4)
     key = lambda n: "".join(draw.choice("0123456789abcdef") for _ in range(n))
-    # Made-up credentials and order numbers.
-    secret = [f"{prose(i, 3)} token = {key(40)} end" for i in range(150)]
-    plain = [f"{prose(i, 3)} order-{i:05}-{i * 7:05}-item end" for i in range(150)]
-    texts = [*secret, *plain, "use AKIA" + "B2" * 8, 'Password: "abc"', *ODD]
+    # Made-up credentials.
+    texts = [f"{prose(i, 3)} token = {key(40)} end" for i in range(20)] + ["use AKIA" + "B2" * 8, 'Password: "abc"', *ODD]
     rows = {r["doc_id"]: r["findings"] for r in secrets.scan_secrets(documents(texts)).collect()}
-    assert all([f["kind"] for f in rows[i]] == [0, 2] for i in range(150))
-    assert [f["kind"] for f in rows[300]] == [1] and rows[301] == []
-    seen = [secrets.surroundings(t, t.index("= ") + 2 if "= " in t else t.index("order")) for t in [*secret, *plain]]
-    network = secrets.CharacterNetwork().train(seen[::2], [i < 75 for i in range(150)])
-    held = network.probability(seen[1::2]) >= network.threshold
-    assert np.mean(held == (np.arange(150) < 75)) > 0.97
+    assert all([f["kind"] for f in rows[i]] == [0, 2] for i in range(20))
+    assert [f["kind"] for f in rows[20]] == [1] and not any(rows[i] for i in range(21, len(texts)))
     assert secrets.scan_secrets(documents([])).count() == 0
 
 
+def test_time_grows_with_the_length_of_a_text():
+    # Made-up assignments, 100,000 in one text.
+    text = "\n".join(f"token={i:012}" for i in range(100_000))
+    network, found = secrets.CharacterNetwork(), secrets.pattern_findings(text)
+    begin = time.perf_counter()
+    assert len(found) == 100_000 and secrets.added_findings(text, found, network) == []
+    assert time.perf_counter() - begin < 10
+
+
 def test_a_secret_late_in_a_long_run_is_found(spark, documents):
     draw = random.Random(6)
     # Made-up keys behind made-up paths.
     key = lambda: "".join(draw.choice("ABCDEFGHJKLMNPQRSTUVWXYZ23456789") for _ in range(24))
     path = lambda n: "/".join(f"part{draw.randrange(10)}" for _ in range(n))
-    seen = []
+    labelled = []
     for i in range(600):
         before, secret, after = path(draw.randrange(1, 15)), key(), path(draw.randrange(1, 15))
-        text = f"see {before}/{secret if i % 2 else 'part7'}/{after} here"
         at = 5 + len(before)
-        seen += secrets.windows(text, 4, len(text) - 5, [(at, at + 24, 0)] if i % 2 else [])
+        labelled.append((f"see {before}/{secret if i % 2 else 'part7'}/{after} here", [(at, at + 24)] if i % 2 else []))
     texts = [f"see {path(12)}/{key()}/{path(n)} here" for n in (1, 12)] + [f"see {path(n)} here" for n in (12, 30)]
-    findings = spark.createDataFrame([(w["seen"], w["secret"]) for w in seen], "seen string, secret boolean")
-    rows = {r["doc_id"]: r["findings"] for r in secrets.scan_secrets(documents(texts), findings).collect()}
+    table = spark.createDataFrame(labelled, "text string, secrets array<struct<start:int,end:int>>")
+    rows = {r["doc_id"]: r["findings"] for r in secrets.scan_secrets(documents(texts), table).collect()}
     assert [[(f["start"], f["end"], f["kind"]) for f in rows[i]] for i in range(4)] == [
         [(4, len(texts[0]) - 5, 3)], [(4, len(texts[1]) - 5, 3)], [], []
     ]
+    # Without any secret to learn from, only the patterns count.
+    assert not any(r["findings"] for r in secrets.scan_secrets(documents(texts), table.where("size(secrets) = 0")).collect())
 
 
 def test_shards_are_near_equal_in_bytes(documents):
