@@ -116,8 +116,8 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarra
     before[order[1:]] = order[:-1]
     at = np.arange(n)
     last = np.append((before[1:] != before[:-1] + 1) | (before[:-1] < 0), True)
-    ends = at[last & (before >= 0)]
-    reach, open_ = np.zeros(len(ends), np.int64), np.arange(len(ends))
+    ends = at[last]
+    reach, open_ = np.zeros(len(ends), np.int64), np.flatnonzero(before[ends] >= 0)
     for k in range(most):
         i, j = ends[open_] + k, before[ends[open_]] + k
         inside = (i < n) & (j < n)
@@ -125,10 +125,10 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarra
         if not len(open_):
             break
         reach[open_] = k + 1
-    # The first place from each position on where it and its neighbour differ.
-    stop = np.full(n, np.iinfo(np.int64).max)
-    unlike = (before >= 0) & (text != text[before])
-    stop[unlike] = at[unlike]
-    stop[ends] = ends + reach
-    nearest = np.minimum.accumulate(stop[::-1])[::-1]
-    return np.where(before >= 0, np.minimum(nearest - at, most), 0)
+    # Within a run, positions and their neighbours differ at the same places; beyond its end only the end itself was compared,
+    # since the neighbours of later positions are others, and may agree less where the order is cut off.
+    differ = np.where((before >= 0) & (text != text[before]), at, n)
+    differ = np.minimum.accumulate(differ[::-1])[::-1]
+    run = np.cumsum(last) - last
+    stop = np.where(differ <= ends[run], differ, (ends + reach)[run])
+    return np.where(before >= 0, np.minimum(stop - at, most), 0)

@@ -310,6 +310,18 @@ def test_suffix_array_and_prefixes():
             assert shared[b] == len(os.path.commonprefix([s[a:], s[b:]]))
 
 
+def test_prefixes_hold_where_the_order_is_cut_off():
+    draw = random.Random(3)
+    for _ in range(300):
+        unit = [draw.randrange(1, 4) for _ in range(draw.randint(1, 4))]
+        s = [c for _ in range(3) for c in [*(unit * 20)[draw.randrange(4) : draw.randint(8, 50)], 0]]
+        order = suffix_array(np.array(s), 9)
+        shared = common_prefixes(np.array(s), order, 9)
+        for a, b in zip(order, order[1:]):
+            assert s[a : a + 9] <= s[b : b + 9]
+            assert shared[b] == len(os.path.commonprefix([s[a : a + 9], s[b : b + 9]]))
+
+
 def assert_repeats_removed(documents, texts):
     got = {r["doc_id"]: r for r in repeated_passages.remove_repeats(documents(texts)).collect()}
     seen = set()
