@@ -4,16 +4,17 @@
 UTF-8 bytes, and strings never cross documents.
 
 All 100-byte strings of a corpus cannot be sorted in one place, so they are first dealt to
-shards by content.  Every such string holds an anchor: the 24-byte string in it with the
-smallest hash.  Equal strings have equal anchors, and anchors that occur once cannot be part of a
-repeat, which leaves a small share of the text.  Around each repeated anchor the bytes that
-its strings can cover are cut out as a context.  Equal contexts count as one, its first.  Each
-shard then builds a suffix array over its contexts; neighbours in it that agree for 100 bytes are
-repeats, and all but the earliest are removed.
-
-An anchor with more contexts than :data:`MANY` (a line that countless documents share) is
-dealt by its single 100-byte strings instead, so no shard has to hold it whole.  Of these, too,
-only those whose hash occurs twice go on.
+shards by content.  Every such string belongs to its anchor: the 24-byte string in it with the
+smallest hash, the first of equal ones.  Equal strings have equal anchors, and anchors that occur once
+cannot be part of a repeat, which leaves a small share of the text.  The strings of one anchor start next to
+each other; together they are its context.  Equal contexts count as one, its first.
+
+Where contexts of an anchor differ, its strings are cut into pieces of up to :data:`STEP` strings by their distance to the
+anchor.  All strings of a piece share at least 90 bytes, by which pieces are dealt; again equal ones count as one.
+So a line that many documents hold is settled here, but for the strings that reach a little over its ends.
+Each shard builds a suffix array over its pieces; neighbours in it that agree for 100 bytes are repeats, and all but the
+earliest are removed.  If more than :data:`MANY` different pieces share their 90 bytes, which
+would overfill a shard, they are dealt by single strings, and those that occur once are left out.
 
 Defined results: a null text has no bytes; texts under 100 bytes lose nothing; document ids must be unique;
 an empty table gives an empty result; other columns are ignored.
@@ -33,6 +34,8 @@ from marquee.llm.storage import stored
 from marquee.llm.suffix_array import common_prefixes, suffix_array
 
 LENGTH, ANCHOR = 100, 24
+# Strings in one piece.
+STEP = 11
 MANY = 10_000
 # Bytes of context in one suffix array.
 SHARD_BYTES = 2_000_000
@@ -65,8 +68,8 @@ def _least(values: np.ndarray, width: int, choose=np.minimum) -> np.ndarray:
     return values
 
 
-def anchors(raw: np.ndarray, roller: Roller) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, position and context hash of every anchor in a text of 100 bytes or more."""
+def anchors(raw: np.ndarray, roller: Roller) -> tuple[np.ndarray, ...]:
+    """Hash, position, first and last string, and context hash of every anchor in a text of 100 bytes or more."""
     sums, n = roller.sums(raw), len(raw)
     at = np.arange(n - ANCHOR + 1)
     hashes = roller.stretch(sums, at, at + ANCHOR)
@@ -75,68 +78,78 @@ def anchors(raw: np.ndarray, roller: Roller) -> tuple[np.ndarray, np.ndarray, np
     padding = np.zeros(width - 1, np.uint64)
     best = _least(np.concatenate([padding, least, padding]), width, np.maximum)
     place = np.flatnonzero(hashes == best)
-    start, end = context_bounds(place, n)
-    return hashes[place], place, roller.stretch(sums, start, end)
-
-
-def context_bounds(place: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """What the 100-byte strings that hold an anchor can cover."""
-    return np.maximum(place - (LENGTH - ANCHOR), 0), np.minimum(place + LENGTH, size)
+    # From one string to the next the anchor changes only with the least hash, or where it is left behind.
+    change = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+    change = np.union1d(change, place[place < len(least) - 1] + 1)
+    own = np.searchsorted(place, change)
+    wrong = np.flatnonzero(hashes[place[own]] != least[change])
+    while len(wrong):
+        own[wrong] += 1
+        wrong = wrong[hashes[place[own[wrong]]] != least[change[wrong]]]
+    new = np.append(True, own[1:] != own[:-1])
+    place, first = place[own[new]], change[new]
+    last = np.append(first[1:], len(least)) - 1
+    return hashes[place], place, first, last, roller.stretch(sums, first, last + LENGTH)
 
 
 def text_anchors(docs: DataFrame) -> DataFrame:
-    """``anchor, context, doc_id, place, size`` of every anchor in ``docs``."""
+    """``anchor, context, doc_id, start, strings, lead`` of every anchor in ``docs``.
+
+    Its ``strings`` 100-byte strings begin at ``start``, ``lead`` bytes before the anchor.
+    """
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        roller, names = Roller(), ["anchor", "context", "doc_id", "place", "size"]
+        roller, names = Roller(), ["anchor", "context", "doc_id", "start", "strings", "lead"]
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 parts = []
                 for doc_id, text in zip(*(c.to_pylist() for c in batch.slice(at, 500).columns)):
                     raw = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
                     if len(raw) >= LENGTH:
-                        h, place, context = anchors(raw, roller)
-                        parts.append((h.astype(np.int64), context.astype(np.int64), np.full(len(h), doc_id), place, np.full(len(h), len(raw))))
+                        h, place, first, last, context = anchors(raw, roller)
+                        small = [(last - first + 1).astype(np.int16), (place - first).astype(np.int16)]
+                        parts.append((h.astype(np.int64), context.astype(np.int64), np.full(len(h), doc_id), first, *small))
                 if parts:
                     yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*parts)], names=names)
 
-    return docs.select("doc_id", "text").mapInArrow(find, "anchor bigint, context bigint, doc_id bigint, place bigint, size bigint")
+    kinds = "anchor bigint, context bigint, doc_id bigint, start bigint, strings smallint, lead smallint"
+    return docs.select("doc_id", "text").mapInArrow(find, kinds)
 
 
-def cut_contexts(texts: DataFrame) -> DataFrame:
-    """``key, doc_id, start, piece, single`` for the ``places`` (``place, key, many``) listed with each text.
+def cut_pieces(texts: DataFrame) -> DataFrame:
+    """``key, content, doc_id, start, piece`` for the ``contexts`` (``start, strings, lead``) listed with each text.
 
-    Where ``many`` is set, each 100-byte string is a ``single`` piece of its own, keyed by its content.
+    ``key`` is the hash of the bytes that all strings at these distances to their anchor hold, ``content`` that of the piece.
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        roller, names = Roller(), ["key", "doc_id", "start", "piece", "single"]
+        roller, names = Roller(), ["key", "content", "doc_id", "start", "piece"]
         for batch in batches:
-            rows = []
-            for doc_id, text, places in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc_id, text, contexts in zip(*(c.to_pylist() for c in batch.columns)):
                 data = text.encode("utf-8", "replace")
-                starts, ends = context_bounds(np.array([p["place"] for p in places]), len(data))
-                sums = roller.sums(np.frombuffer(data, np.uint8)) if any(p["many"] for p in places) else None
-                for p, a, z in zip(places, starts.tolist(), ends.tolist()):
-                    if p["many"]:
-                        each = np.arange(a, z - LENGTH + 1)
-                        keys = roller.stretch(sums, each, each + LENGTH).astype(np.int64)
-                        rows += [(k, doc_id, i, data[i : i + LENGTH], True) for k, i in zip(keys.tolist(), each.tolist())]
-                    else:
-                        rows.append((p["key"], doc_id, a, data[a:z], False))
-                if len(rows) > 20_000:
-                    yield pa.record_batch([pa.array(c) for c in zip(*rows)], names=names)
-                    rows = []
-            if rows:
-                yield pa.record_batch([pa.array(c) for c in zip(*rows)], names=names)
-
-    return texts.select("doc_id", "text", "places").mapInArrow(cut, "key bigint, doc_id bigint, start bigint, piece binary, single boolean")
+                sums = roller.sums(np.frombuffer(data, np.uint8))
+                start, strings, lead = (np.array([c[k] for c in contexts]) for k in ("start", "strings", "lead"))
+                for near in range(0, LENGTH - ANCHOR + 1, STEP):
+                    # Strings that begin ``near`` to ``near + STEP - 1`` bytes before the anchor.
+                    nearest = start + lead - near
+                    first = np.maximum(start, nearest - STEP + 1)
+                    last = np.minimum(start + strings - 1, nearest)
+                    some = first <= last
+                    nearest, first, end = nearest[some], first[some], last[some] + LENGTH
+                    if len(first):
+                        key = roller.stretch(sums, nearest, nearest - STEP + 1 + LENGTH) + np.uint64(near)
+                        content = roller.stretch(sums, first, end)
+                        pieces = [data[a:z] for a, z in zip(first.tolist(), end.tolist())]
+                        columns = [key.astype(np.int64), content.astype(np.int64), np.full(len(key), doc_id), first, pieces]
+                        yield pa.record_batch([pa.array(c) for c in columns], names=names)
+
+    return texts.select("doc_id", "text", "contexts").mapInArrow(cut, "key bigint, content bigint, doc_id bigint, start bigint, piece binary")
 
 
 def shard_repeats(pieces: DataFrame) -> DataFrame:
     """``doc_id, start, end`` of the repeats found by a suffix array over each shard's pieces.
 
-    Pieces of one key stay together, but for keys of ``single`` pieces, which are all alike.  They are in
+    Pieces of one key stay together, but for keys of single strings (``many``), which are all alike.  They are in
     order of document and place, so if such a key is cut at a shard's end, carrying its first piece on is enough.
     """
 
@@ -154,7 +167,7 @@ def shard_repeats(pieces: DataFrame) -> DataFrame:
         yield from _repeats(held)
 
     dealt = pieces.repartition("key").sortWithinPartitions("key", "doc_id", "start")
-    return dealt.select("key", "doc_id", "start", "piece", "single").mapInArrow(find, "doc_id bigint, start bigint, end bigint")
+    return dealt.select("key", "doc_id", "start", "piece", "many").mapInArrow(find, "doc_id bigint, start bigint, end bigint")
 
 
 def _repeats(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
@@ -184,29 +197,35 @@ def _repeats(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(ids), pa.array(place[first]), pa.array(place[last] + LENGTH)], names=["doc_id", "start", "end"])
 
 
+def alike(rows: DataFrame, key: str, content: str) -> DataFrame:
+    """Per ``key`` and ``content`` the ``first`` of the ``rows``, their number ``copies``, and how many ``kinds`` the key has."""
+    groups = rows.groupBy(key, content).agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("copies"))
+    groups = stored(groups, f"{content}-groups")
+    kinds = groups.groupBy(key).agg(F.count(F.lit(1)).alias("kinds"))
+    return groups.join(kinds, key).where("copies > 1 or kinds > 1")
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, start, end`` of repeated bytes; spans may overlap."""
     found = stored(text_anchors(docs), "anchors")
-    twice = stored(found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"), "repeated-anchors")
-    found = stored(found.join(twice, "anchor"), "candidate-anchors")
-    first = F.min(F.struct("doc_id", "place", "size")).alias("first")
-    contexts = stored(found.groupBy("anchor", "context").agg(first, F.count(F.lit(1)).alias("copies")), "contexts")
-    start = F.greatest(F.col("place") - (LENGTH - ANCHOR), F.lit(0))
-    end = F.least(F.col("place") + LENGTH, F.col("size"))
-    # Near a text's ends, several places of an anchor can have the same bytes around them, which are no copy of themselves.
-    first_start = F.greatest(F.col("first.place") - (LENGTH - ANCHOR), F.lit(0))
-    copies = found.join(contexts.where("copies > 1"), ["anchor", "context"]).where(
-        (F.col("doc_id") != F.col("first.doc_id")) | (start != first_start)
-    )
-    copied = copies.select("doc_id", start.alias("start"), end.alias("end"))
-    kinds = contexts.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    unlike = contexts.join(kinds, "anchor").select(
-        "first.doc_id", F.struct(F.col("first.place").alias("place"), F.col("anchor").alias("key"), (F.col("kinds") > MANY).alias("many")).alias("p")
-    )
-    places = unlike.groupBy("doc_id").agg(F.collect_list("p").alias("places"))  # as many as the text has anchors
-    pieces = stored(cut_contexts(docs.select("doc_id", "text").join(places, "doc_id")), "contexts-cut")
-    shared = pieces.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    return copied.union(shard_repeats(pieces.join(shared, "key", "left_semi")))
+    is_first = F.struct("doc_id", "start") == F.col("first")
+    contexts = stored(found.join(alike(found, "anchor", "context"), ["anchor", "context"]), "contexts")
+    copied = contexts.where(~is_first).select("doc_id", "start", (F.col("start") + F.col("strings") + (LENGTH - 1)).alias("end"))
+    unlike = contexts.where(is_first & (F.col("kinds") > 1)).groupBy("doc_id")
+    unlike = unlike.agg(F.collect_list(F.struct("start", "strings", "lead")).alias("contexts"))  # as many as the text has anchors
+    pieces = stored(cut_pieces(docs.select("doc_id", "text").join(unlike, "doc_id")), "pieces")
+    pieces = pieces.join(stored(alike(pieces, "key", "content"), "piece-kinds"), ["key", "content"])
+    same = pieces.where(~is_first).select("doc_id", "start", (F.col("start") + F.octet_length("piece")).alias("end"))
+    pieces = pieces.where(is_first & (F.col("kinds") > 1)).select("key", "doc_id", "start", "piece", (F.col("kinds") > MANY).alias("many"))
+    return copied.union(same).union(shard_repeats(pieces.where("not many").union(single_strings(pieces.where("many")))))
+
+
+def single_strings(pieces: DataFrame) -> DataFrame:
+    """The 100-byte strings of ``pieces`` that occur more than once, keyed by their content."""
+    each = pieces.withColumn("i", F.explode(F.sequence(F.lit(0), F.octet_length("piece") - LENGTH)))
+    string = F.substring("piece", F.col("i") + 1, F.lit(LENGTH))
+    each = each.select(F.xxhash64(string).alias("key"), "doc_id", (F.col("start") + F.col("i")).alias("start"), string.alias("piece"), "many")
+    return each.join(each.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "key", "left_semi")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
