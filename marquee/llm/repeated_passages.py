@@ -117,13 +117,13 @@ def text_anchors(docs: DataFrame) -> DataFrame:
 
 
 def cut_pieces(texts: DataFrame) -> DataFrame:
-    """``key, content, doc_id, start, piece`` for the ``contexts`` (``start, strings, lead``) listed with each text.
+    """``key, content, doc_id, start, strings, piece`` for the ``contexts`` (``start, strings, lead``) listed with each text.
 
     ``key`` is the hash of the bytes that all strings at these distances to their anchor hold, ``content`` that of the piece.
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        roller, names = Roller(), ["key", "content", "doc_id", "start", "piece"]
+        roller, names = Roller(), ["key", "content", "doc_id", "start", "strings", "piece"]
         for batch in batches:
             for doc_id, text, contexts in zip(*(c.to_pylist() for c in batch.columns)):
                 data = text.encode("utf-8", "replace")
@@ -140,10 +140,11 @@ def cut_pieces(texts: DataFrame) -> DataFrame:
                         key = roller.stretch(sums, nearest, nearest - STEP + 1 + LENGTH) + np.uint64(near)
                         content = roller.stretch(sums, first, end)
                         pieces = [data[a:z] for a, z in zip(first.tolist(), end.tolist())]
-                        columns = [key.astype(np.int64), content.astype(np.int64), np.full(len(key), doc_id), first, pieces]
+                        columns = [key.astype(np.int64), content.astype(np.int64), np.full(len(key), doc_id), first, (end - first - LENGTH + 1).astype(np.int16), pieces]
                         yield pa.record_batch([pa.array(c) for c in columns], names=names)
 
-    return texts.select("doc_id", "text", "contexts").mapInArrow(cut, "key bigint, content bigint, doc_id bigint, start bigint, piece binary")
+    kinds = "key bigint, content bigint, doc_id bigint, start bigint, strings smallint, piece binary"
+    return texts.select("doc_id", "text", "contexts").mapInArrow(cut, kinds)
 
 
 def shard_repeats(pieces: DataFrame) -> DataFrame:
@@ -197,27 +198,35 @@ def _repeats(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(ids), pa.array(place[first]), pa.array(place[last] + LENGTH)], names=["doc_id", "start", "end"])
 
 
-def alike(rows: DataFrame, key: str, content: str) -> DataFrame:
-    """Per ``key`` and ``content`` the ``first`` of the ``rows``, their number ``copies``, and how many ``kinds`` the key has."""
-    groups = rows.groupBy(key, content).agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("copies"))
-    groups = stored(groups, f"{content}-groups")
-    kinds = groups.groupBy(key).agg(F.count(F.lit(1)).alias("kinds"))
-    return groups.join(kinds, key).where("copies > 1 or kinds > 1")
+def alike(rows: DataFrame, key: str, content: str, *more: str) -> DataFrame:
+    """Per ``key`` and ``content`` the ``first`` of the ``rows`` with ``more`` of its columns, and the number of ``copies``."""
+    first = F.min(F.struct("doc_id", "start", *more)).alias("first")
+    return stored(rows.groupBy(key, content).agg(first, F.count(F.lit(1)).alias("copies")), f"alike-{content}")
+
+
+def differing(groups: DataFrame, key: str) -> DataFrame:
+    """The ``groups`` of every ``key`` that has several ``kinds``."""
+    return groups.join(groups.groupBy(key).agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"), key)
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, start, end`` of repeated bytes; spans may overlap."""
-    found = stored(text_anchors(docs), "anchors")
-    is_first = F.struct("doc_id", "start") == F.col("first")
-    contexts = stored(found.join(alike(found, "anchor", "context"), ["anchor", "context"]), "contexts")
-    copied = contexts.where(~is_first).select("doc_id", "start", (F.col("start") + F.col("strings") + (LENGTH - 1)).alias("end"))
-    unlike = contexts.where(is_first & (F.col("kinds") > 1)).groupBy("doc_id")
-    unlike = unlike.agg(F.collect_list(F.struct("start", "strings", "lead")).alias("contexts"))  # as many as the text has anchors
+    # Anchors are looked up a second time instead of stored: most occur once, and all would take as much room as the texts.
+    twice = text_anchors(docs).groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    found = stored(text_anchors(docs).join(stored(twice, "repeated-anchors"), "anchor"), "candidate-anchors")
+    is_first = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("start") == F.col("first.start"))
+    contexts = alike(found, "anchor", "context", "strings", "lead")
+    copies = found.join(contexts.where("copies > 1"), ["anchor", "context"]).where(~is_first)
+    copied = copies.select("doc_id", "start", (F.col("start") + F.col("strings") + (LENGTH - 1)).alias("end"))
+    own = F.collect_list(F.struct("first.start", "first.strings", "first.lead")).alias("contexts")  # as many as the text has anchors
+    unlike = differing(contexts, "anchor").groupBy("first.doc_id").agg(own)
     pieces = stored(cut_pieces(docs.select("doc_id", "text").join(unlike, "doc_id")), "pieces")
-    pieces = pieces.join(stored(alike(pieces, "key", "content"), "piece-kinds"), ["key", "content"])
-    same = pieces.where(~is_first).select("doc_id", "start", (F.col("start") + F.octet_length("piece")).alias("end"))
-    pieces = pieces.where(is_first & (F.col("kinds") > 1)).select("key", "doc_id", "start", "piece", (F.col("kinds") > MANY).alias("many"))
-    return copied.union(same).union(shard_repeats(pieces.where("not many").union(single_strings(pieces.where("many")))))
+    groups = alike(pieces, "key", "content")
+    copies = pieces.join(groups.where("copies > 1"), ["key", "content"]).where(~is_first)
+    copied = copied.union(copies.select("doc_id", "start", (F.col("start") + F.col("strings") + (LENGTH - 1)).alias("end")))
+    firsts = pieces.join(differing(groups, "key"), ["key", "content"]).where(is_first)
+    firsts = firsts.select("key", "doc_id", "start", "piece", (F.col("kinds") > MANY).alias("many"))
+    return copied.union(shard_repeats(firsts.where("not many").union(single_strings(firsts.where("many")))))
 
 
 def single_strings(pieces: DataFrame) -> DataFrame:
