@@ -133,7 +133,10 @@ def draw_slots(sources: DataFrame, block_words: int = BLOCK_WORDS, max_repeats:
     in_shard = Window.partitionBy("shard")
     before = in_shard.orderBy("source_key", "first").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("size", F.sum("kept").over(in_shard)).withColumn("before", F.coalesce(F.sum("kept").over(before), F.lit(0)))
-    draws = runs.join(planned.select("source_key", "blocks"), "source_key").withColumn("i", F.explode(F.expr("sequence(0L, kept - 1)")))
+    # The runs take little room, but not the draws in them, so they are dealt to tasks by the number of draws.
+    n_tasks = max(1, -(-(planned.agg(F.sum("draws")).first()[0] or 0) // TASK_SLOTS))
+    runs = runs.join(planned.select("source_key", "blocks"), "source_key").repartition(n_tasks, "shard", "source_key", "first")
+    draws = runs.withColumn("i", F.explode(F.expr("sequence(0L, kept - 1)")))
     draws = draws.withColumn("draw", F.col("first") + F.col("i"))
     turn = F.concat_ws(":", "source_key", F.floor(F.col("draw") / F.col("blocks")))
     return draws.select(
@@ -161,14 +164,15 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     words = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words) - F.greatest(
         F.col("start"), F.col("block") * block_words
     )
+    # Blocks and documents are as many as the corpus holds, however small the files look that they come from: never broadcast them.
     taken = (
         parts.withColumn("words", words)
-        .join(times, ["source_key", "block"])
+        .join(times.hint("merge"), ["source_key", "block"])
         .groupBy("doc_id")
         .agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
     )
     return (
-        sized.join(taken, "doc_id", "left")
+        sized.join(taken.hint("merge"), "doc_id", "left")
         .join(sources, "source_key")
         .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
     )

@@ -23,6 +23,7 @@ def running_total(rows: DataFrame, group: str, key: str, value: Column, total_ro
     earlier = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     bases = sums.select(group, "_bucket", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_base"))
     inside = Window.partitionBy(group, "_bucket").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    placed = dealt.join(bases, [group, "_bucket"])
+    # Compressed files look small enough to broadcast long before their rows are.
+    placed = dealt.join(bases.hint("merge"), [group, "_bucket"])
     before = F.coalesce(F.sum("_value").over(inside), F.lit(0)) + F.col("_base")
     return placed.withColumn(name, before).drop("_bucket", "_value", "_base")

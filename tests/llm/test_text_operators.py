@@ -157,6 +157,13 @@ def test_mixture_meets_its_targets(documents):
     assert mixture.mix_sources(documents([])).count() == 0
 
 
+def test_mixture_never_broadcasts_documents_or_blocks(documents):
+    """However small the tables look: their rows grow with the corpus."""
+    plan = mixture.mix_sources(documents(["a b c", "d e"]))._jdf.queryExecution().sparkPlan().toString()
+    for keys in (r"doc_id#\w+", r"source_key#\w+, block#\w+", r"source_key#\w+, _bucket#\w+"):
+        assert re.search(rf"SortMergeJoin \[{keys}\]", plan), keys
+
+
 def test_shards_draw_their_sources_at_random(spark, monkeypatch):
     monkeypatch.setattr(mixture, "SLOTS_PER_SHARD", 500)
     sizes = {"sa": (640_000, 960_000.0), "sb": (64_000, 128_000.0), "sc": (1_280_000, 640_000.0), "t": (100, 200.0), "u": (0, 0.0)}
