@@ -217,13 +217,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     is_first = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("start") == F.col("first.start"))
     contexts = alike(found, "anchor", "context", "strings", "lead")
     copies = found.join(contexts.where("copies > 1"), ["anchor", "context"]).where(~is_first)
-    copied = copies.select("doc_id", "start", (F.col("start") + F.col("strings") + (LENGTH - 1)).alias("end"))
+    # Stored one by one, so that the disks hold the shuffle files of one part at a time.
+    copied = stored(copies.select("doc_id", "start", (F.col("start") + F.col("strings") + (LENGTH - 1)).alias("end")), "copied-contexts")
     own = F.collect_list(F.struct("first.start", "first.strings", "first.lead")).alias("contexts")  # as many as the text has anchors
     unlike = differing(contexts, "anchor").groupBy("first.doc_id").agg(own)
     pieces = stored(cut_pieces(docs.select("doc_id", "text").join(unlike, "doc_id")), "pieces")
     groups = alike(pieces, "key", "content")
     copies = pieces.join(groups.where("copies > 1"), ["key", "content"]).where(~is_first)
-    copied = copied.union(copies.select("doc_id", "start", (F.col("start") + F.col("strings") + (LENGTH - 1)).alias("end")))
+    copied = copied.union(stored(copies.select("doc_id", "start", (F.col("start") + F.col("strings") + (LENGTH - 1)).alias("end")), "copied-pieces"))
     firsts = pieces.join(differing(groups, "key"), ["key", "content"]).where(is_first)
     firsts = firsts.select("key", "doc_id", "start", "piece", (F.col("kinds") > MANY).alias("many"))
     return copied.union(shard_repeats(firsts.where("not many").union(single_strings(firsts.where("many")))))
@@ -256,9 +257,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 yield pa.record_batch([pa.array(c) for c in zip(*rows)], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     spans = stored(repeated_spans(docs).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-spans")
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    touched = docs.select("doc_id", text.alias("text")).join(spans, "doc_id").select("doc_id", "text", "spans")
+    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    # Both joins deal the same rows by the same column, so Spark shuffles the texts once for both.
+    named = texts.where("doc_id is not null")
+    touched = named.join(spans, "doc_id").select("doc_id", "text", "spans")
     changed = touched.mapInArrow(remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
-    whole = docs.select("doc_id", text.alias("text")).join(spans.select("doc_id"), "doc_id", "left_anti")
+    whole = named.join(spans.select("doc_id"), "doc_id", "left_anti").union(texts.where("doc_id is null"))
     none = F.lit(0).cast("bigint")
     return changed.union(whole.select("doc_id", F.octet_length("text").cast("bigint"), none, none, F.encode("text", "utf-8")))
