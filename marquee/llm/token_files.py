@@ -20,6 +20,7 @@ first; other columns are ignored; an empty table gives an empty manifest.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -31,8 +32,10 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Punctuation that a word may be followed by without changing how it is split.
-AFTER_WORD = "!#$%&()*+,-./:;=?@[]^_`{|}~\""
+from marquee.llm.storage import step_settings
+
+# A piece in lower case: a word of Latin letters and the punctuation it may be followed by without changing how it is split, or anything else.
+PIECE = re.compile(r"""^(?:([a-z\u00df-\u00f6\u00f8-\u024f]+)([!#$%&()*+,\-./:;=?@[\]^_`{|}~"]*)|.*)$""", re.MULTILINE)
 # A worker remembers up to about twice so many encoded pieces of text, some 150 bytes each.
 CACHE_PIECES = 300_000
 BATCH_SEQUENCES = 256
@@ -48,9 +51,12 @@ class PieceEncoder:
     """
 
     def __init__(self, tokenizer_json: str, dtype: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.whole, self.dtype = Tokenizer.from_str(tokenizer_json), dtype
+        # For words in lower case: the same vocabulary, without the rules that would leave them as they are.
+        self.words = Tokenizer(self.whole.model)
+        self.words.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), self.whole.pre_tokenizer[1]])
         self.forget()
 
     def forget(self) -> None:
@@ -63,11 +69,12 @@ class PieceEncoder:
         if len(self.known) > CACHE_PIECES:
             # Pieces that come up again are carried on from the earlier half; the others go with it.
             self.known, self.earlier = {"": b""}, self.known
-        parts = {p: self._parts(p) for p in self._unknown(set().union(*pieces))}
-        self._learn_words(list(self._unknown({w for w, _ in parts.values()})))
-        self._learn(list(self._unknown({rest for _, rest in parts.values()})))
-        for piece, (word, rest) in parts.items():
-            self.known[piece] = self.known[word] + self.known[rest]
+        new = list(self._unknown(set().union(*pieces)))
+        parts = PIECE.findall("\n".join(new).lower()) if new else []
+        self._learn_words(list(self._unknown({word for word, _ in parts})))
+        self._learn(list(self._unknown({rest for _, rest in parts}.union(p for p, (word, _) in zip(new, parts) if not word))))
+        known = self.known
+        known.update((piece, known[word] + known[rest]) for piece, (word, rest) in zip(new, parts) if word)
         return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
 
     def _unknown(self, pieces: set[str]) -> set[str]:
@@ -77,20 +84,11 @@ class PieceEncoder:
         self.known.update((p, self.earlier[p]) for p in again)
         return new - again
 
-    @staticmethod
-    def _parts(piece: str) -> tuple[str, str]:
-        """A leading word in lower case and the punctuation after it, or nothing and the whole piece."""
-        word = piece.rstrip(AFTER_WORD)
-        low = word.lower()
-        if word.isalpha() and low.isalpha() and max(low) < "\u0250":
-            return low, piece[len(word) :]
-        return "", piece
-
     def _learn_words(self, words: list[str]) -> None:
         """Encode many words as one text, and cut the ids where the tokenizer says that a word begins."""
         for i in range(0, len(words), 10_000):
             some = words[i : i + 10_000]
-            got = self.whole.encode(" ".join(some), add_special_tokens=False)
+            got = self.words.encode(" ".join(some), add_special_tokens=False)
             ids, cuts = np.array(got.ids, self.dtype), np.flatnonzero(np.diff(got.word_ids, prepend=-1)) * np.dtype(self.dtype).itemsize
             if len(cuts) != len(some):
                 self._learn(some)
@@ -123,7 +121,9 @@ def encodes_by_word(tokenizer_json: str) -> bool:
         and splits[0].get("behavior") == "Removed"
         and splits[0].get("invert") is True
         and "[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+" in splits[0]["pattern"].get("Regex", "")
-        and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in rules["added_tokens"])
+        and splits[1].get("type") == "ByteLevel"
+        and not splits[1].get("use_regex")
+        and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] or t["content"].isalpha() for t in rules["added_tokens"])
     )
 
 
@@ -200,8 +200,10 @@ def write_token_files(
             yield pa.record_batch({"file": [name], "first": pa.array([first], pa.int64()), "n_tokens": [n]})
 
     done = encoded.mapInArrow(write, "file string, first bigint, n_tokens bigint")
+    with step_settings(docs.sparkSession):
+        rows = done.collect()
     files, start = [], 0
-    for row in sorted(done.collect(), key=lambda r: (r["first"] is not None, r["first"])):
+    for row in sorted(rows, key=lambda r: (r["first"] is not None, r["first"])):
         files.append({"file": row["file"], "start": start, "n_tokens": row["n_tokens"]})
         start += row["n_tokens"]
     with fs.open_output_stream(f"{root}/{MANIFEST}") as out:

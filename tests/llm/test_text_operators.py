@@ -91,6 +91,24 @@ def test_token_files_hold_the_tokenizers_ids(spark, documents, tmp_path):
     assert token_files.read_documents(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_plain_words_skip_the_rules_they_do_not_need():
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    with open(os.path.join(folder, "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = token_files.PieceEncoder(f.read(), "<u2")
+    plain = lambda text: np.array(encoder.whole.encode(text, add_special_tokens=False).ids, "<u2").tobytes()
+    draw = random.Random(5)
+    # Made up: letters that change with case or composition, and odd blanks.
+    odd = ["".join(draw.choices("aZéÉßẞŸİıſJ\u030cǅΣσ漢½5_.,'|\u0301\x85\r÷µ \n", k=12)) for _ in range(3000)]
+    assert encoder.ids(odd) == [plain(t) for t in odd]
+    text = "Écrit en LETTRES simples, sans plus."
+    expected = plain(text.replace(",", "").replace(".", ""))
+    encoder.forget()
+    encoder.whole = None
+    assert encoder.ids([text.replace(",", "").replace(".", "")]) == [expected]
+
+
 def test_quality_counts_and_verdicts(documents):
     texts = [prose(i, 300, 60) for i in range(40)] + [prose(99, 300, 60).upper().replace(" ", "!!## "), "a b c a b c a b c"]
     texts += ODD[:-1]  # in a corpus this small, the longest one would be the reference itself
