@@ -34,8 +34,8 @@ def with_keys(docs: DataFrame) -> DataFrame:
 def chosen(docs: DataFrame, choose: Callable[[DataFrame], DataFrame], how: str = "left_semi") -> DataFrame:
     """``docs`` joined with the ``doc_id`` that ``choose`` returns for them; those without an id count as one each."""
     keyed = with_keys(docs)
-    found = choose(keyed.withColumn("doc_id", F.col("_key")).drop("_key"))
-    return keyed.join(found.select(F.col("doc_id").alias("_key")), "_key", how).select(docs.columns)
+    found = choose(keyed.withColumn("doc_id", F.col("_key")).drop("_key")).select(F.col("doc_id").alias("_key"))
+    return keyed.join(stored(found, "chosen-documents"), "_key", how).select(docs.columns)
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
