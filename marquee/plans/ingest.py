@@ -79,6 +79,9 @@ def main(argv: list[str] | None = None) -> int:
     raw = jobs.add_parser("lines", help="read raw text files into line tables")
     raw.add_argument("target", help="folder of the versions, each with a line table per feed")
     raw.add_argument("feeds", nargs="+", metavar="FEED=FILES", help="a feed and the path or pattern of its text files")
+    for job in jobs.choices.values():
+        # Also accepted after the job's own arguments; left out there, it keeps the value given before them.
+        job.add_argument("--master", default=argparse.SUPPRESS)
     args = parser.parse_args(argv)
     spark = build_session(args.master, app_name=f"marquee-ingest-{args.job}")
     try:
