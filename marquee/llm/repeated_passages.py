@@ -37,6 +37,8 @@ LENGTH, ANCHOR = 100, 24
 # Strings in one piece.
 STEP = 11
 MANY = 10_000
+# Pieces handed on at a time.
+BATCH_PIECES = 5_000
 # Bytes of context in one suffix array.
 SHARD_BYTES = 2_000_000
 _A = np.uint64(0x9E3779B97F4A7C15)
@@ -122,31 +124,48 @@ def cut_pieces(texts: DataFrame) -> DataFrame:
     ``key`` is the hash of the bytes that all strings at these distances to their anchor hold, ``content`` that of the piece.
     """
 
+    near = np.arange(0, LENGTH - ANCHOR + 1, STEP)[:, None]
+
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        roller, names = Roller(), ["key", "content", "doc_id", "start", "strings", "piece"]
+        roller = Roller()
         for batch in batches:
-            for doc_id, text, contexts in zip(*(c.to_pylist() for c in batch.columns)):
+            lists = batch.column("contexts")
+            ends = np.cumsum(lists.value_lengths().to_numpy()).tolist()
+            contexts = [lists.flatten().field(k).to_numpy().astype(np.int64) for k in ("start", "strings", "lead")]
+            parts, size = [], 0
+            for doc_id, text, a, z in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), [0, *ends], ends):
                 data = text.encode("utf-8", "replace")
                 sums = roller.sums(np.frombuffer(data, np.uint8))
-                start, strings, lead = (np.array([c[k] for c in contexts]) for k in ("start", "strings", "lead"))
-                for near in range(0, LENGTH - ANCHOR + 1, STEP):
-                    # Strings that begin ``near`` to ``near + STEP - 1`` bytes before the anchor.
-                    nearest = start + lead - near
-                    first = np.maximum(start, nearest - STEP + 1)
-                    last = np.minimum(start + strings - 1, nearest)
-                    some = first <= last
-                    nearest, first, end = nearest[some], first[some], last[some] + LENGTH
-                    if len(first):
-                        key = roller.stretch(sums, nearest, nearest - STEP + 1 + LENGTH) + np.uint64(near)
-                        content = roller.stretch(sums, first, end)
-                        pieces = [data[a:z] for a, z in zip(first.tolist(), end.tolist())]
-                        columns = [key.astype(np.int64), content.astype(np.int64), np.full(len(key), doc_id), first, (end - first - LENGTH + 1).astype(np.int16), pieces]
-                        yield pa.record_batch([pa.array(c) for c in columns], names=names)
+                start, strings, lead = (c[a:z] for c in contexts)
+                # A row for the strings that begin ``near`` to ``near + STEP - 1`` bytes before the anchor.
+                nearest = start + lead - near
+                first, last = np.maximum(start, nearest - STEP + 1), np.minimum(start + strings - 1, nearest)
+                some = first <= last
+                distance, nearest, first, end = np.broadcast_to(near, some.shape)[some], nearest[some], first[some], last[some] + LENGTH
+                key = roller.stretch(sums, nearest, nearest - STEP + 1 + LENGTH) + distance.astype(np.uint64)
+                content = roller.stretch(sums, first, end)
+                pieces = [data[i:j] for i, j in zip(first.tolist(), end.tolist())]
+                parts.append((key, content, np.full(len(key), doc_id), first, end - first - LENGTH + 1, pieces))
+                size += len(pieces)
+                if size >= BATCH_PIECES:
+                    yield _piece_batch(parts)
+                    parts, size = [], 0
+            if parts:
+                yield _piece_batch(parts)
 
     kinds = "key bigint, content bigint, doc_id bigint, start bigint, strings smallint, piece binary"
     return texts.select("doc_id", "text", "contexts").mapInArrow(cut, kinds)
 
 
+def _piece_batch(parts: list[tuple]) -> pa.RecordBatch:
+    """The pieces of several texts as one batch."""
+    *columns, pieces = zip(*parts)
+    kinds = zip(columns, (np.int64, np.int64, np.int64, np.int64, np.int16))
+    arrays = [pa.array(np.concatenate(c).astype(kind)) for c, kind in kinds]
+    arrays.append(pa.array([piece for some in pieces for piece in some], pa.binary()))
+    return pa.record_batch(arrays, names=["key", "content", "doc_id", "start", "strings", "piece"])
+
+
 def shard_repeats(pieces: DataFrame) -> DataFrame:
     """``doc_id, start, end`` of the repeats found by a suffix array over each shard's pieces.
 
