@@ -31,11 +31,15 @@ def with_keys(docs: DataFrame) -> DataFrame:
             return named.where("doc_id is not null").union(keyed)
 
 
-def chosen(docs: DataFrame, choose: Callable[[DataFrame], DataFrame], how: str = "left_semi") -> DataFrame:
-    """``docs`` joined with the ``doc_id`` that ``choose`` returns for them; those without an id count as one each."""
+def chosen(docs: DataFrame, choose: Callable[[DataFrame], DataFrame], how: str = "left_semi", hint: str | None = None) -> DataFrame:
+    """``docs`` joined with the ``doc_id`` that ``choose`` returns for them; those without an id count as one each.
+
+    ``hint`` tells Spark how to join them.
+    """
     keyed = with_keys(docs)
     found = choose(keyed.withColumn("doc_id", F.col("_key")).drop("_key")).select(F.col("doc_id").alias("_key"))
-    return keyed.join(stored(found, "chosen-documents"), "_key", how).select(docs.columns)
+    found = stored(found, "chosen-documents")
+    return keyed.join(found.hint(hint) if hint else found, "_key", how).select(docs.columns)
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,7 +49,8 @@ def keep_prose(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_first_of_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of every group of near duplicates: the one with the smallest id."""
-    return chosen(docs, lambda rows: near_duplicates.near_duplicate_groups(rows).where("doc_id = group_id"))
+    # Most documents stay, in no order: their ids are too many to broadcast long before their files look it.
+    return chosen(docs, lambda rows: near_duplicates.near_duplicate_groups(rows).where("doc_id = group_id"), hint="merge")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -64,7 +69,7 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
     times = F.floor(F.col("taken") / F.col("size") + chance).cast("int")
     drawn = lambda rows: mixture.mix_sources(rows).where("taken > 0").select("doc_id", F.explode(F.array_repeat(F.lit(0), times)))
-    return chosen(docs, drawn, "inner")
+    return chosen(docs, drawn, "inner", hint="merge")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,9 +8,9 @@ pair at exactly 0.8 shares a band in all but 3 of 100,000 cases.  Linked texts f
 Not every pair inside a large bucket is compared.  Up to :data:`SMALL` texts all pairs are; in a
 larger bucket each text meets the first of its share of the bucket, and these meet the first of all,
 so the number of pairs stays in proportion to the texts.  Where that leaves a bucket in more
-than one group, the texts outside its largest group are compared with all of the bucket: in blocks of bounded
-size, by counting shared shingles, with one link kept per text and group.  Texts with too many
-shingles that no other undecided text has are left out first, as they cannot be similar to any.
+than one group, its texts are looked up by their rarest shingles: two similar texts agree in one of these, and
+how many shingles each has left from there on, in order of rarity, bounds how similar they can be.  What unlike texts
+share is mostly common, so few pairs are left to compare.
 
 Defined results: a text without words, or null, is alone in its group; under five words the whole text
 is one shingle; document ids must be unique; an empty table gives an empty result; other columns are ignored.
@@ -34,7 +34,7 @@ BANDS, BAND_DARTS, SIMILARITY = 20, 4, 0.8
 SMALL, SHARE = 8, 500
 # Texts compressed before they are handed on.
 PACKED_ROWS = 500
-# Shingles on either side of a block of texts compared at once.
+# Shingles in a block of texts that are looked up at once by one they share.
 BLOCK_SHINGLES = 500_000
 
 
@@ -63,99 +63,84 @@ def signed_documents(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(sign, "doc_id bigint, text_key binary, bands array<bigint>")
 
 
-def candidate_pairs(rows: DataFrame) -> DataFrame:
-    """Distinct pairs ``a < b`` to compare among ``rows`` (``bucket, id, group``), none within one group."""
-    member = F.struct("id", "group")
-    sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min(member).alias("top")).where("n > 1")
-    filled = stored(rows.join(sizes, "bucket"), "filled-buckets")
-    few = filled.where(F.col("n") <= SMALL).select("bucket", member.alias("x"))
-    every = few.join(few.select("bucket", F.col("x").alias("y")), "bucket").where("x.id < y.id")
+def filled_buckets(rows: DataFrame) -> DataFrame:
+    """The ``rows`` (``bucket, id``) of buckets with several texts, their number ``n`` and the smallest id, ``top``."""
+    sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("top"))
+    return rows.join(sizes.where("n > 1"), "bucket")
+
+
+def candidate_pairs(filled: DataFrame) -> DataFrame:
+    """Distinct pairs ``a < b`` to compare among the texts of ``filled`` buckets."""
+    few = filled.where(F.col("n") <= SMALL).select("bucket", F.col("id").alias("a"))
+    every = few.join(few.select("bucket", F.col("a").alias("b")), "bucket").where("a < b")
     many = filled.where(F.col("n") > SMALL)
     # Shares are halved, never dealt anew, so a text has the same first in most of its buckets.
     shares = F.pow(F.lit(2), F.ceil(F.log2(F.greatest(F.col("n") / SHARE, F.lit(1.0))))).cast("bigint")
     share = F.pmod(F.xxhash64("id"), shares)
-    first = F.min(member).over(Window.partitionBy("bucket", "share"))
-    led = many.withColumn("share", share).withColumn("x", first).withColumn("y", member)
-    stars = led.select("x", "y").union(led.where("x = y").select("top", "y"))
-    pairs = every.select("x", "y").union(stars).where("x.group != y.group")
-    return pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-
+    first = F.min("id").over(Window.partitionBy("bucket", "share"))
+    led = many.withColumn("share", share).withColumn("a", first).withColumn("b", F.col("id"))
+    stars = led.select("a", "b").union(led.where("a = b").select("top", "b")).where("a != b")
+    return every.select("a", "b").union(stars).distinct()
 
-def undecided_buckets(rows: DataFrame) -> DataFrame:
-    """``rows`` of the buckets of over :data:`SMALL` texts that are in more than one group.
 
-    Of several buckets with the same texts one stays.
-    """
-    told = rows.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.bit_xor(F.xxhash64("id")).alias("texts"),
-        F.min("group").alias("low"),
-        F.max("group").alias("high"),
-        F.mode("group").alias("main"),
-    )
-    apart = told.where((F.col("n") > SMALL) & (F.col("low") != F.col("high")))
-    kept = apart.groupBy("n", "texts").agg(F.min("bucket").alias("bucket"), F.first("main").alias("main"))
-    outside = (F.col("group") != F.col("main")).alias("outside")
-    return rows.join(kept, "bucket").select("bucket", "id", "group", outside)
+def undecided_texts(filled: DataFrame, groups: DataFrame) -> DataFrame:
+    """``id, group`` of the texts in ``filled`` buckets of over :data:`SMALL` that are in more than one of the ``groups``."""
+    rows = filled.where(F.col("n") > SMALL).select("bucket", "id").join(groups, "id", "left")
+    rows = rows.withColumn("group", F.coalesce("group", "id"))
+    told = rows.groupBy("bucket").agg((F.min("group") != F.max("group")).alias("apart"))
+    return rows.join(told.where("apart"), "bucket", "left_semi").select("id", "group").distinct()
 
 
-def linkable_texts(texts: DataFrame) -> DataFrame:
-    """``id, shingles`` of the ``texts`` that share enough shingles with the others to be similar to one."""
+def shingled_texts(texts: DataFrame) -> DataFrame:
+    """``id, group, shingles`` of the ``texts`` (``id, group, packed``)."""
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, unpacker = WordHasher(), zstandard.ZstdDecompressor()
-        for batch in batches:
-            for one, packed in zip(batch.column("id"), batch.column("packed")):
-                regions = shingle_regions(*hasher.words([unpacker.decompress(packed.as_py())]))[0]
-                lists = pa.ListArray.from_arrays(pa.array([0, len(regions)], pa.int32()), pa.array(regions.astype(np.int64)))
-                yield pa.record_batch([pa.array([one.as_py()], pa.int64()), lists], names=["id", "shingles"])
+        for whole in batches:
+            for at in range(0, whole.num_rows, PACKED_ROWS):
+                batch = whole.slice(at, PACKED_ROWS)
+                found = [shingle_regions(*hasher.words([unpacker.decompress(p.as_py())]))[0] for p in batch.column("packed")]
+                ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).view(np.int64)))
+                yield pa.record_batch([batch.column("id"), batch.column("group"), lists], names=["id", "group", "shingles"])
 
-    found = stored(texts.mapInArrow(split, "id bigint, shingles array<bigint>"), "undecided-texts")
-    owners = found.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    single = owners.agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id")).where("n = 1")
-    told = found.join(single.groupBy("id").agg(F.count(F.lit(1)).alias("lone")), "id", "left")
-    shared = F.size("shingles") - F.coalesce("lone", F.lit(0))
-    return told.where(shared >= F.size("shingles") * SIMILARITY - 0.001).select("id", "shingles")
+    return texts.select("id", "group", "packed").mapInArrow(split, "id bigint, group bigint, shingles array<bigint>")
 
 
-def block_links(rows: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links ``a, b`` between the groups of each bucket in ``rows`` (``bucket, id, group, outside``).
+def rare_shingle_pairs(texts: DataFrame) -> DataFrame:
+    """Distinct pairs ``a < b`` of ``texts`` (``id, group, shingles``) in different groups that may be similar.
 
-    A bucket's texts are dealt to blocks, and every block's outside texts meet every block.
+    All texts' shingles are put in one order, the rarest first.  The first that two texts share has at most ``left``
+    shingles of either from it on, and these are all they can share.  For similar texts it lies in the first
+    fifth of both, and in the first ninth of one.
     """
-    full = rows.join(texts, "id")
-    sizes = full.groupBy("bucket").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).alias("blocks"), F.max("outside").alias("open"))
-    dealt = full.join(sizes.where("open"), "bucket").withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
-    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
-    columns = ["bucket", "i", "j", "asks", "id", "group", "shingles"]
-    asking = dealt.where("outside").withColumn("asks", F.lit(True)).withColumn("i", F.col("own")).withColumn("j", every)
-    asked = dealt.withColumn("asks", F.lit(False)).withColumn("j", F.col("own")).withColumn("i", every)
-    blocks = asking.select(columns).union(asked.select(columns)).groupBy("bucket", "i", "j")
-    return blocks.applyInArrow(_linked_in_block, "a bigint, b bigint").distinct()
-
-
-def _linked_in_block(block: pa.Table) -> pa.Table:
-    """One link from each asking text to every other group that has a text similar to it."""
-    asks = block.column("asks").to_numpy()
-    asking, asked = block.filter(pa.array(asks)), block.filter(pa.array(~asks))
-    links: list[tuple[int, int]] = []
-    if asking.num_rows and asked.num_rows:
-        lists = asked.column("shingles").combine_chunks()
-        sizes = pa.compute.list_value_length(lists).to_numpy()
-        shingles = lists.flatten().to_numpy()
-        order = np.argsort(shingles, kind="stable")
-        ordered, owner = shingles[order], np.repeat(np.arange(len(sizes)), sizes)[order]
-        ids, groups = asked.column("id").to_numpy(), asked.column("group").to_numpy()
-        for one, group, mine in zip(asking.column("id").to_pylist(), asking.column("group").to_pylist(), asking.column("shingles")):
-            mine = np.sort(mine.values.to_numpy())
-            first, last = np.searchsorted(ordered, mine, "left"), np.searchsorted(ordered, mine, "right")
-            count = last - first
-            at = np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
-            shared = np.bincount(owner[at], minlength=len(sizes))
-            alike = np.flatnonzero((shared / (sizes + len(mine) - shared) >= SIMILARITY) & (groups != group))
-            links += [(one, b) for b in ids[alike[np.unique(groups[alike], return_index=True)[1]]].tolist()]
-    a, b = zip(*links) if links else ((), ())
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    each = texts.select("id", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    owners = each.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"),
+        (F.min("group") != F.max("group")).alias("apart"),
+    )
+    from_last = Window.partitionBy("id").orderBy(F.desc("n"), F.desc("shingle"))
+    placed = each.join(owners.where("n > 1"), "shingle").withColumn("left", F.row_number().over(from_last))
+    rare = stored(placed.where((F.col("left") >= SIMILARITY * F.col("size") - 0.001) & F.col("apart")), "rare-shingles")
+    first = rare.where(F.col("left") * (1 + 1 / SIMILARITY) / 2 >= F.col("size") - 0.001)
+    # What very many texts share is looked up in several tasks.
+    one = first.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks"))).alias("one")
+    other = rare.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))).alias("other")
+    most = F.least("one.left", "other.left")
+    alike = most * (1 + SIMILARITY) >= SIMILARITY * (F.col("one.size") + F.col("other.size")) - 0.001
+    same_place = (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.block") == F.col("other.block"))
+    found = one.join(other.hint("merge"), same_place & (F.col("one.group") != F.col("other.group")) & alike)
+    return found.select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")).distinct()
+
+
+def rare_shingle_links(texts: DataFrame) -> DataFrame:
+    """Links ``a, b`` between all similar ``texts`` (``id, group, shingles``) of different groups."""
+    pairs = stored(rare_shingle_pairs(texts), "rare-shingle-pairs")
+    with_a = pairs.join(texts.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+    both = with_a.join(texts.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+    shared = F.size(F.array_intersect("x", "y"))
+    return both.where(shared / (F.size("x") + F.size("y") - shared) >= SIMILARITY).select("a", "b")
 
 
 def packed_texts(docs: DataFrame) -> DataFrame:
@@ -196,7 +181,8 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``id, packed`` of the documents whose ``id`` is listed in ``ids``."""
-    return packed_texts(docs).join(ids.select("id").distinct(), "id", "left_semi")
+    # A fair share of all documents is listed, however small the files look that the ids come from: never broadcast them.
+    return packed_texts(docs).join(ids.select("id").distinct().hint("merge"), "id", "left_semi")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -208,15 +194,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     signed = stored(signed_documents(docs), "signed-documents")
     worded = signed.where("bands is not null")
     distinct = stored(worded.groupBy("text_key").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "texts")
-    rows = distinct.select(F.explode("bands").alias("bucket"), "id", F.col("id").alias("group"))
-    pairs = stored(candidate_pairs(rows), "candidate-pairs")
-    compared = texts_of(docs, pairs.select(F.col("a").alias("id")).union(pairs.select("b")))
-    links = stored(confirmed_links(pairs, stored(compared, "compared-texts")), "links")
+    filled = stored(filled_buckets(distinct.select(F.explode("bands").alias("bucket"), "id")), "filled-buckets")
+    pairs = stored(candidate_pairs(filled), "candidate-pairs")
+    compared = stored(texts_of(docs, pairs.select(F.col("a").alias("id")).union(pairs.select("b"))), "compared-texts")
+    links = stored(confirmed_links(pairs, compared), "links")
     groups = connected_groups(links)
-    grouped = rows.drop("group").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    left = stored(undecided_buckets(grouped), "undecided-buckets")
+    left = stored(undecided_texts(filled, groups), "undecided-texts")
     if not left.isEmpty():
-        more = stored(block_links(left, stored(linkable_texts(texts_of(docs, left)), "linkable-texts")), "links")
+        # Every text of a bucket was in some pair.
+        more = stored(rare_shingle_links(stored(shingled_texts(compared.join(left, "id")), "shingled-texts")), "links")
         groups = connected_groups(links.union(more))
     same = signed.join(distinct.select("text_key", F.col("id").alias("text_id")), "text_key", "left")
     grouped = same.join(groups.select(F.col("id").alias("text_id"), "group"), "text_id", "left")

@@ -8,6 +8,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -234,6 +235,19 @@ def test_no_link_is_lost_among_many_texts_of_borderline_similarity(documents, mo
     assert 1 < len(set(want)) < 60 and got == dict(enumerate(want))
 
 
+def test_texts_with_common_passages_are_not_compared_pair_by_pair(spark):
+    common, rows = list(range(1000)), []
+    for i in range(60):  # 850 of 1,000 shingles are in all texts; every tenth has a near copy
+        own = [10_000 * (i + 1) + k for k in range(150)]
+        rows.append((i, i, common[:850] + own))
+        if i % 10 == 0:
+            rows.append((100 + i, 100 + i, common[:850] + own[:140]))
+    texts = spark.createDataFrame(rows, "id bigint, group bigint, shingles array<bigint>")
+    want = {(i, 100 + i) for i in range(0, 60, 10)}
+    assert {tuple(r) for r in near_duplicates.rare_shingle_pairs(texts).collect()} == want
+    assert {tuple(r) for r in near_duplicates.rare_shingle_links(texts).collect()} == want
+
+
 @pytest.fixture(scope="module")
 def scanned(documents):
     """Texts around made-up items, with and without secrets, and what the scan finds in them."""
@@ -374,6 +388,20 @@ def test_repeated_bytes_are_removed(documents, monkeypatch, many):
     assert repeated_passages.remove_repeats(documents([])).count() == 0
 
 
+def test_pieces_of_many_texts_are_handed_on_together():
+    class Table:
+        select = lambda self, *columns: self
+        mapInArrow = lambda self, function, schema: function
+
+    contexts = [[{"start": 0, "strings": 30, "lead": 40}]] * 50
+    texts = [f"{i:03} " * 40 for i in range(50)]
+    batch = pa.record_batch([pa.array(range(50)), pa.array(texts), pa.array(contexts)], names=["doc_id", "text", "contexts"])
+    (found,) = repeated_passages.cut_pieces(Table())([batch])
+    for doc_id, start, strings, piece in zip(*(found.column(c).to_pylist() for c in ("doc_id", "start", "strings", "piece"))):
+        assert piece.decode() == texts[doc_id][start : start + strings + 99]
+    assert sum(found.column("strings").to_pylist()) == 50 * 30
+
+
 def test_short_texts_that_hold_an_anchor_several_times(documents):
     runs = [("a", 100), ("b", 101), ("cd", 100), ("efg", 130), ("h", 176), ("ij", 177), ("k", 250), (prose(1, 9), 150), (prose(2, 18), 176)]
     texts = [(unit * n)[:n] for unit, n in runs]
