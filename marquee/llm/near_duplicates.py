@@ -10,7 +10,8 @@ larger bucket each text meets the first of its share of the bucket, and these me
 so the number of pairs stays in proportion to the texts.  Where that leaves a bucket in more
 than one group, its texts are looked up by their rarest shingles: two similar texts agree in one of these, and
 how many shingles each has left from there on, in order of rarity, bounds how similar they can be.  What unlike texts
-share is mostly common, so few pairs are left to compare.
+share is mostly common, so few pairs are left to compare.  Many similar texts are first joined by a few links each, so that
+only pairs which are then still in different groups remain.
 
 Defined results: a text without words, or null, is alone in its group; under five words the whole text
 is one shingle; document ids must be unique; an empty table gives an empty result; other columns are ignored.
@@ -19,11 +20,12 @@ is one shingle; document ids must be unique; an empty table gives an empty resul
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_groups
@@ -36,6 +38,8 @@ SMALL, SHARE = 8, 500
 PACKED_ROWS = 500
 # Shingles in a block of texts that are looked up at once by one they share.
 BLOCK_SHINGLES = 500_000
+# Texts a text is compared with for one shingle, and the links per text up to which further turns are not worth it.
+NEIGHBOURS, JOINED_SHARE = 16, 0.01
 
 
 def signed_documents(docs: DataFrame) -> DataFrame:
@@ -107,12 +111,10 @@ def shingled_texts(texts: DataFrame) -> DataFrame:
     return texts.select("id", "group", "packed").mapInArrow(split, "id bigint, group bigint, shingles array<bigint>")
 
 
-def rare_shingle_pairs(texts: DataFrame) -> DataFrame:
-    """Distinct pairs ``a < b`` of ``texts`` (``id, group, shingles``) in different groups that may be similar.
+def rare_shingles(texts: DataFrame) -> DataFrame:
+    """``id, group, size, shingle, left, blocks``: the rarest fifth of each text's shingles, if texts of several groups have them.
 
-    All texts' shingles are put in one order, the rarest first.  The first that two texts share has at most ``left``
-    shingles of either from it on, and these are all they can share.  For similar texts it lies in the first
-    fifth of both, and in the first ninth of one.
+    All texts' shingles are put in one order, the rarest first; a text of ``size`` shingles has ``left`` from this one on.
     """
     each = texts.select("id", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     owners = each.groupBy("shingle").agg(
@@ -122,25 +124,76 @@ def rare_shingle_pairs(texts: DataFrame) -> DataFrame:
     )
     from_last = Window.partitionBy("id").orderBy(F.desc("n"), F.desc("shingle"))
     placed = each.join(owners.where("n > 1"), "shingle").withColumn("left", F.row_number().over(from_last))
-    rare = stored(placed.where((F.col("left") >= SIMILARITY * F.col("size") - 0.001) & F.col("apart")), "rare-shingles")
+    return placed.where((F.col("left") >= SIMILARITY * F.col("size") - 0.001) & F.col("apart"))
+
+
+def may_be_similar(one: Column, other: Column) -> Column:
+    """Whether two texts, given as ``group, size, left``, are in different groups and similar enough if a shingle is the first they share."""
+    # From there on either has at most ``left`` shingles, and these are all they can share.
+    (group, size, left), (other_group, other_size, other_left) = ([x[k] for k in ("group", "size", "left")] for x in (one, other))
+    return (group != other_group) & (F.least(left, other_left) * (1 + SIMILARITY) >= SIMILARITY * (size + other_size) - 0.001)
+
+
+def rare_shingle_pairs(texts: DataFrame) -> DataFrame:
+    """Distinct pairs ``a < b`` of ``texts`` (``id, group, shingles``) in different groups that may be similar.
+
+    The first shingle that two similar texts share lies in the first fifth of both, and in the first ninth of one.
+    """
+    rare = stored(rare_shingles(texts), "rare-shingles").withColumn("text", F.struct("id", "group", "size", "left"))
     first = rare.where(F.col("left") * (1 + 1 / SIMILARITY) / 2 >= F.col("size") - 0.001)
     # What very many texts share is looked up in several tasks.
-    one = first.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks"))).alias("one")
-    other = rare.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))).alias("other")
-    most = F.least("one.left", "other.left")
-    alike = most * (1 + SIMILARITY) >= SIMILARITY * (F.col("one.size") + F.col("other.size")) - 0.001
-    same_place = (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.block") == F.col("other.block"))
-    found = one.join(other.hint("merge"), same_place & (F.col("one.group") != F.col("other.group")) & alike)
+    one = first.select("shingle", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"), F.col("text").alias("one"))
+    blocks = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
+    other = rare.select("shingle", blocks.alias("block"), F.col("text").alias("other"))
+    found = one.join(other.hint("merge"), ["shingle", "block"]).where(may_be_similar(F.col("one"), F.col("other")))
     return found.select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")).distinct()
 
 
+def neighbour_pairs(texts: DataFrame, turn: int) -> DataFrame:
+    """Some of the :func:`rare_shingle_pairs`, in proportion to the texts, and others in every ``turn``.
+
+    The texts with a shingle are put in an order that is the same for all shingles, and each meets the :data:`NEIGHBOURS` before it.
+    """
+    order = F.xxhash64("id", F.lit(turn))
+    dealt = rare_shingles(texts).withColumn("order", order).withColumn("block", F.pmod("order", "blocks"))
+    before = Window.partitionBy("shingle", "block").orderBy("order", "id").rowsBetween(-NEIGHBOURS, -1)
+    text = F.struct("id", "group", "size", "left")
+    met = dealt.select(text.alias("text"), F.collect_list(text).over(before).alias("others"))
+    found = met.select("text.id", F.explode(F.filter("others", lambda other: may_be_similar(F.col("text"), other))).alias("other"))
+    return found.select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct()
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``pairs`` of similar ``texts`` (``id, group, shingles``), with their groups: ``a, b, group_a, group_b``."""
+    of = lambda end, shingles: texts.select(F.col("id").alias(end), F.col("group").alias(f"group_{end}"), F.col("shingles").alias(shingles))
+    both = pairs.join(of("a", "x"), "a").join(of("b", "y"), "b")
+    shared = F.size(F.array_intersect("x", "y"))
+    alike = shared / (F.size("x") + F.size("y") - shared) >= SIMILARITY
+    return both.where(alike).select("a", "b", "group_a", "group_b")
+
+
 def rare_shingle_links(texts: DataFrame) -> DataFrame:
-    """Links ``a, b`` between all similar ``texts`` (``id, group, shingles``) of different groups."""
+    """Links ``a, b`` that connect all similar ``texts`` (``id, group, shingles``) of different groups.
+
+    A few links per text connect most of a large group of similar texts.  So each text is compared with some neighbours
+    as long as that joins many groups; then all pairs that are still in different groups are compared.
+    """
+    groups, found = texts.select("id", "group"), []
+    enough = texts.count() * JOINED_SHARE
+    while True:
+        pairs = stored(neighbour_pairs(texts, len(found)), "neighbour-pairs")
+        found.append(stored(similar_pairs(pairs, texts), "links"))
+        n_links = found[-1].count()
+        if n_links:
+            joined = connected_groups(found[-1].select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
+            joined = joined.select(F.col("id").alias("group"), F.col("group").alias("onward"))
+            groups = groups.join(joined, "group", "left").select("id", F.coalesce("onward", "group").alias("group"))
+            groups = stored(groups, "groups")
+            texts = texts.select("id", "shingles").join(groups, "id")
+        if n_links <= enough:
+            break
     pairs = stored(rare_shingle_pairs(texts), "rare-shingle-pairs")
-    with_a = pairs.join(texts.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-    both = with_a.join(texts.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-    shared = F.size(F.array_intersect("x", "y"))
-    return both.where(shared / (F.size("x") + F.size("y") - shared) >= SIMILARITY).select("a", "b")
+    return reduce(DataFrame.union, [*found, similar_pairs(pairs, texts)]).select("a", "b")
 
 
 def packed_texts(docs: DataFrame) -> DataFrame:
@@ -203,7 +256,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     if not left.isEmpty():
         # Every text of a bucket was in some pair.
         more = stored(rare_shingle_links(stored(shingled_texts(compared.join(left, "id")), "shingled-texts")), "links")
-        groups = connected_groups(links.union(more))
+        groups = connected_groups(groups.select(F.col("id").alias("a"), F.col("group").alias("b")).union(more))
     same = signed.join(distinct.select("text_key", F.col("id").alias("text_id")), "text_key", "left")
     grouped = same.join(groups.select(F.col("id").alias("text_id"), "group"), "text_id", "left")
     text_id = F.when(F.col("bands").isNull(), F.col("doc_id")).otherwise(F.col("text_id"))

@@ -25,6 +25,7 @@ from marquee.llm import (
     token_files,
     url_templates,
 )
+from marquee.llm.components import connected_groups
 from marquee.llm.suffix_array import common_prefixes, suffix_array
 
 ODD = [None, "", " ", "\n\n", "one", "é ü 漢字 \U0001f600", "one", "x" * 70_000]
@@ -248,6 +249,15 @@ def test_texts_with_common_passages_are_not_compared_pair_by_pair(spark):
     assert {tuple(r) for r in near_duplicates.rare_shingle_links(texts).collect()} == want
 
 
+def test_many_similar_texts_are_joined_by_few_links(spark):
+    # Each of 300 texts lacks 20 of 400 shingles that the others have, so all pairs are similar.
+    rows = [(i, i, [k for k in range(400) if k % 20 != i % 20] + [1000 * (i + 1)]) for i in range(300)]
+    links = near_duplicates.rare_shingle_links(spark.createDataFrame(rows, "id bigint, group bigint, shingles array<bigint>"))
+    assert links.count() < 20 * 300
+    groups = {r["id"]: r["group"] for r in connected_groups(links).collect()}
+    assert groups == dict.fromkeys(range(300), 0)
+
+
 @pytest.fixture(scope="module")
 def scanned(documents):
     """Texts around made-up items, with and without secrets, and what the scan finds in them."""
