@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -28,6 +29,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,9 +56,10 @@ class PieceEncoder:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.whole, self.dtype = Tokenizer.from_str(tokenizer_json), dtype
-        # For words in lower case: the same vocabulary, without the rules that would leave them as they are.
-        self.words = Tokenizer(self.whole.model)
-        self.words.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), self.whole.pre_tokenizer[1]])
+        # Words in lower case go to the tokenizer's model alone, since its rules would leave them as they are but for
+        # spelling letters as the vocabulary does, a character per byte.
+        self.model, spelling = self.whole.model, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {c: spelling.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x250)}
         self.forget()
 
     def forget(self) -> None:
@@ -65,36 +68,45 @@ class PieceEncoder:
         self.earlier: dict[str, bytes] = {}
 
     def ids(self, texts: list[str]) -> list[bytes]:
-        pieces = [t.replace("\n", " ").split(" ") for t in texts]
+        pieces = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        coded = pc.dictionary_encode(pieces.flatten())
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn_pieces(distinct)
+        # The ids of all pieces in turn lie side by side, so a text's are one stretch.
+        found = pa.array([self.known[p] for p in distinct], pa.large_binary()).take(coded.indices)
+        _, places, raw = found.buffers()
+        cuts = np.frombuffer(places, np.int64)[pieces.offsets.to_numpy()].tolist() if len(found) else []
+        raw = memoryview(raw or b"")
+        return [bytes(raw[a:z]) for a, z in zip(cuts, cuts[1:])]
+
+    def _learn_pieces(self, pieces: list[str]) -> None:
+        """Have all ``pieces`` among those remembered."""
         if len(self.known) > CACHE_PIECES:
             # Pieces that come up again are carried on from the earlier half; the others go with it.
             self.known, self.earlier = {"": b""}, self.known
-        new = list(self._unknown(set().union(*pieces)))
+        new = self._unknown(pieces)
         parts = PIECE.findall("\n".join(new).lower()) if new else []
-        self._learn_words(list(self._unknown({word for word, _ in parts})))
-        self._learn(list(self._unknown({rest for _, rest in parts}.union(p for p, (word, _) in zip(new, parts) if not word))))
+        self._learn_words(self._unknown({word for word, _ in parts}))
+        self._learn(self._unknown({rest for _, rest in parts}.union(p for p, (word, _) in zip(new, parts) if not word)))
         known = self.known
         known.update((piece, known[word] + known[rest]) for piece, (word, rest) in zip(new, parts) if word)
-        return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
 
-    def _unknown(self, pieces: set[str]) -> set[str]:
-        """Those of ``pieces`` that are not remembered."""
-        new = pieces.difference(self.known)
-        again = {p for p in new if p in self.earlier}
-        self.known.update((p, self.earlier[p]) for p in again)
-        return new - again
+    def _unknown(self, pieces: Iterable[str]) -> list[str]:
+        """Those of the distinct ``pieces`` that are not remembered."""
+        known, earlier = self.known, self.earlier
+        new = [p for p in pieces if p not in known]
+        if earlier:
+            known.update((p, earlier[p]) for p in new if p in earlier)
+            new = [p for p in new if p not in known]
+        return new
 
     def _learn_words(self, words: list[str]) -> None:
-        """Encode many words as one text, and cut the ids where the tokenizer says that a word begins."""
-        for i in range(0, len(words), 10_000):
-            some = words[i : i + 10_000]
-            got = self.words.encode(" ".join(some), add_special_tokens=False)
-            ids, cuts = np.array(got.ids, self.dtype), np.flatnonzero(np.diff(got.word_ids, prepend=-1)) * np.dtype(self.dtype).itemsize
-            if len(cuts) != len(some):
-                self._learn(some)
-                continue
-            raw, cuts = ids.tobytes(), [*cuts.tolist(), ids.nbytes]
-            self.known.update((word, raw[a:z]) for word, a, z in zip(some, cuts, cuts[1:]))
+        """Encode ``words`` of Latin letters in lower case."""
+        tokens, letters = self.model.tokenize, self.letters
+        code = "H" if self.dtype == "<u2" else "I"
+        for word in words:
+            ids = [t.id for t in tokens(word if word.isascii() else word.translate(letters))]
+            self.known[word] = struct.pack(f"<{len(ids)}{code}", *ids)
 
     def _learn(self, pieces: list[str]) -> None:
         for i in range(0, len(pieces), 10_000):
@@ -145,8 +157,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> tuple
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole_text = None if by_piece else Tokenizer.from_str(shared.value)
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
+            for at in range(0, whole.num_rows, 1000):
+                batch = whole.slice(at, 1000)
                 texts = [t or "" for t in batch.column("text").to_pylist()]
                 if by_piece:
                     ids = [x + end for x in _encoder(shared.value, dtype).ids(texts)]

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -111,6 +112,24 @@ def test_plain_words_skip_the_rules_they_do_not_need():
     assert encoder.ids([text.replace(",", "").replace(".", "")]) == [expected]
 
 
+def test_words_that_come_again_are_not_handled_one_by_one():
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    with open(os.path.join(folder, "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = token_files.PieceEncoder(f.read(), "<u2")
+    texts = ["one Word, then another " * 1000] * 50
+    expected = np.array(encoder.whole.encode(texts[0], add_special_tokens=False).ids, "<u2").tobytes()
+    encoder.ids(texts[:1])
+    tracemalloc.start()
+    try:
+        assert encoder.ids(texts) == [expected] * 50
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 16 * 200_000  # bytes per word: no object for each
+
+
 def test_quality_counts_and_verdicts(documents):
     texts = [prose(i, 300, 60) for i in range(40)] + [prose(99, 300, 60).upper().replace(" ", "!!## "), "a b c a b c a b c"]
     texts += ODD[:-1]  # in a corpus this small, the longest one would be the reference itself
