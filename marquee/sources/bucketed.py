self_directed_movies_upsert: parse each batch's new lines once

Symptom: Merging a batch of feed lines into the stored answer read every feed three or more times and parsed it again for each stored table.
Evidence: Over 0.05 GB the four merges read 59,332,043 rows and wrote 620 MB of shuffle; each merge scanned the credit feed three times.
Fix: Parsed title and crew rows and the touched title ids are kept on disk for the merge, new credits are read back from the files just written, and stored credits are matched only for eligible titles.
Effect: at 1 GB of input CPU 1601 -> 1329 s, shuffle 6.35 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 8.70 -> 4.28 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 271 -> 201 MB; at 6 GB of input CPU 5904 -> 4148 s, shuffle 39.11 -> 26.90 GB, spill 0.00 -> 0.00 GB, read 52.68 -> 25.97 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1731 -> 1309 s, shuffle 6.35 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 8.70 -> 4.28 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 271 -> 201 MB.

@@ -53,17 +53,22 @@ class BucketedTable:
     def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
         """All rows, or those of some ``buckets`` without opening the others."""
         chosen = None if buckets is None else set(buckets)
-        paths = [f"{folder}/_bucket={b}" for b, folder in sorted(self.folders()) if chosen is None or b in chosen]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+        return self._rows({(b, folder) for b, folder in self.folders() if chosen is None or b in chosen})
 
     def replace(self, rows: DataFrame, buckets: set[int], version: int) -> None:
         """Publish ``rows`` as the whole content of ``buckets``, whose keys alone they may have."""
         kept = {entry for entry in self.folders() if entry[0] not in buckets}
         self._publish(kept | self._write(rows), version)
 
-    def append(self, rows: DataFrame, version: int) -> None:
-        """Publish ``rows`` in addition to those there are."""
-        self._publish(self.folders() | self._write(rows), version)
+    def append(self, rows: DataFrame, version: int) -> DataFrame:
+        """Publish ``rows`` in addition to those there are; returns them as read from the new files."""
+        added = self._write(rows)
+        self._publish(self.folders() | added, version)
+        return self._rows(added)
+
+    def _rows(self, entries: set[tuple[int, str]]) -> DataFrame:
+        paths = [f"{folder}/_bucket={b}" for b, folder in sorted(entries)]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
 
     def _write(self, rows: DataFrame) -> set[tuple[int, str]]:
         folder = f"{self.path}/data/{uuid.uuid4().hex}"

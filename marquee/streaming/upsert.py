@@ -15,11 +15,12 @@ hold are deleted.  Only the buckets of touched titles are read and rewritten; th
 all others are carried over as they are.  A
 batch whose answer version exists was applied before and is skipped; state
 versions already written for it are reused, so a merge stopped halfway is
-finished by running it again.
+finished by running it again.  Each feed's new lines are read and parsed once; later steps use the parsed rows.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,30 +88,34 @@ def merge_feed_batch(
         return False
 
     new_titles = typed_titles(title_rows(lines_with_type(titles_lines, title_type)), title_type).where(F.col("start_year").between(lo, hi))
-    new_titles = new_titles.select("line_pos", *TITLE_KEY_FIELDS)
-    new_crew = crew_rows(crew_lines).where(F.col("title_id").isNotNull() & F.col("directors").isNotNull())
+    new_titles = new_titles.select("line_pos", *TITLE_KEY_FIELDS).persist(StorageLevel.DISK_ONLY)
+    new_crew = crew_rows(crew_lines).where(F.col("title_id").isNotNull() & F.col("directors").isNotNull()).persist(StorageLevel.DISK_ONLY)
     new_credits = clean_credits(credit_lines).select("title_id", "actor_id", "actor_name").distinct()
 
     _merge_latest(tables["titles"], new_titles, batch_no)
     _merge_latest(tables["crew"], new_crew, batch_no)
     if tables["credits"].version < batch_no:
-        tables["credits"].append(new_credits, batch_no)
+        new_credits = tables["credits"].append(new_credits, batch_no)
 
     touched = (
         new_titles.select("title_id")
         .union(new_crew.select("title_id"))
         .union(new_credits.select("title_id"))
         .distinct()
+        .persist(StorageLevel.DISK_ONLY)
     )
     buckets = tables["answer"].touched_by(touched)
     titles, crew, credits, answer = (tables[name].read(buckets) for name in ("titles", "crew", "credits", "answer"))
+    titles = titles.join(touched, "title_id", "left_semi")
     # A title with a huge cast holds many stored credit keys; spread them.
     heavy = skew.heavy_keys(credits.select("title_id"), credits.count())
     recomputed = match_acting_directors(
-        titles.join(touched, "title_id", "left_semi"),
-        skew.salted_join(credits, touched, ["title_id"], "left_semi", heavy, "actor_id"),
+        titles,
+        skew.salted_join(credits, titles.select("title_id"), ["title_id"], "left_semi", heavy, "actor_id"),
         crew.join(touched, "title_id", "left_semi"),
     )
     kept = answer.join(touched, "title_id", "left_anti")
     tables["answer"].replace(kept.unionByName(recomputed), buckets, batch_no)
+    for rows in (new_titles, new_crew, touched):
+        rows.unpersist()
     return True

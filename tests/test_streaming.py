@@ -3,13 +3,13 @@
 import os
 import tempfile
 
-
+from pyspark.sql import functions as F
 
 from marquee.operators.self_directed import self_directed_movies
 from marquee.streaming import read_line_stream
 from marquee.streaming.credits import credit_quarantine_stream, self_directed_movies_stream
 from marquee.streaming.titles import latest_titles_stream, latest_titles_table, upsert_latest
-from marquee.streaming.upsert import answer_table, merge_feed_batch
+from marquee.streaming.upsert import answer_table, merge_feed_batch, store_tables
 from tests.helpers import line_table, tsv
 
 # All titles, people and names below are made up for the test.
@@ -134,6 +134,38 @@ def test_merges_insert_update_and_delete(spark):
     assert [(r[0], r[2], r[3], r[5]) for r in final] == [("tt1", "One b", 1932, "nm1"), ("tt1", "One b", 1932, "nm2")]
 
 
+def test_merge_reads_each_new_line_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(text):
+        read.add(1)
+        return text
+
+    store, seen = folder() + "/store", F.udf(seen, "string").asNondeterministic()
+    # Repeated, short, empty and null lines, and ids that are missing, come in both batches.
+    odd = [None, "", "\\N", *tsv("\\N|nm1", "tt1")]
+    titles = [*TITLES, TITLES[1], *odd, *tsv("\\N|movie|No id|No id|0|1931|\\N|90|Drama")]
+    credits = ["tt1,nm1,Ann", "tt1,nm1,Ann", "tt1,nm2,", "tt2,nm3,Cy", "\\N,nm1,Ann", "tt2,\\N,Cy", *odd]
+    crew = [*CREW, CREW[0], *odd]
+    for n, positions in enumerate((range(100), range(100, 200)), start=1):
+        batch = [spark.createDataFrame(list(zip(positions, lines)), "line_pos bigint, line_text string") for lines in (titles, credits, crew)]
+        read.value = 0
+        assert merge_feed_batch(spark, store, n, *(lines.withColumn("line_text", seen("line_text")) for lines in batch))
+        assert read.value == len(titles) + len(credits) + len(crew)
+        assert rows(answer_table(spark, store)) == rows(self_directed_movies(*batch))
+    assert [(r[0], r[5], r[6]) for r in rows(answer_table(spark, store))] == [("tt1", "nm1", "Ann"), ("tt2", "nm3", "Cy")]
+
+
+def test_stopped_merge_is_finished_by_running_it_again(spark):
+    store = folder() + "/store"
+    batch = [line_table(spark, lines) for lines in (TITLES, ["tt1,nm1,Ann", "tt2,nm3,Cy"], CREW)]
+    # The credits of the batch are stored already, the answer is not.
+    new = spark.createDataFrame([("tt1", "nm1", "Ann"), ("tt2", "nm3", "Cy")], "title_id string, actor_id string, actor_name string")
+    store_tables(spark, store)["credits"].append(new, 1)
+    assert merge_feed_batch(spark, store, 1, *batch)
+    assert rows(answer_table(spark, store)) == rows(self_directed_movies(*batch))
+
+
 def test_stored_pairs_are_read_as_buckets(spark):
     from marquee.streaming.credits import stored_directing_pairs
 
