person_catalog: join people to their titles once

Symptom: Building the person table shuffled each person's titles twice, and sent whole title rows where only year and genres are used.
Evidence: Over 0.05 GB it wrote 481 MB and read 524 MB of shuffle in 18 exchanges; the join of people and titles ran once for the counts and again for the genres.
Fix: One aggregation by person now gives counts, years and genres from a single join, and the latest title rows keep only the fields that are needed.
Effect: at 1 GB of input CPU 1215 -> 913 s, shuffle 5.24 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.21 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 646 -> 436 MB; at 6 GB of input CPU 5756 -> 3810 s, shuffle 32.49 -> 22.47 GB, spill 0.01 -> 0.24 GB, read 9.32 -> 7.51 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 889 -> 872 MB; with hot keys, at 1 GB of input CPU 1287 -> 850 s, shuffle 5.24 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.21 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 646 -> 436 MB.

@@ -12,9 +12,10 @@ from marquee.operators.lists import director_pairs
 from marquee.operators.skew import heavy_credit_keys, salted_join
 
 
-def latest_title_rows(titles_lines: DataFrame) -> DataFrame:
-    """Per title id its latest title row, whatever its values."""
-    return last_row_per_key(title_rows(titles_lines).where(F.col("title_id").isNotNull()), "title_id")
+def latest_title_rows(titles_lines: DataFrame, *columns: str) -> DataFrame:
+    """Per title id its latest title row, whatever its values; with ``columns`` only these besides id and position."""
+    rows = title_rows(titles_lines).where(F.col("title_id").isNotNull())
+    return last_row_per_key(rows.select("line_pos", "title_id", *columns) if columns else rows, "title_id")
 
 
 def title_catalog(titles_lines: DataFrame, credit_lines: DataFrame, crew_lines: DataFrame) -> DataFrame:
@@ -108,8 +109,8 @@ def _row_changes(old: DataFrame, new: DataFrame, name: str) -> DataFrame:
 def person_catalog(titles_lines: DataFrame, credit_lines: DataFrame, crew_lines: DataFrame) -> DataFrame:
     """One typed row per person who acts in or directs a title: name, numbers of titles, active years and genres.
 
-    The name is the one credited in the most titles.  A person's titles are counted in each task first, so people with very
-    many titles cost one row per task; genres are distinct before they are gathered.
+    The name is the one credited in the most titles.  A person's titles are counted and their genres made distinct in each
+    task first, so people with very many titles cost one row per task.
     """
     credits = clean_credits(credit_lines).select("title_id", F.col("actor_id").alias("person_id"), "actor_name")
     directing = director_pairs(clean_crew(crew_lines)).select("title_id", F.col("director_id").alias("person_id"))
@@ -119,25 +120,23 @@ def person_catalog(titles_lines: DataFrame, credit_lines: DataFrame, crew_lines:
     roles = role(credits, True).union(role(directing, False)).groupBy("title_id", "person_id").agg(
         F.bool_or("acts").alias("acts"), F.bool_or(~F.col("acts")).alias("directs")
     )
-    titles = latest_title_rows(titles_lines).select("title_id", parse_year("start_year").alias("year"), id_list("genres").alias("genres"))
+    titles = latest_title_rows(titles_lines, "start_year", "genres").select(
+        "title_id", parse_year("start_year").alias("year"), id_list("genres").alias("genres")
+    )
     known = salted_join(roles, titles, ["title_id"], "left", heavy_credit_keys(credit_lines, 1), "person_id")
-    told = known.groupBy("person_id").agg(
-        F.count_if("acts").alias("n_acted"),
-        F.count_if("directs").alias("n_directed"),
-        F.count_if(F.col("acts") & F.col("directs")).alias("n_both"),
+    # One row per title and genre; a title counts on the row of its first genre, or on its only row if it has none.
+    rows = known.select("person_id", "acts", "directs", "year", F.posexplode_outer("genres").alias("at", "genre"))
+    counts = F.coalesce("at", F.lit(0)) == 0
+    told = rows.groupBy("person_id").agg(
+        F.count_if(counts & F.col("acts")).alias("n_acted"),
+        F.count_if(counts & F.col("directs")).alias("n_directed"),
+        F.count_if(counts & F.col("acts") & F.col("directs")).alias("n_both"),
         F.min(F.when(F.col("acts"), F.col("year"))).alias("first_acted_year"),
         F.min(F.when(F.col("directs"), F.col("year"))).alias("first_directed_year"),
         F.max("year").alias("last_year"),
+        F.sort_array(F.collect_set("genre")).alias("genres"),
     )
-    genres = known.select("person_id", F.explode("genres").alias("genre")).distinct().groupBy("person_id").agg(
-        F.sort_array(F.collect_list("genre")).alias("genres")
-    )
-    return told.join(names, "person_id", "left").join(genres, "person_id", "left").select(
-        "person_id",
-        "name",
-        *(c for c in told.columns if c != "person_id"),
-        F.coalesce("genres", F.array().cast("array<string>")).alias("genres"),
-    )
+    return told.join(names, "person_id", "left").select("person_id", "name", *(c for c in told.columns if c != "person_id"))
 
 
 def title_feed_differences(titles_lines: DataFrame, compact_lines: DataFrame) -> DataFrame:

@@ -68,3 +68,24 @@ def test_collaborations_count_shared_titles(snapshots):
     _, new = snapshots
     got = {tuple(r) for r in catalog.director_actor_collaborations(*new).collect()}
     assert got == {("n1", "n2", 1, 1931, 1931), ("n1", "n3", 1, 1931, 1931)}
+
+
+def test_person_catalog_joins_people_to_titles_once(spark):
+    # Made-up feeds: titles without genres, years or a title row, repeated credits, and lines that are null or broken.
+    genres = lambda title_id, text, year="1931": "\t".join([title_id, "movie", "A", "A", "0", year, "\\N", "90", text])
+    titles = lines(spark, genres("t1", "War,Drama,,War"), genres("t2", "\\N", "1940"), genres("t3", ",", "19x0"), genres("t4", "Drama", "1950"), None, "", "t5")
+    credits = lines(spark, "t1,n1,Ann", "t1,n1,Ann", "t1,n1,Bo", "t2,n1,Bo", "t3,n2,Cy", "t9,n3,Di", "t4,n4,,", "t4,n4,,x", "\\N,n5,Ed", None, "")
+    crew = lines(spark, "t1\tn1,n1,\\N\t\\N", "t4\tn1,n6", "t2\t\\N", None, "")
+    people = catalog.person_catalog(titles, credits, crew)
+    plan = people._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, people.collect())) == [
+        ("n1", "Bo", 2, 2, 1, 1931, 1931, 1950, ["Drama", "War"]),
+        ("n2", "Cy", 1, 0, 0, None, None, None, []),
+        ("n3", "Di", 1, 0, 0, None, None, None, []),
+        ("n4", None, 1, 0, 0, 1950, None, 1950, ["Drama"]),
+        ("n6", None, 0, 1, 0, None, 1950, 1950, ["Drama"]),
+    ]
+    joins = [line for line in plan.splitlines() if "Join" in line and "[title_id" in line]
+    assert len(joins) == 1
+    # Of the titles, only years and genres are carried along.
+    assert "primary_title" not in plan
